@@ -12,11 +12,11 @@ UNKNOWN_CATEGORY = "-"
 
 def _finite(name: str) -> str:
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return f"coalesce(abs({quoted(name)}) < double('inf'), false)"
+    return f"abs({quoted(name)}) < double('inf')"
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    """True when none of the columns is null, NaN or infinite. Never null."""
+    """True when none of the columns is null, NaN or infinite; otherwise false or null."""
     return F.expr(" AND ".join(map(_finite, names)) or "true")
 
 
@@ -27,7 +27,7 @@ def all_present(names: Iterable[str]) -> Column:
 
 def count_not_finite(names: Iterable[str]) -> Column:
     """How many of the columns are null, NaN or infinite."""
-    return F.expr(" + ".join(f"int(NOT {_finite(name)})" for name in names) or "0")
+    return F.expr(" + ".join(f"if({_finite(name)}, 0, 1)" for name in names) or "0")
 
 
 def finite_or_null(name: str) -> Column:

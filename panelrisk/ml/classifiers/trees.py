@@ -85,7 +85,7 @@ class BoostedTrees:
             minInstancesPerNode=self.leaf_weight,
             seed=training.seed,
         )
-        return TreeScore(training.inputs, learner.fit(training.vectors()))
+        return TreeScore(training.inputs, learner.fit(training.ordered_vectors()))
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ class Forest:
             featureSubsetStrategy="sqrt",
             seed=training.seed,
         )
-        return TreeScore(training.inputs, learner.fit(training.vectors()))
+        return TreeScore(training.inputs, learner.fit(training.ordered_vectors()))
 
 
 @dataclass(frozen=True)
@@ -119,4 +119,4 @@ class DecisionTree:
 
     def fit(self, training: TrainingSet) -> TreeScore:
         learner = DecisionTreeClassifier(maxDepth=self.depth, maxBins=self.bins, seed=training.seed)
-        return TreeScore(training.inputs, learner.fit(training.vectors()))
+        return TreeScore(training.inputs, learner.fit(training.ordered_vectors()))

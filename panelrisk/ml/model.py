@@ -105,8 +105,10 @@ class Preparation:
 
     def __post_init__(self) -> None:
         inputs = {*self.features, *self.categories}
-        if barred := sorted(inputs & {*COMPANY_MONTH, LABEL, self.target, *status_columns(inputs)}):
-            raise ConfigurationError(f"identifiers, statuses and labels cannot be inputs: {', '.join(barred)}")
+        barred = inputs & {*COMPANY_MONTH, LABEL, self.target, *status_columns(inputs)}
+        barred |= set(self.features) & {"industry", "credit_grade", "credit_class"}
+        if barred:
+            raise ConfigurationError(f"these columns cannot be features: {', '.join(sorted(barred))}")
 
     def fit(self, train: DataFrame) -> Prepared:
         """Learn every step from ``train`` alone."""

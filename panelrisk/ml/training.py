@@ -63,10 +63,13 @@ class TrainingSet:
         return self._once("numbered", lambda: number_rows(self.rows, [*COMPANY_MONTH, self.target, *self.inputs]))
 
     def vectors(self) -> DataFrame:
-        """MLlib's ``features`` and ``label``.
+        """MLlib's ``features`` and ``label``, for learners whose result does not depend on row order."""
+        return self._as_vectors(self.rows)
 
-        MLlib draws its samples by position, so the layout depends on nothing but the rows' content.
-        A seed then gives the same model in any input order.
+    def ordered_vectors(self) -> DataFrame:
+        """The vectors in a layout that depends on nothing but the rows' content.
+
+        MLlib draws its samples by position, so only then does a seed give one model in any input order.
         """
 
         def lay_out() -> DataFrame:
@@ -76,10 +79,12 @@ class TrainingSet:
                 min(cores, math.ceil(self.n_rows / _LEAST_ROWS_PER_TASK)),
             )
             dealt = self.numbered().repartition(n_tasks, "row_no").sortWithinPartitions("row_no")
-            label = F.col(self.target).cast("double").alias("label")
-            return materialize(dealt.select(as_vector(self.inputs).alias("features"), label))
+            return materialize(self._as_vectors(dealt))
+
+        return self._once("ordered_vectors", lay_out)
 
-        return self._once("vectors", lay_out)
+    def _as_vectors(self, rows: DataFrame) -> DataFrame:
+        return rows.select(as_vector(self.inputs).alias("features"), F.expr(f"double({quoted(self.target)}) AS label"))
 
     def _once(self, form: str, build: Callable[[], T]) -> T:
         with self._lock:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.functions.missing import all_finite, all_present, fill_category
+from panelrisk.functions.missing import all_finite, all_present, count_not_finite, fill_category, nan_to_null
 from panelrisk.functions.months import first_month_from, in_years, month_start
 from panelrisk.functions.status import UNTRACED_CODE
 from panelrisk.operators.labels import coerce_statuses, label_closures
@@ -44,6 +44,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def without_nan(rows: DataFrame) -> DataFrame:
+    """The rows with null for NaN, so that stored and reported tables have one kind of missing value."""
+    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind in ("float", "double")})
+
+
 def scoring_dataset(panel: DataFrame) -> DataFrame:
     """The labelled rows of traced companies that have a credit class."""
     return _traced_and_labelled(panel).where("credit_class IS NOT NULL")
@@ -73,7 +78,7 @@ def eligibility_funnel(panel: DataFrame, features: Iterable[str] = SCORING_FEATU
     rules = {
         "n_untraced": _untraced(),
         "n_no_class": F.isnull("credit_class"),
-        "n_incomplete": ~all_finite(features),
+        "n_incomplete": count_not_finite(features) > 0,
         "n_no_id": F.isnull("company_id"),
         "n_no_grade": F.isnull("credit_grade"),
         "n_scorable": F.lit(True),

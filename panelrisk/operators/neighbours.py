@@ -114,7 +114,7 @@ def _cut_into_cells(corpus: DataFrame, sizes: BlockSizes) -> _Cells | None:
     n_cells = min(MAX_CELLS, math.ceil(n_rows / sizes.for_rows(n_rows, spark.sparkContext.defaultParallelism)))
     is_landmark = draw_fraction(0, "landmark", "row_no") < n_cells * _LANDMARKS_PER_CELL / n_rows
     landmarks = corpus.where(is_landmark | (F.col("row_no") == first_row)).toArrow().sort_by("row_no")
-    space, _ = kdtree.split_space(kdtree.as_matrix(landmarks["point"]), _LANDMARKS_PER_CELL)
+    space, _ = kdtree.split_space(kdtree.as_matrix(landmarks["point"]), math.ceil(len(landmarks) / n_cells))
 
     located = materialize(corpus.withColumn("cell", _cell_of(space)))
     corners = [
@@ -130,6 +130,9 @@ def _cut_into_cells(corpus: DataFrame, sizes: BlockSizes) -> _Cells | None:
 
 
 def _cell_of(space: kdtree.Box) -> Column:
+    if not space.halves:
+        return F.lit(space.leaf)
+
     @F.arrow_udf("int")
     def locate(points: pa.Array) -> pa.Array:
         return pa.array(space.locate(kdtree.as_matrix(points)))
@@ -166,19 +169,19 @@ def _search(probes: DataFrame, cells: _Cells, k: int, slack: float, sizes: Block
         return laned.toDF(*laned.columns).repartition(n_tasks, *_BLOCK).groupBy(*_BLOCK)
 
     def search_block(asked: pa.Table, held: pa.Table) -> pa.Table:
+        queries, points = kdtree.as_matrix(asked["point"]), kdtree.as_matrix(held["point"])
         distances, numbers = kdtree.nearest_in_block(
-            kdtree.as_matrix(asked["point"]),
-            asked["radius"].to_numpy(),
-            kdtree.as_matrix(held["point"]),
-            held["row_no"].to_numpy(),
-            k,
-            slack,
+            queries, asked["radius"].to_numpy(), points, held["row_no"].to_numpy(), k, slack
         )
-        return (
-            asked.select(["query_id", "point", "cell"])
-            .append_column("radius", pa.array(distances[:, -1]))
-            .append_column("row_no", kdtree.as_lists(numbers))
-            .append_column("distance", kdtree.as_lists(distances))
+        return pa.table(
+            {
+                "query_id": asked["query_id"],
+                "point": kdtree.as_lists(queries),
+                "cell": asked["cell"],
+                "radius": distances[:, -1],
+                "row_no": kdtree.as_lists(numbers),
+                "distance": kdtree.as_lists(distances),
+            }
         )
 
     asking = in_blocks(probes, "pmod(hash(query_id, 'lane'), lanes)")

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructField
 from panelrisk.errors import MissingInputError
 from panelrisk.functions import status
 from panelrisk.functions.casts import overflows
-from panelrisk.functions.missing import all_present, nan_to_null
+from panelrisk.functions.missing import all_present
+from panelrisk.operators.datasets import without_nan
 from panelrisk.operators.joins import broadcast_if_small
 from panelrisk.operators.labels import status_columns
 from panelrisk.runtime import local_frame
@@ -53,10 +54,9 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str] = COMPANY_MONTH) -> DataF
     """
     key = list(key)
     repeated = rows.where(all_present(key)).groupBy(*key).count().where("count > 1").select(*key)
-    floats = {name: nan_to_null(name) for name, kind in rows.dtypes if kind in ("float", "double")}
     return (
-        rows.join(broadcast_if_small(repeated), key, "left_semi")
-        .withColumns(floats)
+        without_nan(rows)
+        .join(broadcast_if_small(repeated), key, "left_semi")
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)

@@ -15,7 +15,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from panelrisk.errors import ConfigurationError, PanelRiskError
 from panelrisk.functions.grades import rounded
-from panelrisk.functions.missing import all_finite
+from panelrisk.functions.missing import all_finite, finite_or_null
+from panelrisk.functions.sqltext import double, quoted
 from panelrisk.operators.positions import running_total, total_so_far
 from panelrisk.runtime import local_frame
 
@@ -36,15 +37,25 @@ class FeatureEdges(NamedTuple):
     edges: tuple[float, ...]
 
 
-def _finite_values(rows: DataFrame, features: Sequence[str], group: Sequence[str]) -> DataFrame:
-    return rows.unpivot(list(group), list(features), "feature", "value").where(all_finite(["value"]))
-
-
-def _sketch(values: DataFrame, keys: Sequence[str], shares: Sequence[float], accuracy: int) -> DataFrame:
-    listed = ", ".join(f"{share!r}D" for share in shares)
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("n_values"),
-        F.expr(f"percentile_approx(double(value), array({listed}), {accuracy:d}) AS marks"),
+def _sketch(
+    rows: DataFrame, features: Sequence[str], group: Sequence[str], shares: Sequence[float], accuracy: int
+) -> DataFrame:
+    """Per group and feature: the number of finite values, and ``marks`` near the given shares of them."""
+    listed = ", ".join(map(double, shares))
+    sketches = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.expr(f"count({quoted(name)}) AS n_values"),
+            F.expr(f"percentile_approx(double({quoted(name)}), array({listed}), {accuracy:d}) AS marks"),
+        )
+        for name in features
+    ]
+    return (
+        rows.withColumns({name: finite_or_null(name) for name in features})
+        .groupBy(*group)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(*group, F.inline("sketches"))
+        .where("n_values > 0")
     )
 
 
@@ -54,7 +65,7 @@ def approximate_cuts(
     """In one pass, a value of each feature within ``n_values / accuracy`` ranks of each inner cut."""
     shares = [cut / bins for cut in range(1, bins)]
     return (
-        _sketch(_finite_values(rows, features, ()), ["feature"], shares, accuracy)
+        _sketch(rows, features, (), shares, accuracy)
         .selectExpr("feature", "n_values", "posexplode(marks) AS (position, edge)")
         .selectExpr("feature", "position + 1 AS cut_no", "edge", "n_values")
     )
@@ -76,11 +87,11 @@ def exact_edges(
     if bins < 1:
         raise ConfigurationError("the number of bins must be at least 1")
     keys = [*group, "feature"]
-    values = _finite_values(rows, features, group)
     margin = _MARGIN / accuracy
     shares = [min(1.0, max(0.0, cut / bins + side)) for cut in range(bins + 1) for side in (-margin, margin)]
-    sketches = _sketch(values, keys, shares, accuracy).collect()
+    sketches = _sketch(rows, features, group, shares, accuracy).collect()
 
+    values = rows.unpivot(list(group), list(features), "feature", "value").where(all_finite(["value"]))
     plan = F.broadcast(_search_plan(values, keys, sketches, bins, accuracy))
     counts = _count_near_cuts(values.join(plan, keys), keys, bins)
     largest = max((sketch.n_values for sketch in sketches), default=0)

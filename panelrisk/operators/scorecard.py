@@ -53,6 +53,11 @@ class ScorecardSpec:
         """A feature's share of the full score, which is also the most grades it can have."""
         return round(FULL_SCORE / len(self.features))
 
+    def check_suits(self, edges: Edges) -> None:
+        """Stop if saved edges were fitted for other features."""
+        if set(edges) != set(self.features):
+            raise ConfigurationError(f"the saved edges belong to other features: {', '.join(edges)}")
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -61,6 +66,13 @@ class Scorecard:
     edges: Edges
     points: Mapping[tuple[int, str, int], int]
 
+    @classmethod
+    def from_table(cls, edges: Edges, points: DataFrame) -> "Scorecard":
+        """The scorecard of some edges and a table of points by year, feature and grade."""
+        # A raw count can take any number of values, but scoring only ever asks for these grades.
+        reachable = points.where(F.col("grade").between(1, max(map(len, edges.values())) + 1))
+        return cls(edges, {(row.yr, row.feature, row.grade): row.points for row in reachable.collect()})
+
     @property
     def features(self) -> tuple[str, ...]:
         """The graded features, in order."""
@@ -188,14 +200,10 @@ def fit_scorecard(
 ) -> Scorecard:
     """Fit edges, and points for the given years or for all. What ``saved`` holds is kept as it is."""
     saved = saved or Scorecard(fit_edges(dataset, spec), {})
-    if saved.features != spec.features:
-        raise ConfigurationError(f"the saved scorecard grades other features: {', '.join(saved.features)}")
+    spec.check_suits(saved.edges)
     rates = event_rates(dataset, saved.edges, spec, None if years is None else set(years) - set(saved.years))
     points = assign_points(rates.where(~F.col("yr").isin(saved.years)), spec)
-    # A raw count can take any number of values, but scoring only ever asks for these grades.
-    reachable = points.where(F.col("grade").between(1, spec.bins)).collect()
-    fitted = {(row.yr, row.feature, row.grade): row.points for row in reachable}
-    return Scorecard(saved.edges, {**fitted, **saved.points})
+    return Scorecard(saved.edges, {**Scorecard.from_table(saved.edges, points).points, **saved.points})
 
 
 def check_scorecard(dataset: DataFrame, edges: Edges, spec: ScorecardSpec = ScorecardSpec()) -> DataFrame:

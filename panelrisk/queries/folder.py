@@ -12,6 +12,7 @@ from panelrisk.plans.modelling import train_and_test
 from panelrisk.plans.publishing import ScoringJob
 from panelrisk.runtime import scratch_path
 from panelrisk.schema import mart_schema
+from panelrisk.session import tune
 from panelrisk.sources.inputs import read_master, read_panel, read_registry
 from panelrisk.sources.parquet import ParquetFolder, VersionedParquet
 
@@ -28,6 +29,9 @@ class DataFolder:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def table(self, name: str) -> ParquetFolder:
         """The named table as it is stored."""
         return ParquetFolder(self.spark, f"{self.path}/{name}.parquet")

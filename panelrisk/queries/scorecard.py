@@ -7,7 +7,7 @@ from panelrisk.ml.metrics import area_under_roc, metrics_by_cutoff
 from panelrisk.operators import quantiles, scorecard
 from panelrisk.operators.distribution import band_distribution
 from panelrisk.queries.folder import DataFolder
-from panelrisk.runtime import local_frame
+from panelrisk.runtime import local_frame, scratch_path
 from panelrisk.schema import (
     COMPANY_MONTH,
     LABEL,
@@ -17,6 +17,7 @@ from panelrisk.schema import (
     grade_column,
     points_column,
 )
+from panelrisk.sources.scorecards import ScorecardStore
 
 
 def _dataset_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, scorecard.Edges]:
@@ -25,8 +26,10 @@ def _dataset_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, s
 
 
 def fit_base_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scoring feature's grade edges, frozen on the base year's first quarter."""
-    _, edges = _dataset_and_edges(spark, data_dir)
+    """Each scoring feature's grade edges, frozen on the base year's first quarter, saved and read back."""
+    store = ScorecardStore(spark, scratch_path(spark, "scorecard"))
+    store.save_edges(scorecard.fit_edges(DataFolder(spark, data_dir).scoring_dataset()))
+    edges = store.edges()
     rows = [(name, number, edge) for name in edges for number, edge in enumerate(edges[name], start=1)]
     return local_frame(spark, rows, "feature string, edge_no int, edge double")
 
@@ -59,8 +62,10 @@ def grade_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's points per feature and grade."""
-    return scorecard.assign_points(grade_event_rate(spark, data_dir))
+    """Each year's points per feature and grade, saved and read back."""
+    store = ScorecardStore(spark, scratch_path(spark, "scorecard"))
+    store.save_points(scorecard.assign_points(grade_event_rate(spark, data_dir)))
+    return store.points()
 
 
 def scorecard_check(spark: SparkSession, data_dir: str) -> DataFrame:

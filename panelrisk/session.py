@@ -4,11 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These change how fast a job runs, never what it returns, and can be set on a running session.
+_TUNING = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which makes scoring four times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+_AT_START = {
     "spark.sql.session.timeZone": "UTC",
     # Spark frees the checkpoints of this run once nothing can read them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -19,7 +23,15 @@ _SETTINGS = {
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session the tuning settings that its owner has not set."""
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("panelrisk").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("panelrisk").config(map={**_AT_START, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())

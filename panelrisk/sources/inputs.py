@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from panelrisk.errors import MissingInputError
-from panelrisk.functions.missing import nan_to_null
 from panelrisk.functions.months import Months, year_of
 from panelrisk.operators.datasets import keep_years
 from panelrisk.operators.labels import status_columns
@@ -28,7 +27,7 @@ def as_panel(
     extra: Sequence[str] = (),
     source: str = "the panel",
 ) -> DataFrame:
-    """Panel rows in the declared layout behind their year ``yr``, with null for NaN features.
+    """Panel rows in the declared layout behind their year ``yr``.
 
     Status columns stay as delivered, numbers or text. ``extra`` names further columns to keep.
     """
@@ -37,8 +36,7 @@ def as_panel(
     others = [rows.schema[name] for name in extra if name not in declared.names]
     if "yr" not in rows.columns:
         rows = rows.withColumn("yr", year_of())
-    rows = conform(rows, StructType([StructField("yr", IntegerType()), *declared, *others]), source)
-    return rows.withColumns({name: nan_to_null(name) for name in features})
+    return conform(rows, StructType([StructField("yr", IntegerType()), *declared, *others]), source)
 
 
 def years_present(panel: DataFrame) -> set[int]:

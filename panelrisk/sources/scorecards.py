@@ -1,26 +1,46 @@
 """Keeping a fitted scorecard for later scoring runs."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.operators.scorecard import Scorecard
+from panelrisk.operators.scorecard import Edges, Scorecard
+from panelrisk.runtime import materialize
 from panelrisk.sources.files import Folder
+from panelrisk.sources.inputs import years_present
+from panelrisk.sources.parquet import VersionedParquet
 
-_FILE = "scorecard.json"
+_EDGES = "edges.json"
 
 
-def save_scorecard(spark: SparkSession, scorecard: Scorecard, path: str) -> None:
-    """Store the edges and each year's points in the folder ``path``, which must hold none yet."""
-    points = [
-        {"yr": year, "feature": feature, "grade": grade, "points": value}
-        for (year, feature, grade), value in sorted(scorecard.points.items())
-    ]
-    Folder(spark, path).publish_json(_FILE, {"edges": dict(scorecard.edges), "points": points})
+class ScorecardStore:
+    """A folder with the edges, which are written once, and a table of points that grows year by year."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        self._points = VersionedParquet(spark, f"{self._folder.path}/points", "yr")
 
-def load_scorecard(spark: SparkSession, path: str) -> Scorecard:
-    """The scorecard stored in the folder ``path``."""
-    stored = Folder(spark, path).read_json(_FILE)
-    return Scorecard(
-        {feature: tuple(edges) for feature, edges in stored["edges"].items()},
-        {(row["yr"], row["feature"], row["grade"]): row["points"] for row in stored["points"]},
-    )
+    def has_edges(self) -> bool:
+        """Whether edges have been frozen here."""
+        return self._folder.exists(_EDGES)
+
+    def save_edges(self, edges: Edges) -> None:
+        """Freeze the edges. Saving a second set is refused, as stored points depend on the first."""
+        self._folder.publish_json(_EDGES, dict(edges))
+
+    def edges(self) -> Edges:
+        """The frozen edges."""
+        return {feature: tuple(edges) for feature, edges in self._folder.read_json(_EDGES).items()}
+
+    def save_points(self, points: DataFrame) -> None:
+        """Store a points table in place of whatever is stored for its years."""
+        points = materialize(points)
+        self._points.ensure(points.schema)
+        self._points.replace_partitions(points, years_present(points))
+
+    def points(self) -> DataFrame:
+        """The stored points of all years."""
+        return self._points.read()
+
+    def scorecard(self) -> Scorecard:
+        """The edges with the points stored so far."""
+        edges = self.edges()
+        return Scorecard.from_table(edges, self.points()) if self._points.exists() else Scorecard(edges, {})

@@ -21,9 +21,11 @@ from panelrisk.sources.table import Table
 from panelrisk.streaming.feeds import StreamRun
 from panelrisk.streaming.upserts import add_counts, partitions_in
 
+INDEX_BUCKETS = 8
+
 
 def maintain_company_index(
-    master: DataFrame, months: Months, table: Table, run: StreamRun, buckets: int = 8
+    master: DataFrame, months: Months, table: Table, run: StreamRun, buckets: int = INDEX_BUCKETS
 ) -> StreamingQuery:
     """Keep each company's smallest workplace index in a table partitioned by ``bucket``.
 
