@@ -22,7 +22,7 @@ class FeatureVerdict(NamedTuple):
     kept: bool
 
 
-def judge_collinearity(
+def screen_collinear(
     rows: DataFrame, features: Sequence[str], target: str, threshold: float = COLLINEARITY_THRESHOLD
 ) -> list[FeatureVerdict]:
     """Keep, of every group of strongly correlated features, the one most correlated with the target.

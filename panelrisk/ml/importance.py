@@ -83,11 +83,11 @@ def permutation_importance(
         .selectExpr("*", f"explode(sequence(0, {len(inputs) - 1})) AS swapped")
         .selectExpr("swapped", "repeat", *swapped)
     )
-    losses: dict[str, list[float]] = {name: [] for name in inputs}
+    lost: dict[str, list[int]] = {name: [] for name in inputs}
     for at, _, still_caught in model.transform(shuffled).groupBy("swapped", "repeat").sum("prediction").collect():
-        losses[inputs[at]].append(caught - still_caught)
-    ranked = sorted(inputs, key=lambda name: (-sum(losses[name]), name))
+        lost[inputs[at]].append(caught - still_caught)
+    ranked = sorted(lost.items(), key=lambda item: (-sum(item[1]), item[0]))
     return [
-        Importance(name, place, fmean(losses[name]) / n_closed, pstdev(losses[name]) / n_closed, caught / n_closed, n_closed)
-        for place, name in enumerate(ranked, start=1)
+        Importance(name, place, fmean(counts) / n_closed, pstdev(counts) / n_closed, caught / n_closed, n_closed)
+        for place, (name, counts) in enumerate(ranked, start=1)
     ]

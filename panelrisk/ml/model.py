@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrisk.errors import ConfigurationError, TooFewRowsError
 from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.ml.classifiers import Classifier
-from panelrisk.ml.collinearity import COLLINEARITY_THRESHOLD, judge_collinearity
+from panelrisk.ml.collinearity import COLLINEARITY_THRESHOLD, screen_collinear
 from panelrisk.ml.encoding import fit_encoder
 from panelrisk.ml.imputation import FillMissing
 from panelrisk.ml.oversampling import rows_to_add, smote
@@ -121,7 +121,7 @@ class Preparation:
         rows = fill.transform(train)
         encoders = tuple(fit_encoder(rows, name, self.target) for name in self.categories)
         if self.collinearity is not None:
-            verdicts = judge_collinearity(rows, self.features, self.target, self.collinearity)
+            verdicts = screen_collinear(rows, self.features, self.target, self.collinearity)
             fill = replace(fill, means={each.feature: fill.means[each.feature] for each in verdicts if each.kept})
         inputs = [*fill.means, *(name for encoder in encoders for name in encoder.outputs)]
 

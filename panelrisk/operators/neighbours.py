@@ -9,7 +9,6 @@ works on a bounded block however the points cluster.
 import math
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window

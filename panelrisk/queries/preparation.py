@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.ml import oversampling
-from panelrisk.ml.collinearity import judge_collinearity
+from panelrisk.ml.collinearity import screen_collinear
 from panelrisk.ml.encoding import fit_encoder
 from panelrisk.ml.folds import assign_folds
 from panelrisk.ml.imputation import FillMissing
@@ -49,7 +49,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features survive the collinearity filter on the train rows."""
-    verdicts = judge_collinearity(_train(spark, data_dir), MODEL_FEATURES, LABEL)
+    verdicts = screen_collinear(_train(spark, data_dir), MODEL_FEATURES, LABEL)
     return local_frame(spark, verdicts, "feature string, target_corr double, group_size int, kept boolean")
 
 

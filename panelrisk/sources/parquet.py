@@ -15,6 +15,8 @@ from panelrisk.sources.table import Table, in_table_layout
 
 VERSIONS_FOLDER = "_versions"
 _LOAD = "load_id"
+# The type changes that Spark applies while reading files of the narrower type.
+_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 
 class ParquetFolder(Table):
@@ -101,8 +103,14 @@ class VersionedParquet(Table):
     def widen(self, schema: StructType) -> None:
         """Add the columns of ``schema`` that the table lacks, and widen its numeric types to hold them."""
         version = self._current()
-        stored, wanted = (local_frame(self.spark, [], each) for each in (version.schema, schema))
-        widened = stored.unionByName(wanted, allowMissingColumns=True).schema.toNullable()
+        fields = {field.name: field for field in version.schema}
+        for field in schema.toNullable():
+            held, wanted = (each.dataType.simpleString() for each in (fields.get(field.name, field), field))
+            if field.name not in fields or (held, wanted) in _WIDENINGS:
+                fields[field.name] = field
+            elif held != wanted and (wanted, held) not in _WIDENINGS:
+                raise WriteRefusedError(f"{self} holds {field.name} as {held}, which cannot become {wanted}")
+        widened = StructType(list(fields.values()))
         if widened != version.schema:
             self._publish(version._replace(number=version.number + 1, schema=widened))
 

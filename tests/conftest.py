@@ -7,7 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from panelrisk.queries.folder import DataFolder
 from panelrisk.session import build_session
+from tests.samples import write_awkward_tables
+
+pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +31,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small(spark: SparkSession, data_root: Path) -> DataFolder:
+    """The smallest sample tables."""
+    return DataFolder(spark, str(data_root / "sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def sample(spark: SparkSession, data_root: Path) -> DataFolder:
+    """Sample tables with enough closures to learn from."""
+    return DataFolder(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> DataFolder:
+    """The sample tables, shuffled and with odd rows added."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(data_root / "sf0.01", folder)
+    return DataFolder(spark, str(folder))

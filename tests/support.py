@@ -1,11 +1,14 @@
 """Helpers for building small frames and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from typing import Any
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +48,20 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str, toleran
         assert_same_rows(frame.collect(), expected.fetchall(), tolerance)
 
 
+@contextmanager
+def started(actions: Mapping[str, Callable[[], Any]]) -> Iterator[dict[str, Future]]:
+    """Run slow actions side by side, so that each test only waits for the result it needs."""
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(action) for name, action in actions.items()}
+        pool.shutdown(cancel_futures=True)
+
+
+def brute_force_auc(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The share of all closed and open pairs that the scores put in the right order, ties half."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return (np.sign(scores[labels == 1, None] - scores[None, labels == 0]).mean() + 1) / 2
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold inside the block only."""
@@ -58,7 +75,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def many_partitions(spark: SparkSession):
+def many_partitions(spark: SparkSession) -> AbstractContextManager:
     """Keep small shuffles in many partitions and broadcast nothing, as happens with large tables."""
     return settings(
         spark,
