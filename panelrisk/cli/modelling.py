@@ -40,6 +40,7 @@ def _select(spark: SparkSession, args: Namespace) -> None:
     candidates = {name: CLASSIFIERS[name] for name in args.candidates}
     preparation = _preparation(Preparation(), args)
     selection = modelling.select_and_explain(_panel(spark, args), _window(args), preparation, candidates)
+    print_table(selection.comparison.fold_means().orderBy("model"))
     print_table(selection.comparison.leaderboard())
     print_table(selection.report())
     if args.save and selection.comparison.winner:

@@ -30,6 +30,9 @@ class Commands:
         parser.add_argument(
             "--database", type=_database, metavar="FILE", help="JSON with url, name and options, for db: tables"
         )
+        parser.add_argument(
+            "--columns", type=json_file, metavar="FILE", help="JSON from the tables' column names to the library's"
+        )
         for option, meaning in tables.items():
             parser.add_argument(f"--{option}", required=True, metavar="TABLE", help=meaning)
         return parser
@@ -55,7 +58,7 @@ def month(text: str) -> int:
 
 def table(spark: SparkSession, args: Namespace, option: str, partition_by: str = "ym") -> Table:
     """The table that an option names."""
-    return open_table(spark, getattr(args, option), args.database, partition_by)
+    return open_table(spark, getattr(args, option), args.database, partition_by, args.columns)
 
 
 def print_record(record: Any, **more: Any) -> None:

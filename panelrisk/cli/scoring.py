@@ -77,6 +77,12 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
     print_table(changes.groupBy("outcome").count().orderBy("outcome"))
 
 
+def _unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a versioned Parquet table that no longer hold current rows."""
+    for path in VersionedParquet(spark, args.path).unused_folders():
+        print(path)
+
+
 def _add_scorecard_options(parser: ArgumentParser) -> None:
     default = ScorecardSpec()
     parser.add_argument("--features", nargs="+", default=default.features, metavar="NAME")
@@ -116,6 +122,8 @@ def add_commands(commands: Commands) -> None:
     republish.add_argument("year", type=int)
     republish.add_argument("--changes", metavar="TABLE", help="where to list each company-month's outcome")
 
+    commands.add("unused-folders", _unused_folders).add_argument("path")
+
     for parser in (score, monthly, backfill, republish):
         _add_scorecard_options(parser)
         parser.add_argument("--scorecard", metavar="PATH", help="use the edges and points saved here")

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 25
 
 
-def _bits(seed: int, purpose: str, key: str) -> Column:
+def _bits(seed: int, purpose: str, key: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{seed}/{purpose}"), key)
 
 
-def draw_position(seed: int, purpose: str, key: str, count: int) -> Column:
+def draw_position(seed: int, purpose: str, key: Column | str, count: int) -> Column:
     """A uniform whole number from 1 to ``count``."""
     return F.pmod(_bits(seed, purpose, key), F.lit(count)) + 1
 
 
-def draw_fraction(seed: int, purpose: str, key: str) -> Column:
+def draw_fraction(seed: int, purpose: str, key: Column | str) -> Column:
     """A uniform double in [0, 1)."""
     return F.shiftrightunsigned(_bits(seed, purpose, key), 11) / float(2**53)

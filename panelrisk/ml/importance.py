@@ -33,13 +33,10 @@ class Importance(NamedTuple):
     n_closed: int
 
 
-def _in_random_order(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``position``, from 0, in a random order that depends only on the seed and the rows' content.
-
-    The rows are numbered by content first, so that copies of one row draw their places separately.
-    """
-    drawn = number_rows(rows, rows.columns).withColumn("draw", draw_fraction(seed, "order", "row_no"))
-    return number_rows(drawn, ["draw", "row_no"], "position", start=0).drop("draw", "row_no")
+def _in_random_order(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    """Add ``position``, from 0, in a random order that depends only on the seed and the rows' content."""
+    drawn = rows.withColumn("draw", draw_fraction(seed, "order", F.struct("*")))
+    return number_rows(drawn, ["draw", *rows.columns], n_rows, "position", start=0).drop("draw")
 
 
 def _donor_positions(n_rows: int, repeats: int, seed: int) -> list[str]:
@@ -67,10 +64,10 @@ def permutation_importance(
     if repeats < 1:
         raise ConfigurationError("importance needs at least one shuffle")
     inputs = model.columns
-    placed = _in_random_order(rows.select(*inputs, target), seed)
-    n_open, n_closed = class_sizes(placed, target)
+    n_open, n_closed = class_sizes(rows, target)
     if not n_closed:
         raise TooFewRowsError("recall is undefined without a row of class 1")
+    placed = _in_random_order(rows.select(*inputs, target), n_open + n_closed, seed)
     closed = placed.where(F.col(target) == 1)
     caught = model.transform(closed).where("prediction = 1").count()
 

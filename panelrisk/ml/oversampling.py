@@ -20,9 +20,9 @@ def minority_class(sizes: tuple[int, int]) -> int:
     return int(sizes[1] <= sizes[0])
 
 
-def _numbered_class(train: DataFrame, features: Sequence[str], target: str, label: int) -> DataFrame:
+def _numbered_minority(train: DataFrame, features: Sequence[str], target: str, sizes: tuple[int, int]) -> DataFrame:
     order = [*COMPANY_MONTH, *features]
-    numbered = number_rows(train.where(F.col(target) == label).select(*order), order)
+    numbered = number_rows(train.where(F.col(target) == minority_class(sizes)).select(*order), order, min(sizes))
     return numbered.select("row_no", *COMPANY_MONTH, as_point(features))
 
 
@@ -42,7 +42,7 @@ def minority_neighbours(
     train: DataFrame, features: Sequence[str], target: str = LABEL, k: int = NEIGHBOURS, slack: float = 1.0
 ) -> DataFrame:
     """Every minority row, numbered by company, month and features, with its nearest other minority rows."""
-    minority = _numbered_class(train, features, target, minority_class(class_sizes(train, target)))
+    minority = _numbered_minority(train, features, target, class_sizes(train, target))
     return minority.drop("point").join(_neighbours_among(minority, k, slack), "row_no")
 
 
@@ -79,7 +79,7 @@ def smote(
         return real
 
     label = minority_class(sizes)
-    minority = _numbered_class(train, features, target, label)
+    minority = _numbered_minority(train, features, target, sizes)
     draws = train.sparkSession.range(rows_to_add(sizes)).select(
         draw_position(seed, "base", "id", sizes[label]).alias("row_no"),
         draw_position(seed, "neighbour", "id", min(k, sizes[label] - 1)).alias("place"),

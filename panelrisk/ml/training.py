@@ -1,6 +1,5 @@
 """The rows that a classifier learns from."""
 
-import math
 from collections.abc import Callable, Sequence
 from threading import RLock
 from typing import Any, TypeVar
@@ -13,15 +12,11 @@ from panelrisk.errors import ConfigurationError
 from panelrisk.functions.sqltext import quoted
 from panelrisk.ml.moments import Moments, class_moments
 from panelrisk.operators.positions import number_rows
-from panelrisk.runtime import materialize
+from panelrisk.runtime import materialize, tasks_for
 from panelrisk.schema import COMPANY_MONTH
 
 T = TypeVar("T")
 
-# Iterative learners run hundreds of passes, so a task should be neither trivial nor too large to cache.
-_LEAST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 1_000_000
-
 
 def as_point(columns: Sequence[str]) -> Column:
     """The columns as one array of doubles named ``point``, unscaled."""
@@ -60,7 +55,8 @@ class TrainingSet:
 
     def numbered(self) -> DataFrame:
         """The rows with ``row_no`` by company, month, target and inputs; synthetic rows come last."""
-        return self._once("numbered", lambda: number_rows(self.rows, [*COMPANY_MONTH, self.target, *self.inputs]))
+        order = [*COMPANY_MONTH, self.target, *self.inputs]
+        return self._once("numbered", lambda: number_rows(self.rows, order, self.n_rows))
 
     def vectors(self) -> DataFrame:
         """MLlib's ``features`` and ``label``, for learners whose result does not depend on row order."""
@@ -73,11 +69,7 @@ class TrainingSet:
         """
 
         def lay_out() -> DataFrame:
-            cores = self.rows.sparkSession.sparkContext.defaultParallelism
-            n_tasks = max(
-                math.ceil(self.n_rows / _MOST_ROWS_PER_TASK),
-                min(cores, math.ceil(self.n_rows / _LEAST_ROWS_PER_TASK)),
-            )
+            n_tasks = tasks_for(self.rows.sparkSession, self.n_rows)
             dealt = self.numbered().repartition(n_tasks, "row_no").sortWithinPartitions("row_no")
             return materialize(self._as_vectors(dealt))
 

@@ -1,6 +1,7 @@
 """The rows of the score mart."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelrisk.functions.casts import narrowed
 from panelrisk.functions.months import Months
@@ -45,3 +46,25 @@ def mart_rows(
     rows = enrich(ranked.join(descriptors, list(COMPANY_MONTH)), clean_registry(registry, published))
     fitted = rows.withColumns({field.name: narrowed(field) for field in MART_FIGURES})
     return conform(fitted, mart_schema(features), "the score mart")
+
+
+def publication_funnel(scores: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per month, the rows and companies that are scored, find a cleaned registry row, and have a descriptor."""
+    scores = materialize(scores.select(*MATCH_KEY, "final_score"))
+    scored = (
+        scores.groupBy(*COMPANY_MONTH)
+        .count()
+        .groupBy("ym")
+        .agg(F.expr("sum(count) AS scored_rows"), F.expr("count(*) AS scored_companies"))
+    )
+    matched = (
+        score_trend(tally_matches(scores, registry_keys(registry)), [F.expr("sum(n_rows) AS n_rows")])
+        .groupBy("ym")
+        .agg(
+            F.expr("sum(n_rows) AS matched_rows"),
+            F.expr("count(*) AS matched_companies"),
+            F.expr("sum(n_rows) FILTER (WHERE spread IS NOT NULL) AS publishable_rows"),
+            F.expr("count(spread) AS publishable_companies"),
+        )
+    )
+    return scored.join(matched, "ym", "left").fillna(0)

@@ -11,25 +11,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.operators.joins import broadcast_if_small
-from panelrisk.runtime import materialize
+from panelrisk.runtime import materialize, tasks_for
 
 SLICE = "_slice"
 # monotonically_increasing_id puts the partition above this many bits of position within it.
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no", start: int = 1) -> DataFrame:
-    """Number the rows without gaps in ascending ``order``, nulls last. Tied rows take any order."""
+def number_rows(
+    rows: DataFrame, order: Sequence[str], n_rows: int | None = None, name: str = "row_no", start: int = 1
+) -> DataFrame:
+    """Number the rows without gaps in ascending ``order``, nulls last. Tied rows take any order.
+
+    ``n_rows`` spares counting the rows; it only decides the number of slices.
+    """
+    # Slices are sized by rows. Equal rows compress so well that sizing by bytes would merge them again.
+    n_slices = tasks_for(rows.sparkSession, rows.count() if n_rows is None else n_rows)
+    keys = [F.asc_nulls_last(column) for column in order]
     # The input partition breaks ties: it spreads a large run of equal rows over several slices and,
     # unlike a random salt, is the same when a task is retried.
     ordered = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*map(F.asc_nulls_last, order), "_origin")
+        .repartitionByRange(n_slices, *keys, "_origin")
         .drop("_origin")
+        .sortWithinPartitions(*keys)
         .withColumn(name, F.monotonically_increasing_id())
     )
     slice_no = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(ordered.groupBy(slice_no).count().collect())
+    sizes = dict(ordered.groupBy(slice_no).count().collect()) if n_slices > 1 else {}
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     slice_start = F.get(F.expr(f"array({', '.join(f'{first}L' for first in starts)})"), slice_no)
     return ordered.withColumn(name, slice_start + F.col(name) % 2**_POSITION_BITS)

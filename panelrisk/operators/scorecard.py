@@ -86,12 +86,10 @@ class Scorecard:
     def score(self, dataset: DataFrame, strict: bool = False) -> DataFrame:
         """The scorable rows with each feature's grade and points, and their sum as ``final_score``."""
         year_slot = F.expr(f"int(array_position(array({', '.join(map(str, self.years)) or -1}), yr))")
-        grades = {grade_column(name): grade_by_edges(name, edges) for name, edges in self.edges.items()}
         points = {points_column(name): self._points(name, strict) for name in self.features}
         return (
-            scorable_rows(dataset, self.features)
-            .withColumn("yr", year_of())
-            .withColumns({"year_slot": year_slot, **grades})
+            with_grades(scorable_rows(dataset, self.features), self.edges)
+            .withColumn("year_slot", year_slot)
             .withColumns(points)
             .withColumn("final_score", F.expr(" + ".join(map(quoted, points))))
             .drop("year_slot")
@@ -120,15 +118,21 @@ def fit_edges(dataset: DataFrame, spec: ScorecardSpec = ScorecardSpec()) -> Edge
     return {name: fitted.get(name, ()) for name in spec.features}
 
 
+def with_grades(rows: DataFrame, edges: Edges, raw_graded: Sequence[str] = ()) -> DataFrame:
+    """Add the calendar year ``yr`` and each feature's grade."""
+    grades = {
+        grade_column(name): raw_grade(name) if name in raw_graded else grade_by_edges(name, feature_edges)
+        for name, feature_edges in edges.items()
+    }
+    return rows.withColumns({"yr": year_of(), **grades})
+
+
 def _grades_as_rows(
     rows: DataFrame, edges: Edges, carried: Sequence[str], raw_graded: Sequence[str] = ()
 ) -> DataFrame:
     """One row per input row and feature, so that a single aggregate serves all features."""
-    grades = {
-        name: raw_grade(name) if name in raw_graded else grade_by_edges(name, feature_edges)
-        for name, feature_edges in edges.items()
-    }
-    graded = rows.withColumns({"yr": year_of(), **grades})
+    grades = [f"{quoted(grade_column(name))} AS {quoted(name)}" for name in edges]
+    graded = with_grades(rows, edges, raw_graded).selectExpr(*carried, *grades)
     return graded.unpivot(list(carried), list(edges), "feature", "grade")
 
 

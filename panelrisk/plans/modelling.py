@@ -24,6 +24,16 @@ from panelrisk.schema import COMPANY_MONTH, LABEL, MODEL_FEATURES
 
 log = logging.getLogger(__name__)
 
+SELECTION_SCHEMA = (
+    "feature string, place int, importance_mean double, importance_std double, "
+    "model string, test_recall double, train_rows long"
+)
+TUNING_SCHEMA = (
+    "model string, settings_tried int, setting string, baseline_cv_recall double, cv_recall double, "
+    "accuracy double, recall double, prec double, f1 double, auc double, "
+    "is_winner boolean, test_rows long, refit_rows long"
+)
+
 
 def train_and_test(
     panel: DataFrame,
@@ -50,8 +60,7 @@ class Selection(NamedTuple):
             + (winner.name, winner.test.recall, self.train_rows)
             for each in self.importances
         ]
-        head = "feature string, place int, importance_mean double, importance_std double"
-        return local_frame(self.comparison.spark, rows, f"{head}, model string, test_recall double, train_rows long")
+        return local_frame(self.comparison.spark, rows, SELECTION_SCHEMA)
 
     def scorecard_spec(self, base: ScorecardSpec = ScorecardSpec()) -> ScorecardSpec:
         """``base`` over the features whose shuffling costs recall; unchanged if there are none."""
@@ -112,12 +121,7 @@ class Tuning(NamedTuple):
             + (name == self.winner, test.n_rows, self.final_model.n_rows)
             for name, (search, _, test) in self.tuned.items()
         ]
-        columns = [
-            "model string, settings_tried int, setting string, baseline_cv_recall double, cv_recall double",
-            *(f"{metric} double" for metric in METRICS),
-            "is_winner boolean, test_rows long, refit_rows long",
-        ]
-        return local_frame(self.tuned[self.winner].search.experiment.spark, rows, ", ".join(columns))
+        return local_frame(self.tuned[self.winner].search.experiment.spark, rows, TUNING_SCHEMA)
 
 
 def tune_and_finalize(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.operators import quality, versions
+from panelrisk.operators import mart, quality, versions
 from panelrisk.operators.datasets import keep_years, scorable_rows, stack
 from panelrisk.operators.registry import match_outcomes
 from panelrisk.queries.folder import SCORED_YEARS, TARGET_YEAR, DataFolder
@@ -45,3 +45,9 @@ def registry_match_check(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     scorable = scorable_rows(keep_years(folder.scoring_dataset(), SCORED_YEARS))
     return match_outcomes(scorable, folder.recent_registry())
+
+
+def publication_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of the target year, how many scores survive the registry join and the trend's warm-up."""
+    folder = DataFolder(spark, data_dir)
+    return keep_years(mart.publication_funnel(folder.scores(SCORED_YEARS), folder.recent_registry()), [TARGET_YEAR])

@@ -87,3 +87,16 @@ SELECT ym, CASE
     count(*) AS n_rows, count(DISTINCT company_id) AS n_companies
 FROM scores s WHERE yr IN (2023, 2024) GROUP BY ym, outcome
 """
+
+_STEP_COUNTS = """
+count(*) FILTER (step = '{0}') AS {0}_rows, count(DISTINCT company_id) FILTER (step = '{0}') AS {0}_companies"""
+
+PUBLICATION_FUNNEL = f"""
+WITH {STANDING_STEPS}, steps AS (
+    SELECT 'scored' AS step, company_id, ym FROM scores
+    UNION ALL SELECT 'matched', company_id, ym FROM enriched
+    UNION ALL SELECT 'publishable', company_id, ym FROM enriched JOIN described USING (company_id, ym)
+    WHERE descriptor IS NOT NULL
+)
+SELECT ym, {each(_STEP_COUNTS, ("scored", "matched", "publishable"))} FROM steps WHERE ym // 100 = 2024 GROUP BY ym
+"""

@@ -5,12 +5,10 @@ Every query returns one scored row per test row, or none if a class has fewer th
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.errors import TooFewRowsError
 from panelrisk.ml.classifiers import CLASSIFIERS, Classifier, NearestNeighbours
 from panelrisk.ml.model import AS_IS, Preparation
 from panelrisk.operators.neighbours import APPROXIMATE_SLACK
-from panelrisk.queries.folder import DataFolder
-from panelrisk.runtime import local_frame
+from panelrisk.queries.folder import DataFolder, unless_too_few_rows
 
 _PREDICTIONS = "company_id string, ym int, is_closed int, score double, prediction int"
 
@@ -23,11 +21,7 @@ def _holdout(
     schema: str = _PREDICTIONS,
 ) -> DataFrame:
     train, test = DataFolder(spark, data_dir).train_and_test()
-    no_rows = local_frame(spark, [], schema)
-    try:
-        return preparation.fit(train).fit(classifier).transform(test).select(*no_rows.columns)
-    except TooFewRowsError:
-        return no_rows
+    return unless_too_few_rows(spark, schema, lambda: preparation.fit(train).fit(classifier).transform(test))
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

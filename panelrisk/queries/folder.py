@@ -1,21 +1,26 @@
 """The tables of a data folder, and the years that the ready-made queries work on."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.errors import TooFewRowsError
 from panelrisk.functions.months import Months
 from panelrisk.operators.datasets import keep_years, scoring_dataset
 from panelrisk.operators.registry import clean_registry
 from panelrisk.operators.scorecard import Scorecard, fit_scorecard
 from panelrisk.plans.modelling import train_and_test
 from panelrisk.plans.publishing import ScoringJob
-from panelrisk.runtime import scratch_path
+from panelrisk.runtime import local_frame, scratch_path
 from panelrisk.schema import mart_schema
 from panelrisk.session import tune
 from panelrisk.sources.inputs import read_master, read_panel, read_registry
 from panelrisk.sources.parquet import ParquetFolder, VersionedParquet
 
+log = logging.getLogger(__name__)
+
 BASE_YEAR = 2022
 TARGET_YEAR = 2024
 SCORED_YEARS = (TARGET_YEAR - 1, TARGET_YEAR)
@@ -88,3 +93,13 @@ def empty_mart(spark: SparkSession) -> VersionedParquet:
     mart = scratch_table(spark, "score_mart")
     mart.create(mart_schema())
     return mart
+
+
+def unless_too_few_rows(spark: SparkSession, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The ``schema`` columns of what ``build`` returns; no rows if a class is too small to fit a model."""
+    no_rows = local_frame(spark, [], schema)
+    try:
+        return build().select(*no_rows.columns)
+    except TooFewRowsError as error:
+        log.warning("no model was fitted: %s", error)
+        return no_rows

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from panelrisk.ml.metrics import area_under_roc, metrics_by_cutoff
 from panelrisk.operators import quantiles, scorecard
+from panelrisk.operators.datasets import calibration_rows, keep_years, scoring_dataset
 from panelrisk.operators.distribution import band_distribution
-from panelrisk.queries.folder import DataFolder
+from panelrisk.operators.labels import has_bad_status
+from panelrisk.plans.calibration import calibrate
+from panelrisk.queries.folder import TARGET_YEAR, DataFolder
 from panelrisk.runtime import local_frame, scratch_path
 from panelrisk.schema import (
     COMPANY_MONTH,
@@ -56,6 +59,13 @@ def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.grade_distribution(*_dataset_and_edges(spark, data_dir))
 
 
+def calibration_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each year's points are fitted on, with the grades that calibration gives them."""
+    dataset, edges = _dataset_and_edges(spark, data_dir)
+    graded = scorecard.with_grades(calibration_rows(dataset), edges, scorecard.ScorecardSpec().raw_graded)
+    return graded.select("yr", *COMPANY_MONTH, *map(grade_column, edges), LABEL)
+
+
 def grade_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closure rate of every grade in each year's calibration quarter."""
     return scorecard.event_rates(*_dataset_and_edges(spark, data_dir))
@@ -93,6 +103,17 @@ def score_custom_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.fit_scorecard(dataset, spec).score(dataset).select(*COMPANY_MONTH, "final_score")
 
 
+def score_with_saved_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable rebuilt rows, scored with the scorecard that was saved before the rebuild.
+
+    Against the published scores this shows what the new data changes, apart from any recalibration.
+    """
+    folder, store = DataFolder(spark, data_dir), ScorecardStore(spark, scratch_path(spark, "scorecard"))
+    saved = calibrate(folder.table("feature_panel"), store, [TARGET_YEAR])
+    rebuilt = keep_years(folder.panel("feature_panel_rebuilt"), [TARGET_YEAR])
+    return saved.score(scoring_dataset(rebuilt.where(~has_bad_status(rebuilt)))).select(*MATCH_KEY, "final_score")
+
+
 def score_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing and surviving rows within each year's low, mid and high scores."""
     return band_distribution(DataFolder(spark, data_dir).scores())

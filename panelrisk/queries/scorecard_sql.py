@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from panelrisk.queries.panel_sql import SCORING_DATASET, each
+from panelrisk.queries.panel_sql import INGEST_REBUILT_PANEL, SCORING_DATASET, each
 from panelrisk.schema import MODEL_FEATURES, SCORING_FEATURES
 
 
@@ -65,6 +65,8 @@ def _scorecard_steps(features: Sequence[str], bins: int, raw_graded: str) -> str
 
 
 SCORECARD_STEPS = _scorecard_steps(SCORING_FEATURES, 10, "site_count")
+_GRADE = "1 + (SELECT count(*) FROM edges WHERE feature = '{0}' AND edge < round({0}, 9))::INT"
+_POINTS = "coalesce((SELECT points FROM points WHERE yr = 2024 AND feature = '{0}' AND grade = {0}_grade), 0)"
 
 FIT_BASE_EDGES = f"WITH {SCORECARD_STEPS} SELECT feature, edge_no, edge FROM edges"
 
@@ -81,6 +83,15 @@ SELECT ym, feature, grade, count(*) AS n_rows,
 FROM graded GROUP BY ym, feature, grade
 """
 
+CALIBRATION_SAMPLE = f"""
+WITH {SCORECARD_STEPS}
+SELECT yr, company_id, ym, {each("{0}_grade", SCORING_FEATURES)}, is_closed
+FROM (
+    SELECT * REPLACE (trunc(site_count)::INT AS site_count_grade)
+    FROM (SELECT *, {each(_GRADE + " AS {0}_grade", SCORING_FEATURES)} FROM eligible WHERE ym % 100 <= 3)
+)
+"""
+
 GRADE_EVENT_RATE = f"WITH {SCORECARD_STEPS} SELECT * FROM rates"
 
 GRADE_POINTS = f"WITH {SCORECARD_STEPS} SELECT * FROM points"
@@ -111,6 +122,17 @@ SCORE_CUSTOM_FEATURES = f"""
 WITH {_scorecard_steps(MODEL_FEATURES, 9, "")} SELECT company_id, ym, final_score FROM scores
 """
 
+SCORE_WITH_SAVED_SCORECARD = f"""
+WITH {SCORECARD_STEPS}, rebuilt AS (
+    SELECT *, {each(_GRADE + " AS {0}_grade", SCORING_FEATURES)} FROM ({INGEST_REBUILT_PANEL})
+    WHERE origin = 'rebuilt' AND ym // 100 = 2024 AND y_1 IS DISTINCT FROM 9
+      AND company_id IS NOT NULL AND credit_grade IS NOT NULL AND credit_class IS NOT NULL
+      AND {each("isfinite({0})", SCORING_FEATURES, " AND ")}
+)
+SELECT company_id, ym, coalesce(industry, '-') AS industry, {each(_POINTS, SCORING_FEATURES, " + ")} AS final_score
+FROM rebuilt
+"""
+
 SCORE_BAND_DISTRIBUTION = f"""
 WITH {SCORECARD_STEPS}, banded AS (
     SELECT yr, CASE WHEN final_score <= 30 THEN 'low' WHEN final_score <= 60 THEN 'mid' ELSE 'high' END AS band,

@@ -12,11 +12,11 @@ from panelrisk.ml.classifiers import CLASSIFIERS
 from panelrisk.ml.comparison import compare
 from panelrisk.ml.metrics import METRICS
 from panelrisk.ml.model import AS_IS, ClosureModel, Preparation
-from panelrisk.ml.tuning import BOOSTED_GRID, LOGISTIC_GRID, TUNING_PREPARATION, Grid, grid_search
-from panelrisk.ml.validation import Experiment, fold_table
+from panelrisk.ml.tuning import BOOSTED_GRID, LOGISTIC_GRID, TUNING_PREPARATION, Grid, grid_search, search_schema
+from panelrisk.ml.validation import FOLD_TABLE_SCHEMA, Experiment, fold_table
 from panelrisk.operators.scorecard import fit_scorecard
 from panelrisk.plans import modelling
-from panelrisk.queries.folder import SCORED_MONTHS, DataFolder, scratch_table
+from panelrisk.queries.folder import SCORED_MONTHS, DataFolder, scratch_table, unless_too_few_rows
 from panelrisk.runtime import local_frame, scratch_path
 from panelrisk.schema import LABEL, MATCH_KEY
 from panelrisk.sources.table import write_table
@@ -30,8 +30,19 @@ QUICK_GRIDS: Mapping[str, Grid] = {"logistic": LOGISTIC_GRID, "boosted_trees": Q
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on four stratified folds, with filter and balancing fitted inside each."""
     train, _ = DataFolder(spark, data_dir).train_and_test()
-    _, results = Experiment.set_up(train, Preparation()).cross_validate(CLASSIFIERS["logistic"])
-    return fold_table(spark, results)
+
+    def validate() -> DataFrame:
+        _, results = Experiment.set_up(train, Preparation()).cross_validate(CLASSIFIERS["logistic"])
+        return fold_table(spark, results)
+
+    return unless_too_few_rows(spark, FOLD_TABLE_SCHEMA, validate)
+
+
+def mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fold metrics and training time of the closed-form classifiers: a quick first look at a panel."""
+    names = ("ridge", "naive_bayes", "linear_discriminant", "quadratic_discriminant")
+    train, test = DataFolder(spark, data_dir).train_and_test()
+    return compare(train, test, {name: CLASSIFIERS[name] for name in names}).fold_means()
 
 
 def compare_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +74,21 @@ def score_with_selected_features(spark: SparkSession, data_dir: str) -> DataFram
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much train recall a naive Bayes model loses when each feature is shuffled."""
     train, _ = DataFolder(spark, data_dir).train_and_test()
-    try:
-        ranked = importance.permutation_importance(AS_IS.fit(train).fit(CLASSIFIERS["naive_bayes"]), train)
-    except TooFewRowsError:
-        ranked = []
-    return local_frame(spark, ranked, importance.IMPORTANCE_SCHEMA)
+
+    def explain() -> DataFrame:
+        model = AS_IS.fit(train).fit(CLASSIFIERS["naive_bayes"])
+        return local_frame(spark, importance.permutation_importance(model, train), importance.IMPORTANCE_SCHEMA)
+
+    return unless_too_few_rows(spark, importance.IMPORTANCE_SCHEMA, explain)
 
 
 def _searched(spark: SparkSession, data_dir: str, grid: Grid) -> DataFrame:
     train, _ = DataFolder(spark, data_dir).train_and_test()
-    return grid_search(Experiment.set_up(train, TUNING_PREPARATION, stratified=False), grid).fold_table()
+
+    def search() -> DataFrame:
+        return grid_search(Experiment.set_up(train, TUNING_PREPARATION, stratified=False), grid).fold_table()
+
+    return unless_too_few_rows(spark, search_schema(), search)
 
 
 def grid_search_logistic(spark: SparkSession, data_dir: str, grid: Grid = LOGISTIC_GRID) -> DataFrame:
@@ -87,7 +103,10 @@ def grid_search_boosted(spark: SparkSession, data_dir: str, grid: Grid = QUICK_B
 
 def tune_and_finalize(spark: SparkSession, data_dir: str, grids: Mapping[str, Grid] = QUICK_GRIDS) -> DataFrame:
     """Tune logistic regression and boosted trees, test both, and refit the one with the higher recall."""
-    return modelling.tune_and_finalize(*DataFolder(spark, data_dir).train_and_test(), grids).report()
+    train, test = DataFolder(spark, data_dir).train_and_test()
+    return unless_too_few_rows(
+        spark, modelling.TUNING_SCHEMA, lambda: modelling.tune_and_finalize(train, test, grids).report()
+    )
 
 
 def saved_final_model(folder: DataFolder) -> str | None:

@@ -1,5 +1,6 @@
 """What every job needs from the cluster: shared storage, lineage cuts and concurrent actions."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -17,6 +18,10 @@ from panelrisk.errors import ConfigurationError
 
 T = TypeVar("T")
 
+LEAST_ROWS_SETTING = "spark.panelrisk.leastRowsPerTask"
+_LEAST_ROWS_PER_TASK = 5_000
+_MOST_ROWS_PER_TASK = 2_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -43,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to deal narrow rows to: enough for all cores, but none trivial and none too large."""
+    least = int(spark.conf.get(LEAST_ROWS_SETTING, str(_LEAST_ROWS_PER_TASK)))
+    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / least))
+    return max(1, for_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few fitted values or results. Arrow hands them over without Python tasks."""
     if isinstance(schema, str):

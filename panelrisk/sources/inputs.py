@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampNTZType, TimestampType
 
 from panelrisk.errors import MissingInputError
-from panelrisk.functions.months import Months, year_of
+from panelrisk.functions.months import Months, month_of, year_of
 from panelrisk.operators.datasets import keep_years
 from panelrisk.operators.labels import status_columns
 from panelrisk.schema import (
@@ -29,14 +29,17 @@ def as_panel(
 ) -> DataFrame:
     """Panel rows in the declared layout behind their year ``yr``.
 
-    Status columns stay as delivered, numbers or text. ``extra`` names further columns to keep.
+    Months may come as numbers, text or dates. Status columns stay as delivered, numbers or text.
+    ``extra`` names further columns to keep.
     """
     require_columns(rows, [*panel_schema(features, []).names, STATUS_COLUMNS[0], *extra], source)
     declared = panel_schema(features, [rows.schema[name] for name in status_columns(rows.columns)])
     others = [rows.schema[name] for name in extra if name not in declared.names]
-    if "yr" not in rows.columns:
-        rows = rows.withColumn("yr", year_of())
-    return conform(rows, StructType([StructField("yr", IntegerType()), *declared, *others]), source)
+    if isinstance(rows.schema["ym"].dataType, DateType | TimestampType | TimestampNTZType):
+        rows = rows.withColumn("ym", month_of(rows["ym"]))
+    if "yr" in rows.columns:
+        return conform(rows, StructType([StructField("yr", IntegerType()), *declared, *others]), source)
+    return conform(rows, StructType([*declared, *others]), source).select(year_of().alias("yr"), "*")
 
 
 def years_present(panel: DataFrame) -> set[int]:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from panelrisk.errors import MissingInputError, WriteRefusedError
 from panelrisk.functions.months import Months
-from panelrisk.schema import conform
+from panelrisk.schema import conform, require_columns
 
 WRITE_MODES = ("append", "replace", "fail")
 RECEIPT_SCHEMA = "database_name string, table_name string, inserted_rows long, total_rows long, column_count int"
@@ -60,9 +60,15 @@ class Table(ABC):
         """Make ``rows`` the content of the named partitions, in one step. Doing it again changes nothing."""
         raise WriteRefusedError(f"{self} can only be appended to")
 
-    def read_months(self, months: Months) -> DataFrame:
+    def read_months(self, months: Months, column: str = "ym") -> DataFrame:
         """The rows of some months."""
-        return self.read().where(months.holds())
+        rows = self.read()
+        require_columns(rows, [column], str(self))
+        return rows.where(months.holds(column))
+
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return self.read().columns
 
     def count(self) -> int:
         """The number of stored rows."""

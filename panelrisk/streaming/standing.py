@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk.functions.months import Months
+from panelrisk.operators.joins import broadcast_if_small
 from panelrisk.operators.ranking import PEER_GROUP, peer_ranks
 from panelrisk.operators.registry import (
     attach_company_index,
@@ -111,8 +112,9 @@ def maintain_peer_ranks(scores: DataFrame, registry: DataFrame, table: Table, ru
 def maintain_score_trend(scores: DataFrame, registry: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep each company's trend current, in a table partitioned by ``ym`` that is also its history.
 
-    ``registry`` is cleaned and fixed. A late or lower score corrects the company's later rows; months
-    before a batch's earliest are not rewritten. The lowest score wins, so a replay changes nothing.
+    ``registry`` is cleaned and fixed. A late or lower score corrects the company's later rows. Only the
+    batch's companies are worked out again, and months before its earliest are not rewritten. The lowest
+    score wins, so a replay changes nothing.
     """
     keys = materialize(registry_keys(registry).drop("headcount"))
     observation = [*COMPANY_MONTH, "final_score"]
@@ -121,9 +123,12 @@ def maintain_score_trend(scores: DataFrame, registry: DataFrame, table: Table, r
         arrived = materialize(tally_matches(batch, keys).select(*observation))
         table.ensure(score_trend(arrived).select(*TREND_COLUMNS).schema)
         if new_months := partitions_in(arrived, "ym"):
-            stored, earliest = table.read(), min(new_months)
-            trend = score_trend(stored.select(*observation).unionByName(arrived)).select(*TREND_COLUMNS)
-            revised = {*new_months, *partitions_in(stored.where(f"ym >= {earliest}"), "ym")}
-            table.replace_partitions(trend.where(f"ym >= {earliest}"), revised)
+            stored, is_revisable = table.read(), F.col("ym") >= min(new_months)
+            companies = broadcast_if_small(arrived.select("company_id").distinct())
+            history = stored.join(companies, "company_id", "left_semi").select(*observation)
+            revised = score_trend(history.unionByName(arrived)).select(*TREND_COLUMNS)
+            merged = revised.unionByName(stored.join(companies, "company_id", "left_anti"))
+            months = {*new_months, *partitions_in(stored.where(is_revisable), "ym")}
+            table.replace_partitions(merged.where(is_revisable), months)
 
     return run.for_each_batch(scores.select(*MATCH_KEY, "final_score"), store)

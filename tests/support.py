@@ -12,6 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.operators.joins import BROADCAST_LIMIT_SETTING
+from panelrisk.runtime import LEAST_ROWS_SETTING
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -82,7 +85,8 @@ def many_partitions(spark: SparkSession) -> AbstractContextManager:
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.panelrisk.broadcastLimitBytes": "0",
+            BROADCAST_LIMIT_SETTING: "0",
+            LEAST_ROWS_SETTING: "1",
         },
     )
 

@@ -1,11 +1,12 @@
 """The yearly panel store and redeliveries."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelrisk.errors import BadStatusError, MissingInputError
 from panelrisk.plans.ingest import ingest_delivery, store_panel
 from panelrisk.runtime import local_frame
-from panelrisk.sources.inputs import read_panel
+from panelrisk.sources.inputs import as_panel, read_panel
 from panelrisk.sources.parquet import VersionedParquet
 from tests.support import executed_plan, rows_of
 
@@ -61,6 +62,12 @@ def test_only_the_requested_years_are_read(store):
     assert "= 2023)]" in executed_plan(panel).split("PartitionFilters")[1]
 
 
+@pytest.mark.parametrize("month", ["'202402'", "202402L", "DATE '2024-02-01'"])
+def test_months_may_come_as_text_numbers_or_dates(spark, month):
+    rows = panel_of(spark, [(0, 0)], "y_1 int").withColumn("ym", F.expr(month))
+    assert rows_of(as_panel(rows, ["x"]).select("yr", "ym")) == [(2024, 202402)]
+
+
 def test_a_missing_year_or_column_is_named(store):
     with pytest.raises(MissingInputError, match="no rows for 2021, 2025"):
         read_panel(store, [2021, 2022, 2025], ["x"])
