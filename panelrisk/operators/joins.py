@@ -1,15 +1,19 @@
-"""Joins against lookup tables that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from panelrisk.functions.sqltext import quoted
-from panelrisk.runtime import materialize
+from panelrisk.runtime import least_rows_per_task, local_frame, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.panelrisk.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+# A key that is just large enough to count as hot is seen about this often when loads are estimated.
+_SIGHTINGS = 50
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -26,10 +30,57 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= limit else lookup
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` to an aggregate over the same keys that grows with the data.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that alone would overfill a shuffle partition, with the ``pieces`` to cut each into.
 
-    Adaptive execution splits a hot key only when both sides come straight from a shuffle, and an
-    aggregate would reuse its own. Rebalancing it first keeps the split possible.
+    There cannot be more of them than partitions. Loads are estimated on a sample, which decides only how
+    the work is spread. Gives ``None`` when no key is hot.
     """
-    return rows.join(aggregate.hint("rebalance"), list(keys), how)
+    spark = rows.sparkSession
+    n_partitions, least = int(spark.conf.get("spark.sql.shuffle.partitions")), least_rows_per_task(spark)
+    share = min(1.0, _SIGHTINGS / least)
+    counts = rows.select(F.struct(*keys).alias("key")).sample(share, seed=0).rollup("key").count()
+    busiest = dict(counts.orderBy(F.desc("count")).limit(n_partitions + 1).collect())
+    fair_load = max(least * share, busiest.pop(None, 0) / n_partitions)
+    hot = [(*key, math.ceil(count / fair_load) * 4) for key, count in busiest.items() if count > fair_load]
+    schema = StructType([*(rows.schema[name] for name in keys), StructField("pieces", IntegerType())])
+    return local_frame(spark, hot, schema) if hot else None
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_left: DataFrame | None = None,
+    hot_right: DataFrame | None = None,
+) -> DataFrame:
+    """An equi-join in which each side's :func:`hot_keys` are cut into pieces; their partners join every piece.
+
+    Adaptive execution alone falls short here: it goes by compressed bytes, of which copies of one row have
+    very few, and it cannot split a join whose other side is an aggregate. Hot keys may be given by some of
+    the ``keys`` only. The optional side of an outer join must not be cut, and a side that is cut should
+    come with just the columns that are needed, as all of them go into the salt.
+    """
+    salts = []
+    if hot_left is not None:
+        salts.append("_left_piece")
+        left, right = _cut_and_copy(left, right, hot_left, salts[-1])
+    if hot_right is not None:
+        salts.append("_right_piece")
+        right, left = _cut_and_copy(right, left, hot_right, salts[-1])
+    return left.join(right, [*keys, *salts], how).drop(*salts)
+
+
+def _cut_and_copy(cut: DataFrame, copied: DataFrame, hot: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+    # Keys are compared as structs, in which null equals null, so that a crowd of null keys is cut too.
+    key = F.struct(*hot.drop("pieces").columns)
+    pieces = F.broadcast(hot.select(key.alias("_hot_key"), F.col("pieces").alias("_pieces")))
+
+    def salted(rows: DataFrame, piece: str) -> DataFrame:
+        marked = rows.join(pieces, key == F.col("_hot_key"), "left")
+        return marked.withColumn(salt, F.expr(piece)).drop("_hot_key", "_pieces")
+
+    # The input partition tells copies apart and, unlike a random number, is the same when a task is retried.
+    one_piece = "if(_pieces IS NULL, 0, pmod(hash(spark_partition_id(), *), _pieces))"
+    return salted(cut, one_piece), salted(copied, "explode(sequence(0, coalesce(_pieces, 1) - 1))")

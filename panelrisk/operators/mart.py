@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.casts import narrowed
 from panelrisk.functions.months import Months
+from panelrisk.operators.joins import hot_keys, salted_join
 from panelrisk.operators.ranking import attach_peer_ranks
-from panelrisk.operators.registry import clean_registry, company_index, enrich, registry_keys, tally_matches
+from panelrisk.operators.registry import clean_registry, company_index, registry_keys, tally_matches
 from panelrisk.operators.trend import DescriptorTexts, describe_against_peers, score_trend
 from panelrisk.runtime import materialize, run_concurrently
 from panelrisk.schema import COMPANY_MONTH, MART_FIGURES, MATCH_KEY, conform, grade_column, mart_schema
@@ -32,22 +33,30 @@ def mart_rows(
     keys = registry_keys(clean_registry(registry, history)).drop("headcount")
     tallies = materialize(tally_matches(scores.where(history.holds()), keys))
 
-    def rank() -> DataFrame:
-        return attach_peer_ranks(scores.where(published.holds()), tallies.where(published.holds()))
-
-    def describe() -> DataFrame:
-        trend = score_trend(tallies).where(published.holds()).where("spread IS NOT NULL")
-        # The index joins here, where a company has one row per month and is already in one partition.
-        indexed = trend.join(company_index(master, two_years), "company_id", "left")
-        narrow = indexed.select(*COMPANY_MONTH, "company_idx", "spread", "trend")
-        return describe_against_peers(narrow, texts=texts).select(*COMPANY_MONTH, "company_idx", "descriptor")
-
-    ranked, descriptors = run_concurrently(scores.sparkSession, [rank, describe])
-    rows = enrich(ranked.join(descriptors, list(COMPANY_MONTH)), clean_registry(registry, published))
+    current, details = scores.where(published.holds()), clean_registry(registry, published)
+    ranked, descriptors, hot_scores, hot_details = run_concurrently(
+        scores.sparkSession,
+        [
+            lambda: attach_peer_ranks(current, tallies.where(published.holds())),
+            lambda: _descriptors(tallies, company_index(master, two_years), published, texts),
+            lambda: hot_keys(current, COMPANY_MONTH),
+            lambda: hot_keys(details, COMPANY_MONTH),
+        ],
+    )
+    described = salted_join(ranked, descriptors, COMPANY_MONTH, "inner", hot_scores)
+    rows = salted_join(described, details, MATCH_KEY, "inner", hot_scores, hot_details)
     fitted = rows.withColumns({field.name: narrowed(field) for field in MART_FIGURES})
     return conform(fitted, mart_schema(features), "the score mart")
 
 
+def _descriptors(tallies: DataFrame, index: DataFrame, published: Months, texts: DescriptorTexts) -> DataFrame:
+    """Descriptor and company index of the published company-months that have enough history."""
+    trend = score_trend(tallies).where(published.holds()).where("spread IS NOT NULL")
+    # The index joins here, where a company has one row per month and is already in one partition.
+    indexed = trend.join(index, "company_id", "left").select(*COMPANY_MONTH, "company_idx", "spread", "trend")
+    return describe_against_peers(indexed, texts=texts).select(*COMPANY_MONTH, "company_idx", "descriptor")
+
+
 def publication_funnel(scores: DataFrame, registry: DataFrame) -> DataFrame:
     """Per month, the rows and companies that are scored, find a cleaned registry row, and have a descriptor."""
     scores = materialize(scores.select(*MATCH_KEY, "final_score"))

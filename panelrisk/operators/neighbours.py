@@ -29,8 +29,6 @@ APPROXIMATE_SLACK = 1.5
 MAX_CELLS = 2**15
 _LANDMARKS_PER_CELL = 16
 
-_BLOCK = ("cell", "part", "lane")
-
 
 class BlockSizes(NamedTuple):
     """The fewest rows worth a task of their own, and the most that one task holds of either side."""
@@ -157,15 +155,17 @@ def _search(probes: DataFrame, cells: _Cells, k: int, slack: float, sizes: Block
     spark = probes.sparkSession
     loads = probes.groupBy("cell", "part").count().collect()
     lane_rows = sizes.for_rows(sum(count for _, _, count in loads), spark.sparkContext.defaultParallelism)
-    lanes = [(cell, part, math.ceil(count / lane_rows)) for cell, part, count in loads]
-    lanes_table = F.broadcast(local_frame(spark, lanes, "cell int, part int, lanes int"))
-    # The work lies in the arithmetic and not in the bytes, so Spark must not merge these partitions.
-    n_tasks = max(1, sum(count for _, _, count in lanes))
-
-    def in_blocks(rows: DataFrame, lane: str) -> GroupedData:
-        laned = rows.join(lanes_table, ["cell", "part"]).withColumn("lane", F.expr(lane)).drop("lanes")
+    lanes, n_blocks = [], 0
+    for cell, part, count in loads:
+        lanes.append((cell, part, n_blocks, math.ceil(count / lane_rows)))
+        n_blocks += lanes[-1][-1]
+    lanes_table = F.broadcast(local_frame(spark, lanes, "cell int, part int, first_block int, lanes int"))
+
+    def in_blocks(rows: DataFrame, block: str) -> GroupedData:
+        placed = rows.join(lanes_table, ["cell", "part"]).selectExpr(*rows.columns, f"{block} AS block")
         # Both sides may stem from one frame, and a cogroup can only tell freshly named columns apart.
-        return laned.toDF(*laned.columns).repartition(n_tasks, *_BLOCK).groupBy(*_BLOCK)
+        # Each block gets a task of its own, as the work lies in the arithmetic and not in the bytes.
+        return placed.toDF(*placed.columns).repartitionById(max(1, n_blocks), "block").groupBy("block")
 
     def search_block(asked: pa.Table, held: pa.Table) -> pa.Table:
         queries, points = kdtree.as_matrix(asked["point"]), kdtree.as_matrix(held["point"])
@@ -183,8 +183,8 @@ def _search(probes: DataFrame, cells: _Cells, k: int, slack: float, sizes: Block
             }
         )
 
-    asking = in_blocks(probes, "pmod(hash(query_id, 'lane'), lanes)")
-    holding = in_blocks(cells.corpus, "explode(sequence(0, lanes - 1))")
+    asking = in_blocks(probes, "first_block + pmod(hash(query_id), lanes)")
+    holding = in_blocks(cells.corpus, "explode(sequence(first_block, first_block + lanes - 1))")
     return asking.cogroup(holding).applyInArrow(
         search_block,
         "query_id long, point array<double>, cell int, radius double, row_no array<long>, distance array<double>",

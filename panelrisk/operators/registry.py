@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.missing import fill_category
 from panelrisk.functions.months import Months
-from panelrisk.operators.joins import join_aggregate
+from panelrisk.operators.joins import hot_keys, salted_join
 from panelrisk.schema import COMPANY_MONTH, MATCH_KEY
 
 # Length in UTF-8 bytes of a well-formed registration number.
@@ -29,7 +29,8 @@ def clean_registry(registry: DataFrame, months: Months) -> DataFrame:
 
 def attach_company_index(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Put ``company_idx`` in front of each row; null for a company without one."""
-    return join_aggregate(rows, index, ["company_id"], "left").select("company_idx", *rows.columns)
+    indexed = salted_join(rows, index, ["company_id"], "left", hot_keys(rows, ["company_id"]))
+    return indexed.select("company_idx", *rows.columns)
 
 
 def load_registry(registry: DataFrame, master: DataFrame, year: int) -> DataFrame:
@@ -38,9 +39,15 @@ def load_registry(registry: DataFrame, master: DataFrame, year: int) -> DataFram
     return attach_company_index(clean_registry(registry, months), company_index(master, months))
 
 
-def enrich(scores: DataFrame, registry: DataFrame) -> DataFrame:
-    """Match scores to cleaned registry rows by company, month and industry. Repeats multiply."""
-    return scores.join(registry, list(MATCH_KEY))
+def enrich(scores: DataFrame, registry: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Match scores to cleaned registry rows by company, month and industry. Repeats multiply.
+
+    With a company ``index``, the result also has ``company_idx``.
+    """
+    hot_scores, hot_registry = hot_keys(scores, COMPANY_MONTH), hot_keys(registry, COMPANY_MONTH)
+    if index is not None:
+        registry = attach_company_index(registry, index)
+    return salted_join(scores, registry, MATCH_KEY, "inner", hot_scores, hot_registry)
 
 
 def registry_keys(registry: DataFrame) -> DataFrame:

@@ -31,18 +31,21 @@ def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two years of scores beside the registry rows of the same company, month and industry."""
-    scores = DataFolder(spark, data_dir).scores(SCORED_YEARS)
-    figures = [field.name for field in MART_FIGURES]
-    return registry.enrich(scores, load_registry(spark, data_dir)).select(
-        *MATCH_KEY, "final_score", "company_idx", "company_name", "status_code", *figures
+    folder = DataFolder(spark, data_dir)
+    details = ["company_name", "status_code", *(field.name for field in MART_FIGURES)]
+    enriched = registry.enrich(
+        folder.scores(SCORED_YEARS).select(*MATCH_KEY, "final_score"),
+        folder.recent_registry().select(*MATCH_KEY, *details),
+        registry.company_index(folder.master(), SCORED_MONTHS),
     )
+    return enriched.select(*MATCH_KEY, "final_score", "company_idx", *details)
 
 
 def peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and percentile of every matched score among its month and industry."""
     folder = DataFolder(spark, data_dir)
-    matched = registry.enrich(folder.scores(SCORED_YEARS), folder.recent_registry())
-    matched = materialize(matched.select(*MATCH_KEY, "final_score"))
+    scores = folder.scores(SCORED_YEARS).select(*MATCH_KEY, "final_score")
+    matched = materialize(registry.enrich(scores, folder.recent_registry().select(*MATCH_KEY)))
     ranked = attach_peer_ranks(matched, matched.withColumn("n_rows", F.lit(1)))
     return ranked.select(*MATCH_KEY, "final_score", "peer_count", "peer_fraction", "peer_percentile", "peer_rank")
 

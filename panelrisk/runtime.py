@@ -48,10 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def least_rows_per_task(spark: SparkSession) -> int:
+    """The fewest rows that are worth a task of their own."""
+    return int(spark.conf.get(LEAST_ROWS_SETTING, str(_LEAST_ROWS_PER_TASK)))
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """How many tasks to deal narrow rows to: enough for all cores, but none trivial and none too large."""
-    least = int(spark.conf.get(LEAST_ROWS_SETTING, str(_LEAST_ROWS_PER_TASK)))
-    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / least))
+    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / least_rows_per_task(spark)))
     return max(1, for_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 

@@ -1,22 +1,18 @@
 """The company index, registry matches, peer ranks and trends, kept current as rows arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk.functions.months import Months
+from panelrisk.operators.datasets import stack
 from panelrisk.operators.joins import broadcast_if_small
 from panelrisk.operators.ranking import PEER_GROUP, peer_ranks
-from panelrisk.operators.registry import (
-    attach_company_index,
-    clean_registry,
-    company_index,
-    enrich,
-    registry_keys,
-    tally_matches,
-)
+from panelrisk.operators.registry import clean_registry, company_index, enrich, registry_keys, tally_matches
 from panelrisk.operators.trend import TREND_COLUMNS, score_trend
-from panelrisk.runtime import materialize
+from panelrisk.runtime import materialize, run_concurrently
 from panelrisk.schema import COMPANY_MONTH, MATCH_KEY
 from panelrisk.sources.table import Table
 from panelrisk.streaming.feeds import StreamRun
@@ -71,19 +67,21 @@ def append_matches(
         registry.where("company_id IS NOT NULL").withColumn("is_score", F.lit(False)), allowMissingColumns=True
     )
 
-    def pairs(score_side: DataFrame, registry_side: DataFrame) -> DataFrame:
-        return enrich(
-            score_side.where("is_score").select(*scores.columns),
-            registry_side.where("NOT is_score").select(*registry.columns),
-        )
-
     def store(batch: DataFrame, batch_no: int) -> None:
         _replace_batch(seen, batch.sortWithinPartitions("is_score", "ym"), batch_no)
         so_far = seen.read().where(f"batch_no <= {batch_no}")
         new = so_far.where(f"batch_no = {batch_no}")
         so_far = so_far.where(F.col("ym").isin(partitions_in(new, "ym")))
-        found = pairs(new, so_far).unionByName(pairs(so_far.where(f"batch_no < {batch_no}"), new))
-        _replace_batch(matches, attach_company_index(found, index), batch_no)
+        earlier = so_far.where(f"batch_no < {batch_no}")
+        found = run_concurrently(seen.spark, [partial(pairs, new, so_far), partial(pairs, earlier, new)])
+        _replace_batch(matches, stack(found), batch_no)
+
+    def pairs(score_side: DataFrame, registry_side: DataFrame) -> DataFrame:
+        return enrich(
+            score_side.where("is_score").select(*scores.columns),
+            registry_side.where("NOT is_score").select(*registry.columns),
+            index,
+        )
 
     return run.for_each_batch(both, store)
 

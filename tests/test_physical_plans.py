@@ -5,16 +5,10 @@ import re
 from pyspark.sql import functions as F
 
 from panelrisk.functions.months import Months
-from panelrisk.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
+from panelrisk.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, hot_keys, salted_join
 from panelrisk.operators.registry import load_registry
 from panelrisk.queries import panel, standing
-from tests.support import executed_plan, many_partitions, settings
-
-SMALL_SKEW_LIMITS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+from tests.support import executed_plan, many_partitions, rows_of, settings
 
 
 def test_scoring_is_a_single_pass_without_shuffle_join_or_python(small):
@@ -43,12 +37,25 @@ def test_a_company_with_a_third_of_the_registry_is_split_over_tasks(spark):
     rows = spark.range(0, 60_000, numPartitions=12).selectExpr(
         "lpad(if(id % 3 = 0, 1, id), 10, '0') AS company_id", "202401 AS ym", "sha2(string(id), 256) AS industry"
     )
-    with many_partitions(spark), settings(spark, SMALL_SKEW_LIMITS):
+    with many_partitions(spark):
         loaded = load_registry(rows, rows.withColumn("workplace_idx", F.hash("industry")), 2024)
         tasks = loaded.withColumn("task", F.spark_partition_id()).toPandas().task
     assert len(tasks) == 60_000 and tasks.value_counts().max() < 60_000 / 6
 
 
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark):
+    a_third_null = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key"
+    left = spark.range(0, 600, numPartitions=5).selectExpr(a_third_null, "id % 2 AS a")
+    right = spark.range(0, 90, numPartitions=3).selectExpr("if(id % 3 = 0, id, id % 3) AS key", "id % 4 AS b")
+    with many_partitions(spark):
+        hot_left, hot_right = hot_keys(left, ["key"]), hot_keys(right, ["key"])
+        assert (rows_of(hot_left.select("key")), rows_of(hot_right.select("key"))) == ([(1,), (None,)], [(1,), (2,)])
+        inner = salted_join(left, right, ["key"], "inner", hot_left, hot_right)
+        assert rows_of(inner) == rows_of(left.join(right, "key"))
+        assert rows_of(salted_join(left, right, ["key"], "left", hot_left)) == rows_of(left.join(right, "key", "left"))
+        assert hot_keys(spark.range(1000), ["id"]) is None
+
+
 def test_a_lookup_is_broadcast_only_below_the_size_limit(spark):
     rows = spark.range(1000)
     with many_partitions(spark), settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
