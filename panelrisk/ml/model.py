@@ -112,7 +112,9 @@ class Preparation:
 
     def fit(self, train: DataFrame) -> Prepared:
         """Learn every step from ``train`` alone."""
-        train = materialize(train.select(*COMPANY_MONTH, *self.features, *self.categories, self.target))
+        # Many passes follow, and a few months cut from a large scan leave most partitions empty.
+        columns = [*COMPANY_MONTH, *self.features, *self.categories, self.target]
+        train = materialize(train.select(*columns).hint("rebalance"))
         sizes = class_sizes(train, self.target)
         if min(sizes) < max(1, self.min_class_rows):
             raise TooFewRowsError(f"too few training rows: {sizes[0]} of class 0 and {sizes[1]} of class 1")
@@ -125,12 +127,10 @@ class Preparation:
             fill = replace(fill, means={each.feature: fill.means[each.feature] for each in verdicts if each.kept})
         inputs = [*fill.means, *(name for encoder in encoders for name in encoder.outputs)]
 
-        rows, n_rows = _apply(encoders, rows), sum(sizes)
+        rows, n_rows = _apply(encoders, rows).select(*COMPANY_MONTH, *inputs, self.target), sum(sizes)
         if self.balance:
-            rows = smote(rows, inputs, self.target, seed=self.seed, slack=self.slack, sizes=sizes)
-            n_rows += rows_to_add(sizes)
-        rows = rows.select(*COMPANY_MONTH, *inputs, self.target)
-        rows = materialize(rows) if self.balance else rows
+            balanced = smote(rows, inputs, self.target, seed=self.seed, slack=self.slack, sizes=sizes)
+            rows, n_rows = materialize(balanced.select(*rows.columns)), n_rows + rows_to_add(sizes)
         return Prepared(fill, encoders, TrainingSet(rows, inputs, self.target, n_rows, self.seed), sum(sizes))
 
 

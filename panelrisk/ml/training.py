@@ -60,7 +60,7 @@ class TrainingSet:
 
     def vectors(self) -> DataFrame:
         """MLlib's ``features`` and ``label``, for learners whose result does not depend on row order."""
-        return self._as_vectors(self.rows)
+        return self._as_vectors(self.rows.coalesce(tasks_for(self.rows.sparkSession, self.n_rows)))
 
     def ordered_vectors(self) -> DataFrame:
         """The vectors in a layout that depends on nothing but the rows' content.

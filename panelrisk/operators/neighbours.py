@@ -22,7 +22,7 @@ from panelrisk.runtime import local_frame, materialize
 # The helper travels with each task, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(kdtree)
 
-# A slack that skips most of the search, yet in practice finds nearly all of the true neighbours.
+# Sends queries to fewer cells, yet in practice finds nearly all of the true neighbours.
 APPROXIMATE_SLACK = 1.5
 
 # These two bound the map of cells, which is all that is collected and sent to every task.

@@ -9,11 +9,11 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from panelrisk.errors import ConfigurationError, PanelRiskError
+from panelrisk.errors import ConfigurationError
 from panelrisk.functions.grades import rounded
 from panelrisk.functions.missing import all_finite, finite_or_null
 from panelrisk.functions.sqltext import double, quoted
@@ -21,7 +21,9 @@ from panelrisk.operators.positions import running_total, total_so_far
 from panelrisk.runtime import local_frame
 
 # The sketch errs by at most one part in this many of a feature's values.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
+# One task merges the sketches, some 50 kB each, so no more than this many are made of a feature.
+_MOST_SKETCHES = 4_096
 # Half the width of a bracket, in multiples of that error.
 _MARGIN = 3
 # The most distinct values of one feature that a single task is given to add up.
@@ -52,6 +54,7 @@ def _sketch(
     ]
     return (
         rows.withColumns({name: finite_or_null(name) for name in features})
+        .coalesce(_MOST_SKETCHES)
         .groupBy(*group)
         .agg(F.array(*sketches).alias("sketches"))
         .select(*group, F.inline("sketches"))
@@ -86,30 +89,19 @@ def exact_edges(
     """
     if bins < 1:
         raise ConfigurationError("the number of bins must be at least 1")
-    keys = [*group, "feature"]
     margin = _MARGIN / accuracy
     shares = [min(1.0, max(0.0, cut / bins + side)) for cut in range(bins + 1) for side in (-margin, margin)]
     sketches = _sketch(rows, features, group, shares, accuracy).collect()
+    sizes = {tuple(key): n_values for *key, n_values, _ in sketches}
+    # With fewer values the margin is only a row or two, and brackets would save nothing.
+    brackets = {tuple(key): marks for *key, n_values, marks in sketches if n_values >= 2 * accuracy}
 
     values = rows.unpivot(list(group), list(features), "feature", "value").where(all_finite(["value"]))
-    plan = F.broadcast(_search_plan(values, keys, sketches, bins, accuracy))
-    counts = _count_near_cuts(values.join(plan, keys), keys, bins)
-    largest = max((sketch.n_values for sketch in sketches), default=0)
-    order = ["value", "is_gap"]
-    if largest * min(1.0, 2 * (_MARGIN + 1) * bins / accuracy) <= values_per_task:
-        ranked = counts.withColumn("upto", total_so_far("count", keys, order))
-    else:
-        ranked = running_total(counts, "count", keys, order, "upto")
-
-    found = {}
-    for *key, value, is_gap, position in _wanted_values(ranked.join(plan, keys), keys).collect():
-        if is_gap:
-            raise PanelRiskError(f"the quantile sketch of {key} erred by more than it guarantees")
-        found.setdefault(tuple(key), {})[position] = value
-    return [
-        FeatureEdges(tuple(key[:-1]), key[-1], n_values, _inner_edges(found[tuple(key)], n_values, bins))
-        for *key, n_values, _ in sketches
-    ]
+    most_inside = max(sizes.values(), default=0) * min(1.0, 2 * (_MARGIN + 1) * bins / accuracy)
+    found = _values_at_cuts(values, sizes, brackets, bins, spread_out=most_inside > values_per_task)
+    if found is None:
+        found = _values_at_cuts(values, sizes, {}, bins, spread_out=True)
+    return [FeatureEdges(key[:-1], key[-1], size, _inner_edges(found[key], size, bins)) for key, size in sizes.items()]
 
 
 def _cut_positions(n_values: int, bins: int) -> list[tuple[int, int, float]]:
@@ -118,23 +110,33 @@ def _cut_positions(n_values: int, bins: int) -> list[tuple[int, int, float]]:
     return [(whole, whole + (rest > 0), rest / bins) for whole, rest in steps]
 
 
-def _search_plan(
-    values: DataFrame, keys: Sequence[str], sketches: Sequence[Row], bins: int, accuracy: int
-) -> DataFrame:
-    """One row per group and feature: the brackets' ends in pairs, and the positions to look up."""
-    plan = []
-    for *key, n_values, marks in sketches:
-        if n_values < 2 * accuracy:
-            # A margin of a row or two could miss a neighbour, and so few values need no brackets.
-            marks = [math.inf] * len(marks)
-        wanted = {position for low, high, _ in _cut_positions(n_values, bins) for position in (low, high)}
-        plan.append((*key, marks, sorted(wanted)))
-    fields = [
-        *(values.schema[key] for key in keys),
-        StructField("marks", ArrayType(DoubleType())),
-        StructField("wanted", ArrayType(LongType())),
+def _values_at_cuts(
+    values: DataFrame, sizes: dict[tuple, int], brackets: dict[tuple, list[float]], bins: int, spread_out: bool
+) -> dict[tuple, dict[int, float]] | None:
+    """Per group and feature, the value at each position beside a cut; ``None`` if a bracket missed one."""
+    keys = values.drop("value").columns
+    no_brackets = [math.inf] * (2 * bins + 2)
+    searches = [
+        (*key, brackets.get(key, no_brackets), sorted({at for cut in _cut_positions(size, bins) for at in cut[:2]}))
+        for key, size in sizes.items()
     ]
-    return local_frame(values.sparkSession, plan, StructType(fields))
+    lists = [StructField("marks", ArrayType(DoubleType())), StructField("wanted", ArrayType(LongType()))]
+    # One row per group and feature.
+    plan = F.broadcast(local_frame(values.sparkSession, searches, StructType([*values.drop("value").schema, *lists])))
+
+    counts, order = _count_near_cuts(values.join(plan, keys), keys, bins), ["value", "is_gap"]
+    if spread_out:
+        ranked = running_total(counts, "count", keys, order, "upto")
+    else:
+        ranked = counts.withColumn("upto", total_so_far("count", keys, order))
+
+    held = F.expr("explode(filter(wanted, position -> position >= upto - count AND position < upto))")
+    found: dict[tuple, dict[int, float]] = {key: {} for key in sizes}
+    for *key, value, is_gap, position in ranked.join(plan, keys).select(*keys, *order, held).collect():
+        if is_gap:
+            return None
+        found[tuple(key)][position] = value
+    return found
 
 
 def _count_near_cuts(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
@@ -152,11 +154,6 @@ def _count_near_cuts(values: DataFrame, keys: Sequence[str], bins: int) -> DataF
     )
 
 
-def _wanted_values(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    held = F.expr("explode(filter(wanted, position -> position >= upto - count AND position < upto))")
-    return ranked.select(*keys, "value", "is_gap", held)
-
-
 def _inner_edges(value_at: dict[int, float], n_values: int, bins: int) -> tuple[float, ...]:
     cuts = {
         rounded(value_at[low] + (value_at[high] - value_at[low]) * share)

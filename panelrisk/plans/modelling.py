@@ -99,10 +99,9 @@ def finalize(
 
 
 class Tuned(NamedTuple):
-    """One grid's search, the chosen setting fitted on the train rows, and its test result."""
+    """One grid's search, and how its chosen model did on the test rows."""
 
     search: Search
-    model: ClosureModel
     test: Evaluation
 
 
@@ -119,9 +118,9 @@ class Tuning(NamedTuple):
             (name, len(search.results) - 1, search.chosen, search.mean(BASELINE), search.mean(search.chosen))
             + tuple(getattr(test, metric) for metric in METRICS)
             + (name == self.winner, test.n_rows, self.final_model.n_rows)
-            for name, (search, _, test) in self.tuned.items()
+            for name, (search, test) in self.tuned.items()
         ]
-        return local_frame(self.tuned[self.winner].search.experiment.spark, rows, TUNING_SCHEMA)
+        return local_frame(self.tuned[self.winner].search.spark, rows, TUNING_SCHEMA)
 
 
 def tune_and_finalize(
@@ -139,13 +138,12 @@ def tune_and_finalize(
 
     def tune(grid: Grid) -> Tuned:
         search = grid_search(experiment, grid)
-        model = search.fit_chosen()
-        return Tuned(search, model, evaluate(model.transform(test), preparation.target))
+        return Tuned(search, evaluate(search.model.transform(test), preparation.target))
 
     tuned = dict(zip(grids, run_concurrently(train.sparkSession, [partial(tune, grid) for grid in grids.values()])))
     winner = max(tuned, key=lambda name: tuned[name].test.recall)
-    search = tuned[winner].search
-    return Tuning(tuned, winner, finalize(train, test, search.classifiers[search.chosen], preparation))
+    classifier = grids[winner].candidates()[tuned[winner].search.chosen]
+    return Tuning(tuned, winner, finalize(train, test, classifier, preparation))
 
 
 def predict_closures(model: ClosureModel, panel: DataFrame, first_month: int) -> DataFrame:

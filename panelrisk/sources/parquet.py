@@ -1,13 +1,15 @@
 """Tables kept as Parquet files. No write ever deletes or changes a file."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from panelrisk.errors import MissingInputError, WriteRefusedError
+from panelrisk.errors import WriteRefusedError
 from panelrisk.functions.sqltext import quoted
 from panelrisk.runtime import local_frame
 from panelrisk.sources.files import Folder
@@ -58,6 +60,10 @@ class _Version(NamedTuple):
     folders: list[str]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class VersionedParquet(Table):
     """Parquet partitioned by an integer column, whose partitions can be replaced safely.
 
@@ -76,7 +82,7 @@ class VersionedParquet(Table):
         super().__init__(spark, parent or ".", name)
 
     def exists(self) -> bool:
-        return bool(self._version_files())
+        return self._has_version(0)
 
     def read(self) -> DataFrame:
         version = self._current()
@@ -143,16 +149,17 @@ class VersionedParquet(Table):
         paths = [f"{self.folder.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*map(quoted, schema.names))
 
-    def _version_files(self) -> list[str]:
-        return [name for name in self._versions.entries() if name.endswith(".json")]
+    def _has_version(self, number: int) -> bool:
+        return self._versions.exists(_version_file(number))
 
     def _current(self) -> _Version:
-        files = self._version_files()
-        if not files:
-            raise MissingInputError(f"{self} does not exist")
-        stored = self._versions.read_json(files[-1])
+        self.require()
+        # Numbers have no gaps, so a few probes find the last one even after years of batches.
+        beyond = next(2**power for power in count() if not self._has_version(2**power))
+        last = bisect_left(range(beyond), True, lo=beyond // 2, key=lambda number: not self._has_version(number)) - 1
+        stored = self._versions.read_json(_version_file(last))
         return _Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def _publish(self, version: _Version) -> None:
         document = {**version._asdict(), "schema": version.schema.jsonValue()}
-        self._versions.publish_json(f"{version.number:012d}.json", document)
+        self._versions.publish_json(_version_file(version.number), document)

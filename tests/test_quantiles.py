@@ -47,6 +47,12 @@ def test_edges_are_exact_however_coarse_the_sketch(spark, rows, columns, limits)
         assert edges == pytest.approx(np.unique(np.quantile(values, np.arange(10) / 9))[1:-1], rel=1e-12, abs=1e-9)
 
 
+def test_edges_stay_exact_when_the_brackets_miss(rows, columns, monkeypatch):
+    monkeypatch.setattr("panelrisk.operators.quantiles._MARGIN", 0)
+    [found] = exact_edges(rows, ["smooth"], 7, accuracy=20)
+    assert found.edges == pytest.approx(np.quantile(columns["smooth"], np.arange(1, 7) / 7), abs=1e-9)
+
+
 @pytest.mark.parametrize(
     ("values", "bins", "edges"),
     [([1, 1, 1, 1, 1, 1, 2, 3, 4], 4, (2.0,)), ([0] * 8 + [1] * 3, 10, ()), ([5, 5], 10, ()), ([5], 10, ())],
