@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.errors import TooFewRowsError
 from panelrisk.ml import importance
-from panelrisk.ml.classifiers import CLASSIFIERS
+from panelrisk.ml.classifiers import CLASSIFIERS, LIVE_CLASSIFIERS, Classifier
 from panelrisk.ml.comparison import compare
 from panelrisk.ml.metrics import METRICS
 from panelrisk.ml.model import AS_IS, ClosureModel, Preparation
@@ -21,6 +21,8 @@ from panelrisk.runtime import local_frame, scratch_path
 from panelrisk.schema import LABEL, MATCH_KEY
 from panelrisk.sources.table import write_table
 
+Candidates = Mapping[str, Classifier]
+
 # The standard boosted grid grows some 170,000 trees and is a job of hours (``panelrisk tune``). The
 # queries search these six settings unless they are given another grid.
 QUICK_BOOSTED_GRID = replace(BOOSTED_GRID, values={"trees": (20, 40, 60), "depth": (3,), "rate": (0.03, 0.1)})
@@ -45,26 +47,31 @@ def mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare(train, test, {name: CLASSIFIERS[name] for name in names}).fold_means()
 
 
-def compare_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_candidates(spark: SparkSession, data_dir: str, candidates: Candidates = LIVE_CLASSIFIERS) -> DataFrame:
     """The leaderboard of the three live classifiers."""
-    return compare(*DataFolder(spark, data_dir).train_and_test()).leaderboard()
+    return compare(*DataFolder(spark, data_dir).train_and_test(), candidates).leaderboard()
 
 
-def compare_all_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_all_candidates(spark: SparkSession, data_dir: str, candidates: Candidates = CLASSIFIERS) -> DataFrame:
     """The leaderboard of all thirteen classifiers, with metrics to four decimals."""
-    leaderboard = compare(*DataFolder(spark, data_dir).train_and_test(), CLASSIFIERS).leaderboard()
+    leaderboard = compare_candidates(spark, data_dir, candidates)
     return leaderboard.withColumns({metric: F.round(metric, 4) for metric in METRICS})
 
 
-def select_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_and_explain(spark: SparkSession, data_dir: str, candidates: Candidates = LIVE_CLASSIFIERS) -> DataFrame:
     """The features of the live classifier with the best test recall, by permutation importance."""
-    return modelling.select_and_explain(DataFolder(spark, data_dir).base_year()).report()
+    return modelling.select_and_explain(DataFolder(spark, data_dir).base_year(), classifiers=candidates).report()
+
 
+def score_with_selected_features(
+    spark: SparkSession, data_dir: str, candidates: Candidates = LIVE_CLASSIFIERS
+) -> DataFrame:
+    """Every company-month's score from a scorecard over the features that the best classifier needs.
 
-def score_with_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every company-month's score from a scorecard over the features that the best classifier needs."""
+    ``model`` names that classifier, and ``features`` lists the features by falling importance.
+    """
     folder = DataFolder(spark, data_dir)
-    selection = modelling.select_and_explain(folder.base_year())
+    selection = modelling.select_and_explain(folder.base_year(), classifiers=candidates)
     spec, winner, dataset = selection.scorecard_spec(), selection.comparison.winner, folder.scoring_dataset()
     chosen_by = F.lit(winner and winner.name).cast("string").alias("model")
     features = F.lit(",".join(spec.features)).alias("features")

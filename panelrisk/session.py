@@ -16,6 +16,9 @@ _AT_START = {
     "spark.sql.session.timeZone": "UTC",
     # Spark frees the checkpoints of this run once nothing can read them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Folds, years and batches repeat the same plans; these two let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site costs milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
