@@ -16,7 +16,8 @@ _NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _is_number(name: str) -> str:
-    return f"trim({quoted(name)}) RLIKE r'{_NUMBER}'"
+    # Nine statuses in ten are a plain 0, which needs no regular expression.
+    return f"({quoted(name)} = '0' OR trim({quoted(name)}) RLIKE r'{_NUMBER}')"
 
 
 def is_missing_text(name: str) -> Column:

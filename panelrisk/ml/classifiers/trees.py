@@ -85,7 +85,7 @@ class BoostedTrees:
             minInstancesPerNode=self.leaf_weight,
             seed=training.seed,
         )
-        return TreeScore(training.inputs, learner.fit(training.ordered_vectors()))
+        return TreeScore(training.inputs, learner.fit(training.ordered_vectors(light=True)))
 
 
 @dataclass(frozen=True)

@@ -60,20 +60,21 @@ class TrainingSet:
 
     def vectors(self) -> DataFrame:
         """MLlib's ``features`` and ``label``, for learners whose result does not depend on row order."""
-        return self._as_vectors(self.rows.coalesce(tasks_for(self.rows.sparkSession, self.n_rows)))
+        return self._as_vectors(self.rows.coalesce(tasks_for(self.rows.sparkSession, self.n_rows, light=True)))
 
-    def ordered_vectors(self) -> DataFrame:
+    def ordered_vectors(self, light: bool = False) -> DataFrame:
         """The vectors in a layout that depends on nothing but the rows' content.
 
         MLlib draws its samples by position, so only then does a seed give one model in any input order.
+        ``light`` suits learners that make hundreds of short passes.
         """
+        n_tasks = tasks_for(self.rows.sparkSession, self.n_rows, light)
 
         def lay_out() -> DataFrame:
-            n_tasks = tasks_for(self.rows.sparkSession, self.n_rows)
             dealt = self.numbered().repartition(n_tasks, "row_no").sortWithinPartitions("row_no")
             return materialize(self._as_vectors(dealt))
 
-        return self._once("ordered_vectors", lay_out)
+        return self._once(f"vectors in {n_tasks} tasks", lay_out)
 
     def _as_vectors(self, rows: DataFrame) -> DataFrame:
         return rows.select(as_vector(self.inputs).alias("features"), F.expr(f"double({quoted(self.target)}) AS label"))

@@ -53,9 +53,13 @@ def least_rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(LEAST_ROWS_SETTING, str(_LEAST_ROWS_PER_TASK)))
 
 
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks to deal narrow rows to: enough for all cores, but none trivial and none too large."""
-    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / least_rows_per_task(spark)))
+def tasks_for(spark: SparkSession, n_rows: int, light: bool = False) -> int:
+    """How many tasks to deal narrow rows to: enough for all cores, but none trivial and none too large.
+
+    A ``light`` pass does so little with each row that a task needs ten times as many to be worth starting.
+    """
+    least = least_rows_per_task(spark) * (10 if light else 1)
+    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / least))
     return max(1, for_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,11 +26,15 @@ class Folder:
         """Whether the folder, or the named entry in it, is there."""
         return self._system.exists(self._child(name))
 
-    def entries(self, name: str = "") -> list[str]:
-        """The sorted names in the folder or in the named subfolder; none if it is missing."""
+    def entries(self, name: str = "") -> Iterator[str]:
+        """The names in the folder or in the named subfolder, leaving out those that Spark treats as hidden."""
         if not self.exists(name):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._child(name)))
+            return
+        listing = self._system.listStatusIterator(self._child(name))
+        while listing.hasNext():
+            entry = listing.next().getPath().getName()
+            if not entry.startswith((".", "_")):
+                yield entry
 
     def read_json(self, name: str) -> Any:
         """The document stored under ``name``."""

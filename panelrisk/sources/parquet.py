@@ -48,8 +48,8 @@ class ParquetFolder(Table):
 
     def _partition_columns(self) -> list[str]:
         levels: list[str] = []
-        while below := [name for name in self.folder.entries("/".join(levels)) if "=" in name]:
-            levels.append(below[0])
+        while "=" in (entry := next(self.folder.entries("/".join(levels)), "")):
+            levels.append(entry)
         return [level.partition("=")[0] for level in levels]
 
 
