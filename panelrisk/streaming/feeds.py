@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from panelrisk.schema import MASTER, REGISTRY, panel_schema
+from panelrisk.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,10 @@ class StreamRun:
         """Hand every batch to ``store``, which gets the last one again after a crash."""
         return self._writer(rows).foreachBatch(store).start()
 
-    def mark(self, batch_no: int) -> str:
-        """Text that tells a batch of this stream from every other batch."""
-        return f"{self.checkpoint}#{batch_no}"
+    def mark(self, spark: SparkSession, batch_no: int) -> str:
+        """Text that tells a batch from every other: the stream's id, which restarts keep, and its number."""
+        stream_id = Folder(spark, self.checkpoint).read_json("metadata")["id"]
+        return f"{stream_id}#{batch_no}"
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)

@@ -38,6 +38,6 @@ def maintain_event_rates(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         counts = event_rates(batch, edges, spec).drop("closure_rate")
-        add_counts(table, counts, ["yr", "feature", "grade"], with_closure_rate, run.mark(batch_no))
+        add_counts(table, counts, ["yr", "feature", "grade"], with_closure_rate, run.mark(table.spark, batch_no))
 
     return run.for_each_batch(calibration_rows(scoring_dataset(panel), edges).select("ym", *edges, LABEL), store)

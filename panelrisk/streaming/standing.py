@@ -102,7 +102,7 @@ def maintain_peer_ranks(scores: DataFrame, registry: DataFrame, table: Table, ru
 
     def store(batch: DataFrame, batch_no: int) -> None:
         counts = tally_matches(batch, keys).groupBy(*lookup_key).agg(F.sum("n_rows").alias("n_rows"))
-        add_counts(table, counts, lookup_key, peer_ranks, run.mark(batch_no))
+        add_counts(table, counts, lookup_key, peer_ranks, run.mark(table.spark, batch_no))
 
     return run.for_each_batch(scores.select(*MATCH_KEY, "final_score"), store)
 

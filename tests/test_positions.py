@@ -22,6 +22,14 @@ def test_a_long_run_of_equal_rows_is_spread_over_several_tasks(spark):
     assert max(row["count"] for row in sizes) < 16000 / 4
 
 
+def test_tied_rows_keep_their_positions_when_an_executors_shuffle_files_are_lost(spark):
+    with many_partitions(spark):
+        numbered = number_rows(spark.range(2000).selectExpr("id % 2 AS key", "id").repartition(7), ["key"])
+        before = sorted(numbered.collect())
+        spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+        assert sorted(numbered.collect()) == before
+
+
 def test_no_rows_get_no_positions(spark):
     assert number_rows(spark.range(0), ["id"]).collect() == []
 

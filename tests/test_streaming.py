@@ -58,7 +58,8 @@ class Replay:
         if crashes:
             with pytest.raises(StreamingQueryException, match="power cut"):
                 start(run).awaitTermination()
-        start(run).awaitTermination()
+        spelled_differently = StreamRun(f"file:{run.checkpoint}/")
+        start(spelled_differently).awaitTermination()
 
     def _deliver(self, names, numbers):
         for name in names:
