@@ -33,6 +33,27 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash that tells apart different texts under one id, or under none."""
+    return F.xxhash64(docs["doc_id"].cast("long"), F.coalesce(docs["text"].cast("string"), F.lit("")))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """:func:`ids_and_texts` with their :func:`row_key`."""
+    texts = ids_and_texts(docs)
+    return texts.withColumn("row_key", row_key(texts))
+
+
+def arrow_schema(schema: StructType | str) -> pa.Schema:
+    """The Arrow form of a Spark schema."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def arrow_table(batches: Iterable[Columns], schema: pa.Schema) -> pa.Table:
+    """Any number of :func:`record_batch` as one table."""
+    return pa.Table.from_batches([record_batch(columns, schema) for columns in batches], schema)
+
+
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or lists as a batch of the given types."""
     flat = [column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column for column in columns]
@@ -51,8 +72,7 @@ def map_partitions(
     spark = tune(rows.sparkSession)
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
+    layout = arrow_schema(schema)
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +80,7 @@ def map_partitions(
             yield from (batch[start:end] for start, end in portions(sizes, batch_bytes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(columns, arrow_schema) for columns in function(bounded(batches)))
+        return (record_batch(columns, layout) for columns in function(bounded(batches)))
 
     return rows.mapInArrow(run, schema)
 
@@ -76,6 +96,15 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema, sized_by, batch_bytes)
 
 
+def map_groups(
+    rows: DataFrame, key: str, n_tasks: int, function: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Hand ``function`` the rows of each value of the integer ``key``. The caller keeps those groups small."""
+    layout = arrow_schema(schema)
+    groups = rows.repartitionById(n_tasks, key).groupBy(key)
+    return groups.applyInArrow(lambda group: arrow_table(function(group), layout), schema)
+
+
 def with_text_columns(docs: DataFrame, function: Callable[[pa.Array], Columns], added: str) -> DataFrame:
     """Add the columns that ``function`` makes of the texts. They replace columns of the same names."""
     new = StructType.fromDDL(added)

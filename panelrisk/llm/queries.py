@@ -3,11 +3,20 @@
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import Ragged
+from panelrisk.llm.decontamination import flag_contaminated
+from panelrisk.llm.execution import ids_and_texts
+from panelrisk.llm.language import fit_language_model, identify_languages
+from panelrisk.llm.near_duplicates import group_near_duplicates
 from panelrisk.llm.packing import pack_documents
+from panelrisk.llm.personal_data import DETECTORS, find_personal_data
+from panelrisk.llm.phrase_dedup import remove_repeated_passages
+from panelrisk.llm.quality_ranking import rank_by_labels
+from panelrisk.llm.quality_rules import judge_documents
+from panelrisk.llm.suffix_dedup import remove_repeated_bytes
 from panelrisk.llm.token_files import read_token_files, write_token_files
 from panelrisk.llm.tokens import load_encoder
 from panelrisk.runtime import scratch_path
@@ -37,3 +46,71 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir), encoder).select(
         "doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    return remove_repeated_bytes(read_table(spark, data_dir), min_bytes=50).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that earlier documents hold."""
+    return remove_repeated_passages(read_table(spark, data_dir), min_words=50).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where four-word shingles link at a Jaccard similarity of 0.85 or more."""
+    return group_near_duplicates(read_table(spark, data_dir), width=4, percent=85)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it leaks an item of the folder's benchmark, and which."""
+    return flag_contaminated(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a ranker learned from the labels of four fifths of the ids."""
+    held_out = _held_out(n_folds=5, fold=0)
+    ranked = rank_by_labels(read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return ranked.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "strength", "kept")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: counts and a digest of its plain identifiers, and the spans of all, disguised ones too."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return (
+        find_personal_data(ids_and_texts(read_table(spark, data_dir)))
+        .withColumn("plain", F.expr("filter(pii_spans, span -> NOT span.disguised)"))
+        .selectExpr(
+            "doc_id",
+            *(f"bigint(size(filter(plain, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in DETECTORS),
+            f"sha2({listed('plain')}, 256) AS base_sha256",
+            f"{listed('pii_spans')} AS spans",
+        )
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether it passes the base rules and the robust outlier test."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_documents(read_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a network that learned from two thirds of the ids."""
+    docs, held_out = read_table(spark, data_dir), _held_out(n_folds=3, fold=1)
+    predicted = identify_languages(ids_and_texts(docs), fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def _held_out(n_folds: int, fold: int) -> Column:
+    """Whether a row is kept from training, by the checksum of its id. A row without an id is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(True))
