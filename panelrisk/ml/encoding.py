@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.sqltext import quoted
 from panelrisk.ml.stage import Stage
-from panelrisk.operators.joins import broadcast_if_small
+from panelrisk.operators.joins import Lookup
 
 MAX_ONE_HOT_LEVELS = 25
 
@@ -48,7 +48,7 @@ class TargetRate(Stage):
 
     column: str
     overall: float
-    rates: DataFrame
+    rates: Lookup
 
     @property
     def outputs(self) -> list[str]:
@@ -57,8 +57,9 @@ class TargetRate(Stage):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         [output] = self.outputs
-        rates = self.rates.selectExpr(quoted(self.column), f"n_closed / n_rows AS {quoted(output)}")
-        return rows.join(rates, self.column, "left").fillna({output: self.overall}).select(*rows.columns, output)
+        rates = self.rates.rows.selectExpr(quoted(self.column), f"n_closed / n_rows AS {quoted(output)}")
+        encoded = self.rates._replace(rows=rates).attach(rows, [self.column], "left")
+        return encoded.fillna({output: self.overall}).select(*rows.columns, output)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """The encoding of each row as ``scheme``, ``slot`` and ``encoded``."""
@@ -66,24 +67,24 @@ class TargetRate(Stage):
         return self.transform(unslotted).withColumnRenamed(self.outputs[0], "encoded")
 
     def store(self, path: str) -> dict[str, Any]:
-        self.rates.write.parquet(path)
+        self.rates.rows.write.parquet(path)
         return {"column": self.column, "overall": self.overall}
 
     @classmethod
     def restore(cls, spark: SparkSession, state: dict[str, Any], path: str) -> Self:
-        return cls(**state, rates=broadcast_if_small(spark.read.parquet(path)))
+        return cls(**state, rates=Lookup.of(spark.read.parquet(path)))
 
 
 def fit_encoder(
     train: DataFrame, column: str, target: str, max_levels: int = MAX_ONE_HOT_LEVELS
 ) -> OneHot | TargetRate:
     """The encoding that suits the number of distinct training values of a text column."""
-    levels = broadcast_if_small(
+    levels = Lookup.of(
         train.where(F.isnotnull(column))
         .groupBy(column)
         .agg(F.count("*").alias("n_rows"), F.sum(target).alias("n_closed"))
     )
-    [(n_levels, overall)] = levels.selectExpr("count(*)", "sum(n_closed) / sum(n_rows)").collect()
+    [(n_levels, overall)] = levels.rows.selectExpr("count(*)", "sum(n_closed) / sum(n_rows)").collect()
     if n_levels > max_levels:
         return TargetRate(column, overall, levels)
-    return OneHot(column, sorted(level for (level,) in levels.select(column).collect()))
+    return OneHot(column, sorted(level for (level,) in levels.rows.select(column).collect()))

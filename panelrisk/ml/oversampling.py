@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from panelrisk.functions.draws import DEFAULT_SEED, draw_fraction, draw_position
 from panelrisk.functions.sqltext import quoted
 from panelrisk.ml.training import as_point, class_sizes
+from panelrisk.operators.joins import hot_keys, salted_join
 from panelrisk.operators.neighbours import nearest_neighbours
 from panelrisk.operators.positions import number_rows
+from panelrisk.runtime import materialize
 from panelrisk.schema import COMPANY_MONTH, LABEL
 
 NEIGHBOURS = 5
@@ -86,9 +88,11 @@ def smote(
         draw_fraction(seed, "gap", "id").alias("gap"),
     )
     between = [f"base[{at}] + gap * (other[{at}] - base[{at}]) AS {quoted(name)}" for at, name in enumerate(features)]
+    pairs = materialize(draws.join(_neighbours_among(minority, k, slack).drop("distance"), ["row_no", "place"]))
+    others = minority.selectExpr("row_no AS neighbour_no", "point AS other")
+    # All rows on one point have the same few neighbours.
     synthetic = (
-        draws.join(_neighbours_among(minority, k, slack), ["row_no", "place"])
-        .join(minority.selectExpr("row_no AS neighbour_no", "point AS other"), "neighbour_no")
+        salted_join(pairs, others, ["neighbour_no"], "inner", hot_keys(pairs, ["neighbour_no"]))
         .join(minority.selectExpr("row_no", "point AS base"), "row_no")
         .selectExpr(
             "true AS is_synthetic", f"{label} AS {quoted(target)}", "row_no AS base_no", "neighbour_no", "gap", *between

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,33 +17,52 @@ _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 _SIGHTINGS = 50
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup of flat columns, measure it, and mark it for broadcast only if it is small.
+class Lookup(NamedTuple):
+    """Computed rows that others are joined to, and whether they were measured as small enough to broadcast."""
 
-    This spares the large side its shuffle. A lookup over the limit is joined by a shuffle, in which
-    adaptive execution splits hot keys.
-    """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    lookup = materialize(lookup)
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(lookup.columns) + 1)}L", *texts])
-    [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return F.broadcast(lookup) if size <= limit else lookup
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """Compute and measure rows of numbers, texts, bytes and arrays of numbers."""
+        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+        rows = materialize(rows)
+        sizes = {"string": "octet_length", "binary": "octet_length", "array": "8 * array_size"}
+        measured = [(sizes.get(field.dataType.typeName()), quoted(field.name)) for field in rows.schema]
+        varying = [f"coalesce({size}({name}), 0)" for size, name in measured if size]
+        row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *varying])
+        [(size,)] = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+        return cls(rows, size <= limit)
+
+    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join the lookup to ``rows``: by a broadcast if it is small, and otherwise with their hot keys salted."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(rows, self.rows, keys, how, None if rows.isStreaming else hot_keys(rows, keys))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """The rows of a :class:`Lookup`, marked for broadcast only if they are small; for joins without hot keys."""
+    rows, is_small = Lookup.of(lookup)
+    return F.broadcast(rows) if is_small else rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame | None:
     """The keys that alone would overfill a shuffle partition, with the ``pieces`` to cut each into.
 
     There cannot be more of them than partitions. Loads are estimated on a sample, which decides only how
-    the work is spread. Gives ``None`` when no key is hot.
+    the work is spread. Rows that are already counted name that count as ``weight``. Gives ``None`` when no
+    key is hot.
     """
     spark = rows.sparkSession
     n_partitions, least = int(spark.conf.get("spark.sql.shuffle.partitions")), least_rows_per_task(spark)
     share = min(1.0, _SIGHTINGS / least)
-    counts = rows.select(F.struct(*keys).alias("key")).sample(share, seed=0).rollup("key").count()
-    busiest = dict(counts.orderBy(F.desc("count")).limit(n_partitions + 1).collect())
-    fair_load = max(least * share, busiest.pop(None, 0) / n_partitions)
-    hot = [(*key, math.ceil(count / fair_load) * 4) for key, count in busiest.items() if count > fair_load]
+    times_seen = F.floor(share * (F.col(weight) if weight else F.lit(1)) + F.rand(0)).alias("count")
+    seen = rows.select(F.struct(*keys).alias("key"), times_seen).where("count > 0")
+    busiest = seen.rollup("key").agg(F.sum("count").alias("count")).orderBy(F.desc("count")).take(n_partitions + 1)
+    fair_load = max(least * share, sum(count for key, count in busiest if key is None) / n_partitions)
+    hot = [(*key, math.ceil(count / fair_load) * 4) for key, count in busiest if key is not None and count > fair_load]
     schema = StructType([*(rows.schema[name] for name in keys), StructField("pieces", IntegerType())])
     return local_frame(spark, hot, schema) if hot else None
 

@@ -9,6 +9,7 @@ works on a bounded block however the points cluster.
 import math
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -141,11 +142,11 @@ def _cell_of(space: kdtree.Box) -> Column:
 def _cells_within_reach(space: kdtree.Box, slack: float) -> Column:
     @F.arrow_udf("array<int>")
     def reached(points: pa.Array, radius: pa.Array) -> pa.Array:
-        cells: list[list[int]] = [[] for _ in range(len(points))]
-        for cell, rows in space.within_reach(kdtree.as_matrix(points), radius.to_numpy() / slack):
-            for row in rows.tolist():
-                cells[row].append(cell)
-        return pa.array(cells, pa.list_(pa.int32()))
+        found = dict(space.within_reach(kdtree.as_matrix(points), radius.to_numpy() / slack))
+        rows = np.concatenate([np.empty(0, np.int64), *found.values()])
+        cells = np.repeat(np.array(list(found), np.int32), [len(each) for each in found.values()])
+        offsets = np.append(0, np.bincount(rows, minlength=len(points)).cumsum())
+        return pa.ListArray.from_arrays(offsets, cells[rows.argsort(kind="stable")])
 
     return reached("point", "radius")
 

@@ -11,7 +11,7 @@ from panelrisk.functions import status
 from panelrisk.functions.casts import overflows
 from panelrisk.functions.missing import all_present
 from panelrisk.operators.datasets import without_nan
-from panelrisk.operators.joins import broadcast_if_small
+from panelrisk.operators.joins import Lookup
 from panelrisk.operators.labels import status_columns
 from panelrisk.runtime import local_frame
 from panelrisk.schema import COMPANY_MONTH, MART_FIGURES, STATUS_PREFIX
@@ -55,8 +55,8 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str] = COMPANY_MONTH) -> DataF
     key = list(key)
     repeated = rows.where(all_present(key)).groupBy(*key).count().where("count > 1").select(*key)
     return (
-        without_nan(rows)
-        .join(broadcast_if_small(repeated), key, "left_semi")
+        Lookup.of(repeated)
+        .attach(without_nan(rows), key, "left_semi")
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)

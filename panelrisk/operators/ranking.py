@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions.casts import whole_percent
-from panelrisk.operators.joins import broadcast_if_small
+from panelrisk.operators.joins import Lookup
 from panelrisk.operators.positions import total_so_far
 
 PEER_GROUP = ("ym", "industry")
@@ -53,5 +53,4 @@ def peer_ranks(tallies: DataFrame) -> DataFrame:
 
 def attach_peer_ranks(scores: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add the rank that each score has among the tallied rows. Scores not found there are dropped."""
-    ranks = broadcast_if_small(peer_ranks(tallies).drop("n_rows"))
-    return scores.join(ranks, [*PEER_GROUP, "final_score"])
+    return Lookup.of(peer_ranks(tallies).drop("n_rows")).attach(scores, [*PEER_GROUP, "final_score"])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions.grades import band
-from panelrisk.operators.joins import broadcast_if_small
+from panelrisk.operators.joins import Lookup
 from panelrisk.operators.ranking import rank_table
 from panelrisk.runtime import materialize
 from panelrisk.schema import COMPANY_MONTH
@@ -89,7 +89,7 @@ def describe_against_peers(
     group = ["ym", *peers]
     measured = trend.where("spread IS NOT NULL").withColumn("n_rows", F.lit(1))
     ranks = rank_table(measured, group, "spread").select(*group, "spread", F.expr("fraction AS std_fraction"))
-    ranked = trend.join(broadcast_if_small(ranks), [*group, "spread"], "left")
+    ranked = Lookup.of(ranks).attach(trend, [*group, "spread"], "left")
     return _describe(ranked, F.expr("std_fraction >= 0.5"), texts)
 
 
