@@ -16,7 +16,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="panelrisk",
         description="Stability scores and closure predictions for monthly company panels.",
-        epilog="A TABLE is a Parquet path, catalog:NAME, or db:NAME together with --database.",
+        epilog="A TABLE is a Parquet path, plain:PATH, catalog:NAME, or db:NAME together with --database.",
     )
     commands = Commands(parser)
     for group in (scoring, modelling, streams, reports):

@@ -1,7 +1,7 @@
 """Commands that store the panel, calibrate the scorecard and publish the score mart."""
 
 from argparse import ArgumentParser, Namespace
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +10,12 @@ from panelrisk.operators.scorecard import ScorecardSpec
 from panelrisk.operators.trend import DescriptorTexts
 from panelrisk.plans import publishing
 from panelrisk.plans.calibration import calibrate
-from panelrisk.plans.ingest import ingest_delivery
+from panelrisk.plans.ingest import ingest_delivery, regenerate_panel
 from panelrisk.schema import MODEL_FEATURES, mart_schema
-from panelrisk.sources.parquet import VersionedParquet
+from panelrisk.sources.parquet import ParquetFolder
 from panelrisk.sources.scorecards import ScorecardStore
 from panelrisk.sources.table import check_write, write_table
+from panelrisk.sources.versioned import VersionedParquet
 
 
 def _spec(args: Namespace) -> ScorecardSpec:
@@ -22,14 +23,21 @@ def _spec(args: Namespace) -> ScorecardSpec:
 
 
 def _job(spark: SparkSession, args: Namespace) -> publishing.ScoringJob:
+    store = ScorecardStore(spark, args.scorecard) if args.scorecard else None
     return publishing.ScoringJob(
         *(table(spark, args, option) for option in ("panel", "registry", "workplaces")),
-        spec=_spec(args),
+        spec=replace(store.spec(), strict=args.strict or store.spec().strict) if store else _spec(args),
         texts=DescriptorTexts(*args.descriptors),
-        saved=ScorecardStore(spark, args.scorecard).scorecard() if args.scorecard else None,
+        saved=store.scorecard() if store else None,
     )
 
 
+def _build_panel(spark: SparkSession, args: Namespace) -> None:
+    """Derive the features of every company-month from the registry and a workplace master, and store them by year."""
+    inputs = (table(spark, args, option) for option in ("registry", "workplaces"))
+    print_table(regenerate_panel(*inputs, table(spark, args, "output", "yr")).orderBy("yr"))
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Store delivered panel rows by year, replacing those years and setting unreadable rows aside."""
     store, quarantine = (VersionedParquet(spark, path, "yr") for path in (args.store, args.quarantine))
@@ -52,8 +60,9 @@ def _create_mart(spark: SparkSession, args: Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
-    """Score a year and append it to the mart."""
-    print_record(publishing.publish_year(_job(spark, args), table(spark, args, "mart"), args.year))
+    """Score a year and append it to the mart, or make it the whole mart."""
+    publish = publishing.replace_with_year if args.replace else publishing.publish_year
+    print_record(publish(_job(spark, args), table(spark, args, "mart"), args.year))
 
 
 def _append_month(spark: SparkSession, args: Namespace) -> None:
@@ -78,8 +87,9 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused_folders(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a versioned Parquet table that no longer hold current rows."""
-    for path in VersionedParquet(spark, args.path).unused_folders():
+    """List the folders of a Parquet table that no longer hold current rows."""
+    versioned = VersionedParquet(spark, args.path)
+    for path in (versioned if versioned.exists() else ParquetFolder(spark, args.path)).unused_folders():
         print(path)
 
 
@@ -101,6 +111,9 @@ def add_commands(commands: Commands) -> None:
     ingest.add_argument("--features", nargs="+", default=MODEL_FEATURES, metavar="NAME")
     ingest.add_argument("--strict", action="store_true", help="stop on unreadable status text")
 
+    sources = {"registry": "the company registry", "workplaces": "the workplace master"}
+    commands.add("build-panel", _build_panel, **sources, output="where the features are kept by year")
+
     calibration = commands.add("calibrate", _calibrate, panel="the feature panel")
     calibration.add_argument("years", type=int, nargs="+")
     calibration.add_argument("--scorecard", required=True, metavar="PATH", help="where the scorecard is kept")
@@ -109,10 +122,10 @@ def add_commands(commands: Commands) -> None:
     creation = commands.add("create-mart", _create_mart, mart="the score mart")
     creation.add_argument("--features", nargs="+", default=ScorecardSpec().features, metavar="NAME")
 
-    inputs = {"panel": "the feature panel", "registry": "the company registry", "workplaces": "the workplace master"}
-    tables = {**inputs, "mart": "the existing score mart"}
+    tables = {"panel": "the feature panel", **sources, "mart": "the existing score mart"}
     score = commands.add("score", _score, **tables)
     score.add_argument("year", type=int)
+    score.add_argument("--replace", action="store_true", help="leave only this year in the mart")
     monthly = commands.add("append-month", _append_month, **tables)
     monthly.add_argument("month", type=month, metavar="YYYYMM")
     backfill = commands.add("backfill", _backfill, **tables, receipts="the record of finished years")
@@ -126,7 +139,7 @@ def add_commands(commands: Commands) -> None:
 
     for parser in (score, monthly, backfill, republish):
         _add_scorecard_options(parser)
-        parser.add_argument("--scorecard", metavar="PATH", help="use the edges and points saved here")
+        parser.add_argument("--scorecard", metavar="PATH", help="use the spec, edges and points saved here")
         parser.add_argument(
             "--descriptors",
             nargs=4,

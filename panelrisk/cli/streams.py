@@ -8,24 +8,36 @@ from panelrisk.cli.options import Commands, month, table
 from panelrisk.functions.months import Months
 from panelrisk.ml.model import ClosureModel
 from panelrisk.operators.registry import clean_registry, company_index
-from panelrisk.runtime import materialize
+from panelrisk.operators.scorecard import Scorecard, ScorecardSpec
 from panelrisk.sources.inputs import read_master, read_registry
-from panelrisk.sources.parquet import VersionedParquet
 from panelrisk.sources.scorecards import ScorecardStore
+from panelrisk.sources.versioned import VersionedParquet
 from panelrisk.streaming import scoring, standing
 from panelrisk.streaming.feeds import Feed, StreamRun
+from panelrisk.streaming.upserts import BATCH_NO
 
 
 def _feed(spark: SparkSession, args: Namespace) -> Feed:
-    return Feed(spark, args.arrivals, args.files_per_batch)
+    return Feed(spark, args.arrivals, args.files_per_batch, args.statuses)
 
 
 def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.interval)
 
 
+def _graded_panel(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Scorecard, ScorecardSpec]:
+    """The arriving panel with the features of the saved scorecard, that scorecard, and its spec."""
+    store = ScorecardStore(spark, args.scorecard)
+    return _feed(spark, args).panel(store.spec().features), store.scorecard(), store.spec()
+
+
 def _arriving_scores(spark: SparkSession, args: Namespace) -> DataFrame:
-    return scoring.scored(_feed(spark, args).panel(), ScorecardStore(spark, args.scorecard).scorecard())
+    panel, scorecard, spec = _graded_panel(spark, args)
+    return scoring.scored(panel, scorecard, spec.strict)
+
+
+def _by_batch(spark: SparkSession, path: str) -> VersionedParquet:
+    return VersionedParquet(spark, path, BATCH_NO)
 
 
 def _fixed_registry(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -35,48 +47,57 @@ def _fixed_registry(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _scores(spark: SparkSession, args: Namespace) -> None:
     """Score arriving panel rows with a saved scorecard."""
-    scorecard = ScorecardStore(spark, args.scorecard).scorecard()
-    scoring.append_scores(_feed(spark, args).panel(), scorecard, args.output, _run(args)).awaitTermination()
+    panel, scorecard, spec = _graded_panel(spark, args)
+    scoring.append_scores(panel, scorecard, args.output, _run(args), spec.strict).awaitTermination()
+
+
+def _intake(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine arriving panel rows with unreadable statuses, score the others, and account for every row."""
+    store = ScorecardStore(spark, args.scorecard)
+    panel = _feed(spark, args).panel(store.spec().features, whole_rows=True)
+    tables = (_by_batch(spark, path) for path in (args.output, args.quarantine, args.ledger))
+    scoring.take_in_panel(panel, store.scorecard(), *tables, _run(args), store.spec().strict).awaitTermination()
 
 
 def _predictions(spark: SparkSession, args: Namespace) -> None:
     """Predict closure for arriving panel rows with a saved model."""
-    panel, model = _feed(spark, args).panel(), ClosureModel.load(spark, args.model)
+    model = ClosureModel.load(spark, args.model)
+    panel = _feed(spark, args).panel(list(model.fill.means))
     scoring.append_predictions(panel, model, args.first_month, args.output, _run(args)).awaitTermination()
 
 
 def _event_rates(spark: SparkSession, args: Namespace) -> None:
     """Keep the closure rate of every grade current as labelled panel rows arrive."""
-    edges, output = ScorecardStore(spark, args.scorecard).edges(), VersionedParquet(spark, args.output, "yr")
-    scoring.maintain_event_rates(_feed(spark, args).panel(), edges, output, _run(args)).awaitTermination()
+    (panel, scorecard, spec), output = _graded_panel(spark, args), VersionedParquet(spark, args.output, "yr")
+    scoring.maintain_event_rates(panel, scorecard.edges, output, _run(args), spec).awaitTermination()
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Keep the company index current as workplace rows arrive."""
-    master, output = _feed(spark, args).master(), VersionedParquet(spark, args.output, "bucket")
+    master, output = _feed(spark, args).master(), _by_batch(spark, args.output)
     months = Months.with_history(args.year)
-    standing.maintain_company_index(master, months, output, _run(args), args.buckets).awaitTermination()
+    standing.maintain_company_index(master, months, output, _run(args)).awaitTermination()
 
 
 def _matches(spark: SparkSession, args: Namespace) -> None:
     """Match scores to registry rows while both arrive."""
     months = Months.with_history(args.year)
-    index = materialize(company_index(read_master(table(spark, args, "workplaces"), months), months))
+    index = company_index(read_master(table(spark, args, "workplaces"), months), months)
     registry = Feed(spark, args.registry_arrivals, args.files_per_batch).registry()
-    seen, output = (VersionedParquet(spark, path, "batch_no") for path in (args.seen, args.output))
+    seen, output = (_by_batch(spark, path) for path in (args.seen, args.output))
     scores = _arriving_scores(spark, args)
     standing.append_matches(scores, registry, index, months, seen, output, _run(args)).awaitTermination()
 
 
 def _ranks(spark: SparkSession, args: Namespace) -> None:
     """Keep the lookup from score to industry rank current as panel rows arrive."""
-    scores, output = _arriving_scores(spark, args), table(spark, args, "output")
+    scores, output = _arriving_scores(spark, args), VersionedParquet(spark, args.output)
     standing.maintain_peer_ranks(scores, _fixed_registry(spark, args), output, _run(args)).awaitTermination()
 
 
 def _trend(spark: SparkSession, args: Namespace) -> None:
     """Keep every company's score trend current as panel rows arrive."""
-    scores, output = _arriving_scores(spark, args), table(spark, args, "output")
+    scores, output = _arriving_scores(spark, args), _by_batch(spark, args.output)
     standing.maintain_score_trend(scores, _fixed_registry(spark, args), output, _run(args)).awaitTermination()
 
 
@@ -87,7 +108,9 @@ def add_commands(commands: Commands) -> None:
     ranks = commands.add("stream-ranks", _ranks, registry="the company registry")
     trend = commands.add("stream-trend", _trend, registry="the company registry")
     index = commands.add("stream-index", _index)
-    index.add_argument("--buckets", type=int, default=standing.INDEX_BUCKETS, help="partitions of the index")
+    intake = commands.add("stream-intake", _intake)
+    intake.add_argument("--quarantine", required=True, metavar="PATH", help="where unreadable rows go")
+    intake.add_argument("--ledger", required=True, metavar="PATH", help="where every row's outcome is listed")
     matches = commands.add("stream-matches", _matches, workplaces="the workplace master")
     matches.add_argument("--registry-arrivals", required=True, metavar="PATH", help="where registry files appear")
     matches.add_argument("--seen", required=True, metavar="PATH", help="where rows wait for partners")
@@ -95,13 +118,14 @@ def add_commands(commands: Commands) -> None:
     predictions.add_argument("first_month", type=month, metavar="YYYYMM", help="the first month to score")
     predictions.add_argument("--model", required=True, metavar="PATH", help="the saved model")
 
-    for parser in (scores, rates, ranks, trend, matches):
+    for parser in (scores, intake, rates, ranks, trend, matches):
         parser.add_argument("--scorecard", required=True, metavar="PATH", help="the saved scorecard")
     for parser in (ranks, trend, index, matches):
         parser.add_argument("year", type=int, help="the target year; it and the year before count")
-    for parser in (scores, rates, ranks, trend, index, matches, predictions):
+    for parser in (scores, intake, rates, ranks, trend, index, matches, predictions):
         parser.add_argument("--arrivals", required=True, metavar="PATH", help="where Parquet files appear")
         parser.add_argument("--output", required=True, metavar="PATH", help="where the result is kept")
         parser.add_argument("--checkpoint", required=True, metavar="PATH", help="where progress is recorded")
         parser.add_argument("--interval", help="such as '5 minutes'; default: take what is there and end")
         parser.add_argument("--files-per-batch", type=int)
+        parser.add_argument("--statuses", help="such as 'y_1 string, y_2 string'; default: as in the arrived files")

@@ -71,3 +71,8 @@ def first_month_from(day: date) -> int:
     """The first month that starts on or after ``day``."""
     year, month = divmod(day.year * 12 + day.month - (day.day == 1), 12)
     return year * 100 + month + 1
+
+
+def month_number(column: str = "ym") -> Column:
+    """A count of months, in which consecutive calendar months differ by one."""
+    return F.expr(f"int({quoted(column)} div 100) * 12 + {quoted(column)} % 100")

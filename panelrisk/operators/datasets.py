@@ -73,6 +73,12 @@ def scorable_rows(dataset: DataFrame, features: Iterable[str] = SCORING_FEATURES
     return eligible_rows(dataset, features).where("company_id IS NOT NULL AND credit_grade IS NOT NULL")
 
 
+def is_scorable(features: Iterable[str] = SCORING_FEATURES) -> Column:
+    """True for the panel rows, with numeric statuses, that end among the :func:`scorable_rows`. Never null."""
+    complete = all_present(["company_id", "credit_grade", "credit_class"]) & (count_not_finite(features) == 0)
+    return complete & ~_untraced()
+
+
 def eligibility_funnel(panel: DataFrame, features: Iterable[str] = SCORING_FEATURES) -> DataFrame:
     """Per month, the number of rows that each rule is the first to turn away, and of those left."""
     rules = {

@@ -1,9 +1,11 @@
 """The rows of the score mart."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.functions.casts import narrowed
+from panelrisk.functions.casts import narrowed, overflows
 from panelrisk.functions.months import Months
 from panelrisk.operators.joins import hot_keys, salted_join
 from panelrisk.operators.ranking import attach_peer_ranks
@@ -12,9 +14,27 @@ from panelrisk.operators.trend import DescriptorTexts, describe_against_peers, s
 from panelrisk.runtime import materialize, run_concurrently
 from panelrisk.schema import COMPANY_MONTH, MART_FIGURES, MATCH_KEY, conform, grade_column, mart_schema
 
+log = logging.getLogger(__name__)
+
+
+def stored_scores(scores: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """What the mart needs of scored rows, computed once."""
+    return materialize(scores.select(*MATCH_KEY, *map(grade_column, features), "final_score"))
+
+
+def stored_registry_keys(registry: DataFrame, published: Months) -> DataFrame:
+    """The registry's match keys up to the ``published`` months. The same pass reports figures that are too large."""
+    too_large = [F.count_if(overflows(each) & published.holds()).alias(f"large_{each.name}") for each in MART_FIGURES]
+    keys = materialize(registry_keys(clean_registry(registry, _history(published)), *too_large).drop("headcount"))
+    for field, count in zip(MART_FIGURES, keys.agg(*(F.sum(f"large_{field.name}") for field in MART_FIGURES)).first()):
+        if count:
+            log.warning("%d registry values of %s do not fit the mart and become null", count, field.name)
+    return keys.select(*MATCH_KEY, "registry_rows")
+
 
 def mart_rows(
     scores: DataFrame,
+    keys: DataFrame,
     registry: DataFrame,
     master: DataFrame,
     features: tuple[str, ...],
@@ -23,15 +43,13 @@ def mart_rows(
 ) -> DataFrame:
     """Scores of the ``published`` months of one year, with rank, descriptor and registry details.
 
-    Ranks are taken among all matched rows, before those without a descriptor go, so they can have gaps.
-    They and the trend are worked out on narrow counts; the registry's wide rows are read only for the
+    ``scores`` and ``keys`` are the :func:`stored_scores` and :func:`stored_registry_keys`. Ranks are taken
+    among all matched rows, before those without a descriptor go, so they can have gaps. They, the trend and
+    the hot companies are worked out on narrow counts; the registry's wide rows are read only for the
     published months and shuffled once, in the last join.
     """
     two_years = Months.with_history(published.last // 100)
-    history = Months(two_years.first, published.last)
-    scores = scores.select(*MATCH_KEY, *map(grade_column, features), "final_score")
-    keys = registry_keys(clean_registry(registry, history)).drop("headcount")
-    tallies = materialize(tally_matches(scores.where(history.holds()), keys))
+    tallies = materialize(tally_matches(scores.where(_history(published).holds()), keys))
 
     current, details = scores.where(published.holds()), clean_registry(registry, published)
     ranked, descriptors, hot_scores, hot_details = run_concurrently(
@@ -40,7 +58,7 @@ def mart_rows(
             lambda: attach_peer_ranks(current, tallies.where(published.holds())),
             lambda: _descriptors(tallies, company_index(master, two_years), published, texts),
             lambda: hot_keys(current, COMPANY_MONTH),
-            lambda: hot_keys(details, COMPANY_MONTH),
+            lambda: hot_keys(keys.where(published.holds()), COMPANY_MONTH, "registry_rows"),
         ],
     )
     described = salted_join(ranked, descriptors, COMPANY_MONTH, "inner", hot_scores)
@@ -49,6 +67,10 @@ def mart_rows(
     return conform(fitted, mart_schema(features), "the score mart")
 
 
+def _history(published: Months) -> Months:
+    return Months(Months.with_history(published.last // 100).first, published.last)
+
+
 def _descriptors(tallies: DataFrame, index: DataFrame, published: Months, texts: DescriptorTexts) -> DataFrame:
     """Descriptor and company index of the published company-months that have enough history."""
     trend = score_trend(tallies).where(published.holds()).where("spread IS NOT NULL")

@@ -1,6 +1,6 @@
 """The company registry, the company index, and how scores are matched to them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions.missing import fill_category
@@ -50,10 +50,10 @@ def enrich(scores: DataFrame, registry: DataFrame, index: DataFrame | None = Non
     return salted_join(scores, registry, MATCH_KEY, "inner", hot_scores, hot_registry)
 
 
-def registry_keys(registry: DataFrame) -> DataFrame:
-    """One row per match key of the cleaned registry, with its row count and largest headcount."""
+def registry_keys(registry: DataFrame, *carried: Column) -> DataFrame:
+    """One row per match key of the cleaned registry, with its row count, largest headcount and ``carried``."""
     return registry.groupBy(*MATCH_KEY).agg(
-        F.count("*").alias("registry_rows"), F.max("headcount").alias("headcount")
+        F.count("*").alias("registry_rows"), F.max("headcount").alias("headcount"), *carried
     )
 
 
@@ -65,10 +65,9 @@ def tally_matches(scores: DataFrame, keys: DataFrame) -> DataFrame:
     """
     return (
         scores.groupBy(*MATCH_KEY, "final_score")
-        .count()
+        .agg(F.count("*").alias("score_rows"))
         .join(keys, list(MATCH_KEY))
-        .withColumn("n_rows", F.expr("count * registry_rows"))
-        .drop("count", "registry_rows")
+        .withColumn("n_rows", F.expr("score_rows * registry_rows"))
     )
 
 

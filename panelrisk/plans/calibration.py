@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from panelrisk.errors import ConfigurationError
 from panelrisk.operators.datasets import scoring_dataset
 from panelrisk.operators.scorecard import Scorecard, ScorecardSpec, assign_points, event_rates, fit_edges
 from panelrisk.sources.inputs import read_panel
@@ -15,9 +16,11 @@ def calibrate(
     """Freeze the base year's edges unless the store has some, then fit and store the years' points."""
     years = set(years)
     if not store.has_edges():
-        store.save_edges(fit_edges(scoring_dataset(read_panel(panel, [spec.base_year], spec.features)), spec))
+        store.save_edges(fit_edges(scoring_dataset(read_panel(panel, [spec.base_year], spec.features)), spec), spec)
     edges = store.edges()
     spec.check_suits(edges)
+    if set(spec.raw_graded) != set(store.spec().raw_graded):
+        raise ConfigurationError(f"the saved scorecard takes {list(store.spec().raw_graded)} as raw counts")
     dataset = scoring_dataset(read_panel(panel, years, spec.features))
     store.save_points(assign_points(event_rates(dataset, edges, spec, years), spec))
     return store.scorecard()

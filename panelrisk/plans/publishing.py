@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 
 from panelrisk.functions.months import Months
 from panelrisk.operators.datasets import keep_years, scoring_dataset
-from panelrisk.operators.mart import mart_rows
-from panelrisk.operators.quality import unfit_figures
+from panelrisk.operators.mart import mart_rows, stored_registry_keys, stored_scores
 from panelrisk.operators.scorecard import Scorecard, ScorecardSpec, fit_scorecard
 from panelrisk.operators.trend import DescriptorTexts
 from panelrisk.operators.versions import mart_changes
 from panelrisk.runtime import local_frame, materialize, run_concurrently
 from panelrisk.schema import conform
-from panelrisk.sources.inputs import read_master, read_panel, read_registry, years_present
+from panelrisk.sources.inputs import read_master, read_panel, read_registry, require_years, years_present
 from panelrisk.sources.table import RECEIPT_SCHEMA, Receipt, Table, check_write, write_table
 
 log = logging.getLogger(__name__)
@@ -38,41 +37,48 @@ class ScoringJob:
     saved: Scorecard | None = None
 
     def scores(self, target_years: Iterable[int]) -> DataFrame:
-        """Scored rows of the target years and of the year before each."""
+        """The stored scores of the target years and of the year before each. Stops if a year is missing."""
         years = {year - back for year in target_years for back in (0, 1)}
-        needed = years if self.saved else years | {self.spec.base_year}
-        dataset = scoring_dataset(read_panel(self.panel, needed, self.spec.features))
+        panel = read_panel(self.panel, features=self.spec.features)
+        dataset = scoring_dataset(panel)
         scorecard = fit_scorecard(dataset, self.spec, years, self.saved)
-        return scorecard.score(keep_years(dataset, years), self.spec.strict)
+        # A year that edges or points were just fitted on has rows, and need not be looked for.
+        doubtful = years - (set(scorecard.years) - set(self.saved.years if self.saved else ()))
+        if not self.saved and not any(scorecard.edges.values()):
+            doubtful.add(self.spec.base_year)
+        require_years(panel, doubtful, str(self.panel))
+        return stored_scores(scorecard.score(keep_years(dataset, years), self.spec.strict), self.spec.features)
 
     def rows(self, published: Months, scores: DataFrame | None = None) -> DataFrame:
         """The mart rows of some months of one year. Figures too large for the mart are reported."""
         year = published.last // 100
         two_years = Months.with_history(year)
         registry, master = read_registry(self.registry, two_years), read_master(self.master, two_years)
+        scored, keys = run_concurrently(
+            self.panel.spark,
+            [
+                lambda: self.scores([year]) if scores is None else scores,
+                lambda: stored_registry_keys(registry, published),
+            ],
+        )
+        return mart_rows(scored, keys, registry, master, self.spec.features, published, self.texts)
 
-        def build() -> DataFrame:
-            scored = self.scores([year]) if scores is None else keep_years(scores, [year - 1, year])
-            return mart_rows(scored, registry, master, self.spec.features, published, self.texts)
 
-        def report() -> None:
-            overflows = unfit_figures(registry.where(published.holds())).where("problem = 'overflow'")
-            for name, count in overflows.groupBy("column_name").count().collect():
-                log.warning("%d registry values of %s do not fit the mart and become null", count, name)
-
-        return run_concurrently(self.panel.spark, [build, report])[0]
+def _by_month(rows: DataFrame) -> DataFrame:
+    """The rows dealt out so that each month is written as few, well-filled files."""
+    return rows.hint("rebalance", "ym")
 
 
 def publish_year(job: ScoringJob, mart: Table, year: int) -> Receipt:
     """Score a year and append it to the existing mart. Running it twice stores the year twice."""
     check_write(mart, "append")
-    return write_table(job.rows(Months.of_year(year)), mart, "append")
+    return write_table(_by_month(job.rows(Months.of_year(year))), mart, "append")
 
 
 def publish_month(job: ScoringJob, mart: Table, month: int) -> Receipt:
     """Add one month to the existing mart. Other months stay untouched, and a rerun adds nothing."""
     check_write(mart, "append")
-    rows = job.rows(Months.single(month))
+    rows = _by_month(job.rows(Months.single(month)))
     return mart.receipt(mart.replace_partitions(rows, [month]), len(rows.columns))
 
 
@@ -92,7 +98,7 @@ def backfill(job: ScoringJob, mart: Table, receipts: Table, years: Iterable[int]
     published = {}
     for year in pending:
         months = Months.of_year(year)
-        rows = job.rows(months, scores)
+        rows = _by_month(job.rows(months, scores))
         published[year] = mart.receipt(mart.replace_partitions(rows, months.each()), len(rows.columns))
         receipts.append(local_frame(mart.spark, [(year, *published[year])], schema))
         log.info("published %d: %s", year, published[year])
@@ -102,8 +108,7 @@ def backfill(job: ScoringJob, mart: Table, receipts: Table, years: Iterable[int]
 def republish(job: ScoringJob, mart: Table, year: int) -> DataFrame:
     """Merge a rescored year into the mart, and return what happened to each company-month.
 
-    Only the months with an insert, an update or a delete are rewritten, all in one step, so the merge
-    can be repeated after a stop.
+    Only the months with an insert, an update or a delete are rewritten. The merge can be repeated after a stop.
     """
     check_write(mart, "append")
     months = Months.of_year(year)
@@ -112,5 +117,10 @@ def republish(job: ScoringJob, mart: Table, year: int) -> DataFrame:
     changes = materialize(mart_changes(old, new))
     touched = [ym for (ym,) in changes.where("outcome != 'unchanged'").select("ym").distinct().collect()]
     if touched:
-        mart.replace_partitions(new.where(new["ym"].isin(touched)), touched)
+        mart.replace_partitions(_by_month(new.where(new["ym"].isin(touched))), touched)
     return changes
+
+
+def replace_with_year(job: ScoringJob, mart: Table, year: int) -> Receipt:
+    """Make a scored year the whole content of the mart, which need not exist yet."""
+    return write_table(_by_month(job.rows(Months.of_year(year))), mart, "replace")

@@ -17,7 +17,8 @@ from panelrisk.runtime import local_frame, scratch_path
 from panelrisk.schema import mart_schema
 from panelrisk.session import tune
 from panelrisk.sources.inputs import read_master, read_panel, read_registry
-from panelrisk.sources.parquet import ParquetFolder, VersionedParquet
+from panelrisk.sources.parquet import ParquetFolder
+from panelrisk.sources.versioned import VersionedParquet
 
 log = logging.getLogger(__name__)
 

@@ -97,3 +97,30 @@ SELECT credit_class, is_closed, count(*) AS n_rows,
        100 * n_rows / group_rows AS pct
 FROM ({MODEL_DATASET}) WHERE credit_class IS NOT NULL GROUP BY credit_class, is_closed
 """
+
+
+def _change(earlier: str, name: str) -> str:
+    now, then = f"own.{name}", f"{earlier}.{name}"
+    return f"CASE WHEN {then} = 0 THEN sign({now}) * pi() / 2 ELSE atan(({now} - {then}) / abs({then})) END"
+
+
+BUILD_FEATURE_PANEL = f"""
+WITH sites AS (
+    SELECT company_id, ym, count(DISTINCT workplace_idx)::DOUBLE AS n FROM workplace_master_rebuilt GROUP BY ALL
+), levels AS (
+    SELECT company_id, ym, n, coalesce(min(nullif(industry, '')), '-') AS industry, max(headcount)::DOUBLE AS staff,
+           {each("max({0}) / n AS mean_{0}", ("headcount", "hires", "exits", "amount"))},
+           (max(hires) - max(exits)) / n AS flux_net, (max(hires) + max(exits))::DOUBLE AS flux_vol,
+           max(amount) / nullif(max(headcount), 0) AS amt_rate
+    FROM company_registry JOIN sites USING (company_id, ym) WHERE company_id != '' GROUP BY company_id, ym, n
+)
+SELECT own.company_id, own.ym, own.industry, {_change("last_year", "mean_exits")} AS exits_yoy, own.n AS site_count,
+       {_change("last_year", "n")} AS site_count_yoy, {_change("last_year", "mean_hires")} AS hires_yoy,
+       own.flux_net, own.flux_vol, {_change("last_month", "mean_headcount")} AS headcount_mom, own.amt_rate,
+       own.staff / nullif(avg(own.staff) OVER (PARTITION BY own.ym, own.industry), 0) AS rel_size,
+       {_change("last_month", "mean_amount")} AS amt_mom, {_change("last_month", "flux_net")} AS flux_net_mom
+FROM levels AS own
+LEFT JOIN levels AS last_year ON last_year.company_id = own.company_id AND last_year.ym = own.ym - 100
+LEFT JOIN levels AS last_month
+       ON last_month.company_id = own.company_id AND last_month.ym = own.ym - if(own.ym % 100 = 1, 89, 1)
+"""

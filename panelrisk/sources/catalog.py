@@ -1,19 +1,33 @@
 """Tables registered in Spark's catalog."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelrisk.runtime import local_frame
-from panelrisk.sources.table import Table, in_table_layout
+from panelrisk.functions.sqltext import quoted
+from panelrisk.runtime import local_frame, materialize, scratch_path
+from panelrisk.session import setting
+from panelrisk.sources.table import Table, in_table_layout, outside, within_partitions
+
+# While a table is overwritten, this property of it names a copy of its new content.
+_PENDING = "panelrisk.pending"
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class CatalogTable(Table):
-    """A catalog table of any format, named ``table`` or ``database.table``. It can be appended to."""
+    """A catalog table of any format, named ``table`` or ``database.table``.
+
+    Rows are computed before any are replaced, with the catalog's own ``INSERT OVERWRITE``. Partitions are
+    replaced by the values of the first of ``month_columns`` that the table has. Unless the table is partitioned
+    by that column, this rewrites it; if that is stopped, the next write finishes it.
+    """
 
-    def __init__(self, spark: SparkSession, identifier: str) -> None:
+    def __init__(self, spark: SparkSession, identifier: str, month_columns: Collection[str] = ("ym",)) -> None:
         database, _, name = identifier.rpartition(".")
         super().__init__(spark, database or spark.catalog.currentDatabase(), name)
         self._identifier = identifier
+        self._month_columns = month_columns
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self._identifier)
@@ -23,10 +37,44 @@ class CatalogTable(Table):
         return self.spark.table(self._identifier)
 
     def create(self, schema: StructType) -> None:
-        local_frame(self.spark, [], schema).write.saveAsTable(self._identifier)
+        self.create_from(local_frame(self.spark, [], schema))
+
+    def create_from(self, rows: DataFrame) -> int:
+        materialize(rows).write.saveAsTable(self._identifier)
+        return self.count()
 
     def append(self, rows: DataFrame) -> int:
         stored = self.read()
         before = stored.count()
         in_table_layout(rows, stored.schema, self).write.insertInto(self._identifier)
         return self.count() - before
+
+    def replace(self, rows: DataFrame) -> int:
+        path = scratch_path(self.spark, "content")
+        in_table_layout(rows, self.read().schema, self).write.parquet(path)
+        self.spark.sql(f"ALTER TABLE {self._identifier} SET TBLPROPERTIES ('{_PENDING}' = {{path}})", path=path)
+        self.finish_stopped_write()
+        return self.count()
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[int]) -> int:
+        self.finish_stopped_write()
+        stored = self.read()
+        rows, column = within_partitions(in_table_layout(rows, stored.schema, self), self._month_columns, values)
+        if any(each.isPartition and each.name == column for each in self.spark.catalog.listColumns(self._identifier)):
+            for value in values:
+                own = rows.where(rows[column] == value).drop(column)
+                self._overwrite(own, f"PARTITION ({quoted(column)} = {value:d})")
+        else:
+            self.replace(stored.where(outside(column, values)).unionByName(rows))
+        return rows.count()
+
+    def finish_stopped_write(self) -> None:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._identifier}").collect()) if self.exists() else {}
+        if _PENDING in properties:
+            self._overwrite(self.spark.read.parquet(properties[_PENDING]))
+            self.spark.sql(f"ALTER TABLE {self._identifier} UNSET TBLPROPERTIES ('{_PENDING}')")
+
+    def _overwrite(self, rows: DataFrame, partition: str = "") -> None:
+        # The dynamic mode would leave the partitions for which there are no new rows.
+        with setting(self.spark, _OVERWRITE_MODE, "STATIC"):
+            self.spark.sql(f"INSERT OVERWRITE {self._identifier} {partition} SELECT * FROM {{rows}}", rows=rows)

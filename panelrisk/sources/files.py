@@ -1,4 +1,4 @@
-"""Small JSON documents on any file system that Spark can reach."""
+"""Folders and small JSON documents on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -26,6 +26,21 @@ class Folder:
         """Whether the folder, or the named entry in it, is there."""
         return self._system.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a file after all."""
+        return self._system.isFile(self._root)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. A subfolder is merged into one that has the new name already; nothing is written over."""
+        source, target = self._child(name), self._child(new_name)
+        if self._system.isDirectory(target):
+            for entry in list(self.entries(name)):
+                self.move(f"{name}/{entry}", f"{new_name}/{entry}")
+            return
+        self._system.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._system.rename(source, target):
+            raise WriteRefusedError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def entries(self, name: str = "") -> Iterator[str]:
         """The names in the folder or in the named subfolder, leaving out those that Spark treats as hidden."""
         if not self.exists(name):

@@ -47,6 +47,12 @@ def years_present(panel: DataFrame) -> set[int]:
     return {year for (year,) in panel.select("yr").distinct().collect()}
 
 
+def require_years(panel: DataFrame, years: Iterable[int], source: str) -> None:
+    """Stop unless each year has a row. The search for one ends at the first."""
+    if missing := [year for year in sorted(set(years)) if keep_years(panel, [year]).isEmpty()]:
+        raise MissingInputError(f"{source} has no rows for {', '.join(map(str, missing))}")
+
+
 def read_panel(
     table: Table,
     years: Iterable[int] | None = None,
@@ -58,10 +64,8 @@ def read_panel(
     if years is None:
         return panel
     years = set(years)
-    panel = keep_years(panel, years)
-    if missing := sorted(years - years_present(panel)):
-        raise MissingInputError(f"{table} has no rows for {', '.join(map(str, missing))}")
-    return panel
+    require_years(panel, years, str(table))
+    return keep_years(panel, years)
 
 
 def read_registry(table: Table, months: Months | None = None) -> DataFrame:

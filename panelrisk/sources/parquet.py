@@ -1,165 +1,104 @@
-"""Tables kept as Parquet files. No write ever deletes or changes a file."""
+"""Plain Parquet folders, as any tool writes and reads them."""
 
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection
-from itertools import count
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from panelrisk.errors import WriteRefusedError
-from panelrisk.functions.sqltext import quoted
 from panelrisk.runtime import local_frame
 from panelrisk.sources.files import Folder
-from panelrisk.sources.table import Table, in_table_layout
+from panelrisk.sources.table import Table, in_table_layout, outside, within_partitions
 
-VERSIONS_FOLDER = "_versions"
-_LOAD = "load_id"
-# The type changes that Spark applies while reading files of the narrower type.
-_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
+_INCOMING, _REPLACED = "_incoming", "_replaced"
 
 
 class ParquetFolder(Table):
-    """A plain Parquet file or folder, as any tool writes and reads it. It can be appended to."""
+    """A plain Parquet folder, or a single file that can only be read.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.folder = Folder(spark, path)
-        parent, _, name = self.folder.path.rpartition("/")
-        super().__init__(spark, parent or ".", name)
-
-    def exists(self) -> bool:
-        return self.folder.exists()
-
-    def read(self) -> DataFrame:
-        self.require()
-        return self.spark.read.parquet(self.folder.path)
+    New files are written to a hidden subfolder, so a write that fails changes nothing. They then take the place
+    of the replaced ones, which are kept in another hidden subfolder. That exchange is not one step, but it is
+    recorded first, and the next write finishes it if it was stopped. One job writes at a time.
 
-    def create(self, schema: StructType) -> None:
-        local_frame(self.spark, [], schema).write.parquet(self.folder.path)
-
-    def append(self, rows: DataFrame) -> int:
-        stored = self.read()
-        before = stored.count()
-        partition_columns = self._partition_columns()
-        in_table_layout(rows, stored.schema, self).write.parquet(self.folder.path, "append", partition_columns)
-        return self.count() - before
-
-    def _partition_columns(self) -> list[str]:
-        levels: list[str] = []
-        while "=" in (entry := next(self.folder.entries("/".join(levels)), "")):
-            levels.append(entry)
-        return [level.partition("=")[0] for level in levels]
-
-
-class _Version(NamedTuple):
-    number: int
-    schema: StructType
-    partition_by: str
-    folders: list[str]
-
-
-def _version_file(number: int) -> str:
-    return f"{number:012d}.json"
-
-
-class VersionedParquet(Table):
-    """Parquet partitioned by an integer column, whose partitions can be replaced safely.
-
-    Each write goes to new ``load_id=.../<column>=...`` folders. It takes effect when a small file in
-    ``_versions`` lists them as current, so a job that stops halfway leaves the table as it was, and a
-    job may read the rows it is replacing. One job writes at a time.
-
-    ``partition_by`` applies when the table is created; an existing table keeps its own.
+    Writes follow the folder's own partitioning; ``partition_by`` applies when it is created. Partitions are
+    replaced by the values of ``partition_by``, or else of the first of ``month_columns`` that the table has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "ym") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, month_columns: Collection[str] = ("ym",)
+    ) -> None:
         self.folder = Folder(spark, path)
-        self._versions = Folder(spark, f"{self.folder.path}/{VERSIONS_FOLDER}")
-        self._partition_by = partition_by
+        self._partition_by = [partition_by] if partition_by else []
+        self._month_columns = [*self._partition_by, *month_columns]
         parent, _, name = self.folder.path.rpartition("/")
         super().__init__(spark, parent or ".", name)
 
     def exists(self) -> bool:
-        return self._has_version(0)
+        return any(self.folder.entries())
 
     def read(self) -> DataFrame:
-        version = self._current()
-        return self._scan(version.schema, version.folders)
+        self.require()
+        return self.spark.read.parquet(self.folder.path)
 
     def create(self, schema: StructType) -> None:
-        if self._partition_by not in schema.names:
-            raise WriteRefusedError(f"{self} needs its partition column {self._partition_by}")
-        self._publish(_Version(0, schema.toNullable(), self._partition_by, []))
+        self.create_from(local_frame(self.spark, [], schema))
+
+    def create_from(self, rows: DataFrame) -> int:
+        return self._write(rows, [])
 
     def append(self, rows: DataFrame) -> int:
-        version = self._current()
-        return self._load(rows, version, version.folders)
+        return self._write(in_table_layout(rows, self.read().schema, self), [])
 
     def replace(self, rows: DataFrame) -> int:
-        return self._load(rows, self._current(), [])
+        return self._write(in_table_layout(rows, self.read().schema, self), list(self.folder.entries()))
 
     def replace_partitions(self, rows: DataFrame, values: Collection[int]) -> int:
-        version = self._current()
-        replaced = {f"{version.partition_by}={value}" for value in values}
-        kept = [folder for folder in version.folders if folder.partition("/")[2] not in replaced]
-        return self._load(rows, version, kept, replaced)
-
-    def widen(self, schema: StructType) -> None:
-        """Add the columns of ``schema`` that the table lacks, and widen its numeric types to hold them."""
-        version = self._current()
-        fields = {field.name: field for field in version.schema}
-        for field in schema.toNullable():
-            held, wanted = (each.dataType.simpleString() for each in (fields.get(field.name, field), field))
-            if field.name not in fields or (held, wanted) in _WIDENINGS:
-                fields[field.name] = field
-            elif held != wanted and (wanted, held) not in _WIDENINGS:
-                raise WriteRefusedError(f"{self} holds {field.name} as {held}, which cannot become {wanted}")
-        widened = StructType(list(fields.values()))
-        if widened != version.schema:
-            self._publish(version._replace(number=version.number + 1, schema=widened))
+        self.finish_stopped_write()
+        stored = self.read()
+        rows, column = within_partitions(in_table_layout(rows, stored.schema, self), self._month_columns, values)
+        replaced = list(self.folder.entries())
+        if replaced[0].startswith(f"{column}="):
+            return self._write(rows, sorted({f"{column}={value}" for value in values} & set(replaced)))
+        self._write(stored.where(outside(column, values)).unionByName(rows), replaced)
+        return rows.count()
+
+    def finish_stopped_write(self) -> None:
+        for write in list(self.folder.entries(_INCOMING)):
+            incoming = Folder(self.spark, f"{self.folder.path}/{_INCOMING}/{write}")
+            if incoming.exists("_plan") and not incoming.exists("_done"):
+                self._exchange(write)
 
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never took effect, for the storage's own clean-up to expire."""
-        loads = [name for name in self.folder.entries() if name.startswith(f"{_LOAD}=")]
-        written = {f"{load}/{name}" for load in loads for name in self._partitions_of(load)}
-        return sorted(f"{self.folder.path}/{name}" for name in written - set(self._current().folders))
-
-    def _load(
-        self, rows: DataFrame, version: _Version, kept: list[str], allowed: set[str] | None = None
-    ) -> int:
-        load = f"{_LOAD}={uuid.uuid4().hex}"
-        rows = in_table_layout(rows, version.schema, self)
-        rows.write.parquet(f"{self.folder.path}/{load}", partitionBy=version.partition_by)
-        partitions = self._partitions_of(load)
-        if allowed is not None and (strays := sorted(set(partitions) - allowed)):
-            raise WriteRefusedError(f"rows lie outside the partitions being replaced: {', '.join(strays)}")
-        written = [f"{load}/{name}" for name in partitions]
-        self._publish(version._replace(number=version.number + 1, folders=kept + written))
-        return self._scan(version.schema, written).count()
-
-    def _partitions_of(self, load: str) -> list[str]:
-        return [name for name in self.folder.entries(load) if "=" in name]
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(StructType([*schema, StructField(_LOAD, StringType())]))
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*map(quoted, schema.names))
-
-    def _has_version(self, number: int) -> bool:
-        return self._versions.exists(_version_file(number))
-
-    def _current(self) -> _Version:
-        self.require()
-        # Numbers have no gaps, so a few probes find the last one even after years of batches.
-        beyond = next(2**power for power in count() if not self._has_version(2**power))
-        last = bisect_left(range(beyond), True, lo=beyond // 2, key=lambda number: not self._has_version(number)) - 1
-        stored = self._versions.read_json(_version_file(last))
-        return _Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
-
-    def _publish(self, version: _Version) -> None:
-        document = {**version._asdict(), "schema": version.schema.jsonValue()}
-        self._versions.publish_json(_version_file(version.number), document)
+        """The folders of replaced files, for the storage's own clean-up to expire."""
+        return sorted(f"{self.folder.path}/{_REPLACED}/{write}" for write in self.folder.entries(_REPLACED))
+
+    def _write(self, rows: DataFrame, replaced: list[str]) -> int:
+        if self.folder.is_file():
+            raise WriteRefusedError(f"{self} is a single file")
+        levels = self._first_partition() if self.exists() else [f"{column}=0" for column in self._partition_by]
+        columns, write = [level.partition("=")[0] for level in levels], uuid.uuid4().hex
+        incoming = Folder(self.spark, f"{self.folder.path}/{_INCOMING}/{write}")
+        rows.write.parquet(incoming.path, partitionBy=columns)
+        if not any(incoming.entries()) and set(self.folder.entries()) <= set(replaced):
+            # A folder without any file would have no schema to read.
+            rows.drop(*columns).limit(0).write.parquet("/".join([incoming.path, *levels]))
+        inserted = self.spark.read.schema(rows.schema).parquet(incoming.path).count()
+        incoming.publish_json("_plan", replaced)
+        self._exchange(write)
+        return inserted
+
+    def _exchange(self, write: str) -> None:
+        incoming, kept = f"{_INCOMING}/{write}", f"{_REPLACED}/{write}"
+        for entry in self.folder.read_json(f"{incoming}/_plan"):
+            if not self.folder.exists(f"{kept}/{entry}"):
+                self.folder.move(entry, f"{kept}/{entry}")
+        for entry in list(self.folder.entries(incoming)):
+            self.folder.move(f"{incoming}/{entry}", entry)
+        self.folder.publish_json(f"{incoming}/_done", True)
+
+    def _first_partition(self) -> list[str]:
+        levels: list[str] = []
+        while "=" in (entry := next(self.folder.entries("/".join(levels)), "")):
+            levels.append(entry)
+        return levels

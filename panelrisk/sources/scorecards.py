@@ -1,18 +1,20 @@
 """Keeping a fitted scorecard for later scoring runs."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.operators.scorecard import Edges, Scorecard
+from panelrisk.operators.scorecard import Edges, Scorecard, ScorecardSpec
 from panelrisk.runtime import materialize
 from panelrisk.sources.files import Folder
 from panelrisk.sources.inputs import years_present
-from panelrisk.sources.parquet import VersionedParquet
+from panelrisk.sources.versioned import VersionedParquet
 
 _EDGES = "edges.json"
 
 
 class ScorecardStore:
-    """A folder with the edges, which are written once, and a table of points that grows year by year."""
+    """A folder with the edges and their spec, written once, and a table of points that grows year by year."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
@@ -22,13 +24,18 @@ class ScorecardStore:
         """Whether edges have been frozen here."""
         return self._folder.exists(_EDGES)
 
-    def save_edges(self, edges: Edges) -> None:
-        """Freeze the edges. Saving a second set is refused, as stored points depend on the first."""
-        self._folder.publish_json(_EDGES, dict(edges))
+    def save_edges(self, edges: Edges, spec: ScorecardSpec) -> None:
+        """Freeze the edges and their spec. Saving a second set is refused, as stored points depend on the first."""
+        self._folder.publish_json(_EDGES, {"edges": dict(edges), "spec": asdict(spec)})
 
     def edges(self) -> Edges:
         """The frozen edges."""
-        return {feature: tuple(edges) for feature, edges in self._folder.read_json(_EDGES).items()}
+        return {feature: tuple(edges) for feature, edges in self._folder.read_json(_EDGES)["edges"].items()}
+
+    def spec(self) -> ScorecardSpec:
+        """How the scorecard is calibrated."""
+        saved = self._folder.read_json(_EDGES)["spec"]
+        return ScorecardSpec(tuple(saved["features"]), saved["base_year"], tuple(saved["raw_graded"]), saved["strict"])
 
     def save_points(self, points: DataFrame) -> None:
         """Store a points table in place of whatever is stored for its years."""

@@ -4,11 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelrisk.errors import MissingInputError, WriteRefusedError
 from panelrisk.functions.months import Months
+from panelrisk.functions.sqltext import quoted
+from panelrisk.runtime import materialize
 from panelrisk.schema import conform, require_columns
 
 WRITE_MODES = ("append", "replace", "fail")
@@ -48,17 +51,24 @@ class Table(ABC):
     def create(self, schema: StructType) -> None:
         """Make the table, empty. It must not exist yet."""
 
+    @abstractmethod
+    def create_from(self, rows: DataFrame) -> int:
+        """Make the table together with its rows, so that a write that fails leaves none."""
+
     @abstractmethod
     def append(self, rows: DataFrame) -> int:
         """Add rows to the existing table."""
 
+    @abstractmethod
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the existing table, in one step."""
-        raise WriteRefusedError(f"{self} can only be appended to")
+        """Make ``rows`` the whole content of the existing table."""
 
+    @abstractmethod
     def replace_partitions(self, rows: DataFrame, values: Collection[int]) -> int:
-        """Make ``rows`` the content of the named partitions, in one step. Doing it again changes nothing."""
-        raise WriteRefusedError(f"{self} can only be appended to")
+        """Make ``rows`` the content of the named partitions. Doing it again changes nothing."""
+
+    def finish_stopped_write(self) -> None:
+        """Complete a write that was stopped while it took effect. Where that is one step, there is none."""
 
     def read_months(self, months: Months, column: str = "ym") -> DataFrame:
         """The rows of some months."""
@@ -93,6 +103,7 @@ def check_write(table: Table, mode: str) -> None:
     """Refuse an unknown mode, an append to a missing table, and 'fail' on an existing one."""
     if mode not in WRITE_MODES:
         raise WriteRefusedError(f"write mode {mode!r} is not one of {', '.join(WRITE_MODES)}")
+    table.finish_stopped_write()
     if mode == "append" and not table.exists():
         raise WriteRefusedError(f"cannot append: {table} does not exist")
     if mode == "fail" and table.exists():
@@ -106,8 +117,10 @@ def write_table(rows: DataFrame, table: Table, mode: str = "append") -> Receipt:
     creates a table that must not exist.
     """
     check_write(table, mode)
-    table.ensure(rows.schema)
-    inserted = table.replace(rows) if mode == "replace" else table.append(rows)
+    if not table.exists():
+        inserted = table.create_from(rows)
+    else:
+        inserted = table.replace(rows) if mode == "replace" else table.append(rows)
     return table.receipt(inserted, len(rows.columns))
 
 
@@ -117,3 +130,19 @@ def in_table_layout(rows: DataFrame, schema: StructType, table: Table) -> DataFr
     if differing:
         raise WriteRefusedError(f"the rows and {table} differ in the columns {', '.join(sorted(differing))}")
     return conform(rows, schema, "the rows")
+
+
+def outside(column: str, values: Collection[int]) -> Column:
+    """True for the rows that belong to none of the named partitions."""
+    return ~F.coalesce(F.col(quoted(column)).cast("int").isin(list(values)), F.lit(False))
+
+
+def within_partitions(rows: DataFrame, names: Collection[str], values: Collection[int]) -> tuple[DataFrame, str]:
+    """The computed rows and the first of ``names`` that they have; refused if they hold other ``values`` there."""
+    column = next((column for name in names for column in rows.columns if column.lower() == name.lower()), None)
+    if column is None:
+        raise WriteRefusedError(f"the rows lack the column {' or '.join(names)}")
+    rows = materialize(rows)
+    if not rows.where(outside(column, values)).isEmpty():
+        raise WriteRefusedError("rows lie outside the partitions being replaced")
+    return rows, column

@@ -2,6 +2,7 @@
 
 Rows may come months late and must still count, so no job uses a watermark. What a job has to remember
 lies in Parquet tables rather than in executor memory, and each batch is pre-aggregated and joined as an
-ordinary frame. Results do not depend on how rows are cut into batches, and a job restarted from its
+ordinary frame.
+Results do not depend on how rows are cut into batches, and a job restarted from its
 checkpoint neither loses nor doubles a row.
 """

@@ -1,34 +1,74 @@
 """Reading arriving files, and starting a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from panelrisk.schema import MASTER, REGISTRY, panel_schema
+from panelrisk.functions.sqltext import quoted
+from panelrisk.operators.labels import status_columns
+from panelrisk.schema import MASTER, MODEL_FEATURES, REGISTRY, STATUS_COLUMNS, panel_schema
 from panelrisk.sources.files import Folder
 
+# For each type, a value that no delivery holds. It is the default of a column, and so shows that a file lacks it.
+_ABSENT = {
+    "string": "'(no such column in this file)'",
+    "tinyint": "-127Y",
+    "smallint": "-32767S",
+    "int": "-2147483629",
+    "bigint": "-9223372036854775783L",
+    "float": "-3.1415927E38F",
+    "double": "-1.2345678901234567E308",
+    "date": "DATE '9876-05-04'",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which finished Parquet files appear. ``files_per_batch`` bounds a batch."""
+    """A folder in which finished Parquet files appear.
+
+    Attributes:
+        files_per_batch: The most files in one batch.
+        statuses: The status columns of a panel feed, such as ``y_1 string, y_2 string``. By default they are
+            the usual twelve and any others of a file that has arrived, in its types; without a file, integers.
+    """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
-
-    def read(self, schema: StructType) -> DataFrame:
-        """The arriving rows, in a declared layout."""
-        reader = self.spark.readStream.schema(schema)
+    statuses: str | None = None
+
+    def read(self, schema: StructType, optional: Sequence[StructField] = ()) -> DataFrame:
+        """The arriving rows in a declared layout, matched by name.
+
+        A file without a column that the job uses stops the stream, naming both, before its batch is committed.
+        Only ``optional`` columns may be absent, and are null then.
+        """
+        layout, checked = [], []
+        for field in schema:
+            name, kind = quoted(field.name), field.dataType.simpleString()
+            defaults = {"CURRENT_DEFAULT": _ABSENT[kind], "EXISTS_DEFAULT": _ABSENT[kind]}
+            layout.append(StructField(field.name, field.dataType, metadata=defaults))
+            complaint = F.raise_error(F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}")))
+            value = F.when(F.expr(f"{name} = {_ABSENT[kind]}"), complaint).otherwise(F.col(name))
+            checked.append(value.alias(field.name))
+        reader = self.spark.readStream.schema(StructType([*layout, *optional]))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return reader.parquet(self.path).select(*checked, *(quoted(field.name) for field in optional))
+
+    def panel(self, features: Sequence[str] = MODEL_FEATURES, whole_rows: bool = False) -> DataFrame:
+        """Arriving rows of the feature panel, with their statuses as numbers or as text.
 
-    def panel(self) -> DataFrame:
-        """Arriving rows of the feature panel."""
-        return self.read(panel_schema())
+        With ``whole_rows``, the further columns of a file that has arrived are read too.
+        """
+        first_file = next(Folder(self.spark, self.path).entries(), None)
+        arrived = self.spark.read.parquet(f"{self.path}/{first_file}").schema if first_file else StructType()
+        schema = panel_schema(features, self._status_fields(arrived))
+        return self.read(schema, [field for field in arrived if whole_rows and field.name not in schema.names])
 
     def registry(self) -> DataFrame:
         """Arriving rows of the company registry."""
@@ -38,6 +78,14 @@ class Feed:
         """Arriving rows of the workplace master."""
         return self.read(MASTER)
 
+    def _status_fields(self, arrived: StructType) -> list[StructField] | None:
+        if self.statuses:
+            return StructType.fromDDL(self.statuses).fields
+        if not (found := status_columns(arrived.names)):
+            return None
+        usual = [StructField(name, arrived[found[0]].dataType) for name in STATUS_COLUMNS if name not in found]
+        return [*(StructField(name, arrived[name].dataType) for name in found), *usual]
+
 
 @dataclass(frozen=True)
 class StreamRun:

@@ -1,27 +1,64 @@
 """Scores, calibration counts and closure predictions for arriving panel rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk.ml.model import ClosureModel
-from panelrisk.operators.datasets import calibration_rows, scoring_dataset
+from panelrisk.operators.datasets import calibration_rows, is_scorable, scoring_dataset, stack
+from panelrisk.operators.labels import has_bad_status, label_closures
 from panelrisk.operators.scorecard import Edges, Scorecard, ScorecardSpec, event_rates, with_closure_rate
 from panelrisk.plans.modelling import predict_closures
-from panelrisk.schema import LABEL, MATCH_KEY, grade_column
+from panelrisk.runtime import materialize
+from panelrisk.schema import COMPANY_MONTH, LABEL, MATCH_KEY, grade_column
 from panelrisk.sources.table import Table
 from panelrisk.streaming.feeds import StreamRun
-from panelrisk.streaming.upserts import add_counts
+from panelrisk.streaming.upserts import BatchedTable, add_counts
 
 
-def scored(panel: DataFrame, scorecard: Scorecard) -> DataFrame:
+def scored(panel: DataFrame, scorecard: Scorecard, strict: bool = False) -> DataFrame:
     """Key, grades and score of the scorable panel rows."""
     grades = map(grade_column, scorecard.features)
-    return scorecard.score(scoring_dataset(panel)).select(*MATCH_KEY, *grades, "final_score")
+    return scorecard.score(scoring_dataset(panel), strict).select(*MATCH_KEY, *grades, "final_score")
 
 
-def append_scores(panel: DataFrame, scorecard: Scorecard, path: str, run: StreamRun) -> StreamingQuery:
+def append_scores(
+    panel: DataFrame, scorecard: Scorecard, path: str, run: StreamRun, strict: bool = False
+) -> StreamingQuery:
     """Score arriving rows with a fixed scorecard, and append them to a Parquet folder."""
-    return run.append_to(scored(panel, scorecard), path)
+    return run.append_to(scored(panel, scorecard, strict), path)
+
+
+def take_in_panel(
+    panel: DataFrame,
+    scorecard: Scorecard,
+    scores: Table,
+    quarantine: Table,
+    ledger: Table,
+    run: StreamRun,
+    strict: bool = False,
+) -> StreamingQuery:
+    """Set arriving rows with unreadable status text aside unchanged, and label and score the others.
+
+    The ``ledger`` gets one row for each that arrives, with the ``outcome`` quarantined, scored or skipped. All
+    three tables are partitioned by ``batch_no``.
+    """
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        batch = materialize(batch)
+        unreadable, readable = batch.where(has_bad_status(batch)), batch.where(~has_bad_status(batch))
+        graded = materialize(scorecard.score(scoring_dataset(readable), strict))
+        skipped = label_closures(readable).where(~is_scorable(scorecard.features))
+        outcomes = [
+            graded.select(*COMPANY_MONTH, F.lit("scored").alias("outcome"), LABEL, "final_score"),
+            skipped.select(*COMPANY_MONTH, F.lit("skipped").alias("outcome"), LABEL),
+            unreadable.select(*COMPANY_MONTH, F.lit("quarantined").alias("outcome")),
+        ]
+        graded = graded.select(*MATCH_KEY, *map(grade_column, scorecard.features), LABEL, "final_score")
+        for table, rows in ((quarantine, unreadable), (scores, graded), (ledger, stack(outcomes))):
+            BatchedTable(table, ("ym", "company_id")).write(rows, batch_no)
+
+    return run.for_each_batch(panel, store)
 
 
 def append_predictions(

@@ -1,48 +1,53 @@
-"""The company index, registry matches, peer ranks and trends, kept current as rows arrive."""
+"""The company index, registry matches, peer ranks and trends, kept current as rows arrive.
 
-from functools import partial
+A batch reads only the stored rows of its own keys or months, and writes only what it changes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk.functions.months import Months
-from panelrisk.operators.datasets import stack
-from panelrisk.operators.joins import broadcast_if_small
+from panelrisk.operators.joins import hot_keys, salted_join
 from panelrisk.operators.ranking import PEER_GROUP, peer_ranks
-from panelrisk.operators.registry import clean_registry, company_index, enrich, registry_keys, tally_matches
+from panelrisk.operators.registry import (
+    attach_company_index,
+    clean_registry,
+    company_index,
+    registry_keys,
+    tally_matches,
+)
 from panelrisk.operators.trend import TREND_COLUMNS, score_trend
-from panelrisk.runtime import materialize, run_concurrently
+from panelrisk.runtime import materialize
 from panelrisk.schema import COMPANY_MONTH, MATCH_KEY
 from panelrisk.sources.table import Table
+from panelrisk.sources.versioned import VersionedParquet
 from panelrisk.streaming.feeds import StreamRun
-from panelrisk.streaming.upserts import add_counts, partitions_in
+from panelrisk.streaming.upserts import BatchedTable, add_counts, rows_with_keys
 
-INDEX_BUCKETS = 8
+_MONTH_FIRST = ("ym", "company_id")
 
 
-def maintain_company_index(
-    master: DataFrame, months: Months, table: Table, run: StreamRun, buckets: int = INDEX_BUCKETS
-) -> StreamingQuery:
-    """Keep each company's smallest workplace index in a table partitioned by ``bucket``.
+def index_table(table: Table) -> BatchedTable:
+    """The company index that :func:`maintain_company_index` keeps in a table partitioned by ``batch_no``."""
+    return BatchedTable(table, order=("company_id",), key=("company_id",))
+
+
+def trend_table(table: Table) -> BatchedTable:
+    """The trends that :func:`maintain_score_trend` keeps in a table partitioned by ``batch_no``."""
+    return BatchedTable(table, order=COMPANY_MONTH, key=COMPANY_MONTH)
 
-    Only buckets with a new company or a smaller index are rewritten, so a replay writes nothing.
-    Choose ``buckets`` for the number of companies, and keep it for the life of the table.
-    """
-    bucket = F.expr(f"pmod(hash(company_id), {buckets:d})")
-    table.ensure(company_index(master, months).withColumn("bucket", bucket).schema)
-
-    def store(batch: DataFrame, _: int) -> None:
-        stored = table.read()
-        improved = materialize(
-            company_index(batch, months)
-            .join(stored.selectExpr("company_id", "company_idx AS stored_idx"), "company_id", "left")
-            .where("stored_idx IS NULL OR company_idx < stored_idx")
-            .select("company_id", "company_idx", bucket.alias("bucket"))
-        )
-        if touched := partitions_in(improved, "bucket"):
-            kept = stored.where(F.col("bucket").isin(touched)).join(improved, "company_id", "left_anti")
-            table.replace_partitions(kept.unionByName(improved).hint("rebalance", "bucket"), touched)
+
+def maintain_company_index(master: DataFrame, months: Months, table: Table, run: StreamRun) -> StreamingQuery:
+    """Upsert each company's smallest workplace index into an :func:`index_table`."""
+    index = index_table(table)
+    index.ensure(company_index(master, months))
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        arrived = materialize(company_index(batch, months))
+        stored = index.before(batch_no, arrived.select("company_id")).toDF("company_id", "stored_idx")
+        improved = arrived.join(stored, "company_id", "left").where("stored_idx IS NULL OR company_idx < stored_idx")
+        index.write(improved.drop("stored_idx"), batch_no)
 
     return run.for_each_batch(master.where(months.holds()), store)
 
@@ -59,74 +64,78 @@ def append_matches(
     """Match two streams, scores and registry rows, in which either side may come first by any delay.
 
     Every row is kept in ``seen``, as it may meet a partner at any later time. A pair goes to ``matches``
-    in the batch that brings the later of its two rows. Both tables are partitioned by ``batch_no``, and
-    a replayed batch replaces its own partition. Pass only the registry columns that are wanted.
+    in the batch that brings the later of its two rows. Both tables are partitioned by ``batch_no``. Pass
+    only the registry columns that are wanted. The company ``index`` is fixed.
     """
     scores, registry = scores.where(months.holds()), clean_registry(registry, months)
     both = scores.withColumn("is_score", F.lit(True)).unionByName(
         registry.where("company_id IS NOT NULL").withColumn("is_score", F.lit(False)), allowMissingColumns=True
     )
+    waiting, matched = BatchedTable(seen, _MONTH_FIRST), BatchedTable(matches, _MONTH_FIRST)
+    waiting.ensure(both)
+    index = _fixed(index.withColumn("part", F.lit(0)), ("part", "company_id"), run, "company_index").drop("part")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        _replace_batch(seen, batch.sortWithinPartitions("is_score", "ym"), batch_no)
-        so_far = seen.read().where(f"batch_no <= {batch_no}")
-        new = so_far.where(f"batch_no = {batch_no}")
-        so_far = so_far.where(F.col("ym").isin(partitions_in(new, "ym")))
-        earlier = so_far.where(f"batch_no < {batch_no}")
-        found = run_concurrently(seen.spark, [partial(pairs, new, so_far), partial(pairs, earlier, new)])
-        _replace_batch(matches, stack(found), batch_no)
-
-    def pairs(score_side: DataFrame, registry_side: DataFrame) -> DataFrame:
-        return enrich(
-            score_side.where("is_score").select(*scores.columns),
-            registry_side.where("NOT is_score").select(*registry.columns),
-            index,
-        )
+        new = materialize(batch)
+        earlier = waiting.before(batch_no, new.select(*COMPANY_MONTH))
+        rows = materialize(new.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false")))
+        # A new score meets new and earlier registry rows, an earlier score only new ones.
+        meets = F.expr("explode(if(is_new, array(true, false), array(true))) AS is_new")
+        left, right = rows.where("is_score").select(*scores.columns, meets), rows.where("NOT is_score")
+        right = right.select(*registry.columns, "is_new")
+        hot = hot_keys(left, COMPANY_MONTH), hot_keys(right, COMPANY_MONTH)
+        pairs = materialize(salted_join(left, right, [*MATCH_KEY, "is_new"], "inner", *hot).drop("is_new"))
+        waiting.write(new, batch_no)
+        matched.write(attach_company_index(pairs, rows_with_keys(index, pairs.select("company_id"))), batch_no)
 
     return run.for_each_batch(both, store)
 
 
-def _replace_batch(table: Table, rows: DataFrame, batch_no: int) -> None:
-    rows = rows.withColumn("batch_no", F.lit(batch_no))
-    table.ensure(rows.schema)
-    table.replace_partitions(rows, [batch_no])
-
-
 def maintain_peer_ranks(scores: DataFrame, registry: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep the lookup from month, industry and score to rank current, in a table partitioned by ``ym``.
 
-    ``registry`` is cleaned and fixed. A late row revises all ranks of its month and industry.
+    ``registry`` is cleaned and fixed. A late row revises all ranks of its month and industry. A month of the
+    lookup has a row for each industry and score at most, however many companies there are.
     """
-    keys = materialize(registry_keys(registry).drop("headcount"))
-    lookup_key = [*PEER_GROUP, "final_score"]
+    keys, lookup_key = _fixed_registry_keys(registry, run), [*PEER_GROUP, "final_score"]
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        counts = tally_matches(batch, keys).groupBy(*lookup_key).agg(F.sum("n_rows").alias("n_rows"))
+        counts = _tallies(batch, keys).groupBy(*lookup_key).agg(F.sum("n_rows").alias("n_rows"))
         add_counts(table, counts, lookup_key, peer_ranks, run.mark(table.spark, batch_no))
 
     return run.for_each_batch(scores.select(*MATCH_KEY, "final_score"), store)
 
 
 def maintain_score_trend(scores: DataFrame, registry: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Keep each company's trend current, in a table partitioned by ``ym`` that is also its history.
+    """Upsert each company's trend into a :func:`trend_table`, which is also its history.
 
-    ``registry`` is cleaned and fixed. A late or lower score corrects the company's later rows. Only the
-    batch's companies are worked out again, and months before its earliest are not rewritten. The lowest
-    score wins, so a replay changes nothing.
+    ``registry`` is cleaned and fixed. A late or lower score corrects the company's later rows.
     """
-    keys = materialize(registry_keys(registry).drop("headcount"))
+    keys, trends = _fixed_registry_keys(registry, run), trend_table(table)
     observation = [*COMPANY_MONTH, "final_score"]
 
-    def store(batch: DataFrame, _: int) -> None:
-        arrived = materialize(tally_matches(batch, keys).select(*observation))
-        table.ensure(score_trend(arrived).select(*TREND_COLUMNS).schema)
-        if new_months := partitions_in(arrived, "ym"):
-            stored, is_revisable = table.read(), F.col("ym") >= min(new_months)
-            companies = broadcast_if_small(arrived.select("company_id").distinct())
-            history = stored.join(companies, "company_id", "left_semi").select(*observation)
-            revised = score_trend(history.unionByName(arrived)).select(*TREND_COLUMNS)
-            merged = revised.unionByName(stored.join(companies, "company_id", "left_anti"))
-            months = {*new_months, *partitions_in(stored.where(is_revisable), "ym")}
-            table.replace_partitions(merged.where(is_revisable), months)
+    def store(batch: DataFrame, batch_no: int) -> None:
+        arrived = materialize(_tallies(batch, keys).select(*observation))
+        trends.ensure(score_trend(arrived).select(*TREND_COLUMNS))
+        history = materialize(trends.before(batch_no, arrived.select("company_id")))
+        revised = score_trend(history.select(*observation).unionByName(arrived)).select(*TREND_COLUMNS)
+        trends.write(revised.subtract(history), batch_no)
 
     return run.for_each_batch(scores.select(*MATCH_KEY, "final_score"), store)
+
+
+def _tallies(batch: DataFrame, keys: DataFrame) -> DataFrame:
+    batch = materialize(batch)
+    return tally_matches(batch, rows_with_keys(keys, batch.select(*COMPANY_MONTH)))
+
+
+def _fixed_registry_keys(registry: DataFrame, run: StreamRun) -> DataFrame:
+    return _fixed(registry_keys(registry).drop("headcount"), _MONTH_FIRST, run, "registry_keys")
+
+
+def _fixed(rows: DataFrame, order: tuple[str, ...], run: StreamRun, name: str) -> DataFrame:
+    """Rows that batches look up, stored beside the checkpoint on the first start, partitioned by ``order[0]``."""
+    table = VersionedParquet(rows.sparkSession, f"{run.checkpoint}/{name}", order[0])
+    if not table.exists():
+        table.create_from(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    return table.read()

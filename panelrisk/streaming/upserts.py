@@ -1,14 +1,20 @@
 """Merging a batch into a stored table so that a replay of the batch changes nothing."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.errors import ConfigurationError
+from panelrisk.operators.joins import Lookup
 from panelrisk.runtime import materialize
 from panelrisk.sources.table import Table
 
 BATCH_MARK = "last_batch"
+BATCH_NO = "batch_no"
+# A key column with no more values than this in a batch becomes a filter of the scan.
+_MOST_LISTED_VALUES = 256
 
 
 def partitions_in(rows: DataFrame, column: str) -> list[int]:
@@ -16,6 +22,66 @@ def partitions_in(rows: DataFrame, column: str) -> list[int]:
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match computed ``keys``. Few values reach the scan, which then skips most of the table."""
+    for column in keys.columns:
+        values = [value for (value,) in keys.select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
+        if len(values) <= _MOST_LISTED_VALUES:
+            stored = stored.where(F.col(column).isin(values))
+    return Lookup.of(keys.distinct()).attach(stored, keys.columns, "left_semi").select(*stored.columns)
+
+
+@dataclass(frozen=True)
+class BatchedTable:
+    """A table partitioned by ``batch_no``, to which each batch adds only its own rows.
+
+    With ``key`` columns, a row stands in for all earlier ones of its key. Every ``fan_in`` batches are merged
+    into one partition, every ``fan_in`` of those again, and so on: a row is rewritten a logarithmic number of
+    times, and few partitions remain. Files are sorted by ``order``, which lets lookups skip most of them.
+    """
+
+    table: Table
+    order: tuple[str, ...]
+    key: tuple[str, ...] = ()
+    fan_in: int = 8
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._latest(self.table.read())
+
+    def before(self, batch_no: int, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, as they stood before a batch."""
+        return self._latest(rows_with_keys(self.table.read().where(F.col(BATCH_NO) < batch_no), keys))
+
+    def ensure(self, rows: DataFrame) -> None:
+        """Create the table for rows like these, unless it exists."""
+        self.table.ensure(rows.withColumn(BATCH_NO, F.lit(0)).schema)
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Store what a batch adds, in place of what an earlier attempt at it stored. No rows write nothing."""
+        self.ensure(rows)
+        if not self.table.read().where(F.col(BATCH_NO) > batch_no).isEmpty():
+            raise ConfigurationError(f"{self.table} was written under another checkpoint")
+        rows, span = materialize(rows), 1
+        while batch_no and batch_no % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            finished = self.table.read().where(F.col(BATCH_NO).between(batch_no - span, batch_no - 1))
+            self._replace(self._latest(finished), range(batch_no - span, batch_no))
+        if not rows.isEmpty():
+            self._replace(rows, range(batch_no, batch_no + 1))
+
+    def _replace(self, rows: DataFrame, batches: range) -> None:
+        ordered = rows.repartitionByRange(*self.order).withColumn(BATCH_NO, F.lit(batches[-1]))
+        self.table.replace_partitions(ordered.sortWithinPartitions(BATCH_NO, *self.order), batches)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        columns = rows.drop(BATCH_NO).columns
+        if not self.key:
+            return rows.select(*columns)
+        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*columns), BATCH_NO).alias("row")).select("row.*")
+
+
 def add_counts(
     table: Table,
     counts: DataFrame,

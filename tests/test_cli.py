@@ -3,11 +3,15 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelrisk.cli import main
+from panelrisk.operators.datasets import scoring_dataset
+from panelrisk.operators.scorecard import ScorecardSpec, event_rates
 from panelrisk.queries.mart_sql import SCORE_MART
 from panelrisk.sources.locations import open_table
-from tests.support import assert_matches_sql
+from panelrisk.sources.scorecards import ScorecardStore
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -45,6 +49,19 @@ def test_a_delivered_panel_is_stored_calibrated_published_and_streamed(run, smal
     assert open_table(small.spark, str(mart)).read().select(*columns).subtract(streamed).isEmpty()
 
 
+def test_a_stream_follows_the_spec_of_the_saved_scorecard(run, small, tmp_path):
+    panel, scorecard, rates = str(tmp_path / "panel"), tmp_path / "scorecard", str(tmp_path / "rates")
+    small.panel().withColumn("own", F.expr("2 * flux_net")).drop("flux_net", "yr").write.parquet(panel)
+    features = ["--features", "site_count", "own"]
+    run("calibrate", 2024, *features, "--raw-graded", panel=panel, scorecard=scorecard)
+    assert "raw counts" in run("calibrate", 2023, *features, status=1, panel=panel, scorecard=scorecard)
+
+    run("stream-event-rates", arrivals=panel, scorecard=scorecard, output=rates, checkpoint=tmp_path / "checkpoint")
+    edges, spec = ScorecardStore(small.spark, scorecard).edges(), ScorecardSpec(("site_count", "own"), raw_graded=())
+    expected = event_rates(scoring_dataset(small.spark.read.parquet(panel)), edges, spec)
+    assert rows_of(open_table(small.spark, rates).read().select(*expected.columns)) == rows_of(expected)
+
+
 def test_a_selected_model_is_saved_and_applied(run, small, tmp_path):
     panel, model = f"{small.path}/feature_panel.parquet", tmp_path / "model"
     features = ["--features", "flux_net", "rel_size"]

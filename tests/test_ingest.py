@@ -7,7 +7,7 @@ from panelrisk.errors import BadStatusError, MissingInputError
 from panelrisk.plans.ingest import ingest_delivery, store_panel
 from panelrisk.runtime import local_frame
 from panelrisk.sources.inputs import as_panel, read_panel
-from panelrisk.sources.parquet import VersionedParquet
+from panelrisk.sources.versioned import VersionedParquet
 from tests.support import executed_plan, rows_of
 
 

@@ -71,7 +71,7 @@ def test_a_stored_scorecard_grows_year_by_year_on_frozen_edges(small, tmp_path):
     assert calibrate(panel, store, [2022, 2023]).years == [2022, 2023]
     assert calibrate(panel, store, [2023, 2024]) == small.scorecard()
     with pytest.raises(WriteRefusedError):
-        store.save_edges({"x": ()})
+        store.save_edges({"x": ()}, ScorecardSpec(("x",)))
     with pytest.raises(ConfigurationError, match="other features"):
         calibrate(panel, store, [2024], ScorecardSpec(features=("flux_net",)))
 

@@ -10,15 +10,16 @@ from pyspark.errors import StreamingQueryException
 from panelrisk.ml.classifiers.linear import LinearScore
 from panelrisk.ml.imputation import FillMissing
 from panelrisk.ml.model import ClosureModel
+from panelrisk.operators.labels import has_bad_status
 from panelrisk.operators.registry import company_index
 from panelrisk.plans.modelling import predict_closures
-from panelrisk.queries import scorecard_sql, standing_sql
+from panelrisk.queries import panel_sql, scorecard_sql, standing_sql
 from panelrisk.queries.folder import SCORED_MONTHS
-from panelrisk.sources.parquet import VersionedParquet
+from panelrisk.sources.versioned import VersionedParquet
 from panelrisk.streaming import scoring, standing
 from panelrisk.streaming.feeds import Feed, StreamRun
 from panelrisk.streaming.upserts import BATCH_MARK
-from tests.support import assert_matches_sql, rows_of, started
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, started
 
 
 class CrashesOnce(VersionedParquet):
@@ -92,11 +93,11 @@ def event_rates(replay):
 
 
 def index(replay):
-    master, table = replay.feed("workplace_master"), replay.table("bucket")
+    master, table = replay.feed("workplace_master"), replay.table("batch_no")
     replay.run(
         lambda run: standing.maintain_company_index(master.master(), SCORED_MONTHS, table, run), ["workplace_master"]
     )
-    assert_matches_sql(table.read().drop("bucket"), standing_sql.CANONICAL_COMPANY_INDEX, replay.folder.path)
+    assert_matches_sql(standing.index_table(table).read(), standing_sql.CANONICAL_COMPANY_INDEX, replay.folder.path)
 
 
 def matches(replay):
@@ -124,12 +125,32 @@ def ranks(replay):
 
 
 def trend(replay):
-    registry, table = replay.folder.recent_registry(), replay.table("ym")
+    registry, table = replay.folder.recent_registry(), replay.table("batch_no")
     replay.run(lambda run: standing.maintain_score_trend(replay.scores(), registry, table, run))
-    assert_matches_sql(table.read(), standing_sql.SCORE_TREND, replay.folder.path)
+    assert_matches_sql(standing.trend_table(table).read(), standing_sql.SCORE_TREND, replay.folder.path)
+
 
+def intake(replay):
+    folder, ledger = replay.folder, replay.table("batch_no")
+    scored, quarantine = (VersionedParquet(folder.spark, str(replay.path / name), "batch_no") for name in "ab")
 
-STREAMS = {check.__name__: check for check in (matches, ranks, trend, event_rates, index, scores, predictions)}
+    def start(run):
+        panel = replay.feed("feature_panel_rebuilt").panel(replay.scorecard.features, whole_rows=True)
+        return scoring.take_in_panel(panel, replay.scorecard, scored, quarantine, ledger, run)
+
+    replay.run(start, ["feature_panel_rebuilt"])
+    delivered = folder.table("feature_panel_rebuilt").read()
+    unreadable = delivered.where(has_bad_status(delivered))
+    assert_same_rows(quarantine.read().select(*delivered.columns).collect(), unreadable.collect())
+    of_the_year = scored.read().where("ym DIV 100 = 2024").select("company_id", "ym", "industry", "final_score")
+    assert_matches_sql(of_the_year, scorecard_sql.SCORE_WITH_SAVED_SCORECARD, folder.path)
+    labelled = f"SELECT company_id, ym, is_closed FROM ({panel_sql.INGEST_REBUILT_PANEL}) WHERE origin = 'rebuilt'"
+    accepted = ledger.read().where("outcome != 'quarantined'").select("company_id", "ym", "is_closed")
+    assert_matches_sql(accepted, labelled, folder.path)
+    assert ledger.count() == delivered.count() and ledger.read().where("final_score >= 0").count() == scored.count()
+
+
+STREAMS = {check.__name__: check for check in (matches, ranks, trend, intake, event_rates, index, scores, predictions)}
 
 
 @pytest.fixture(scope="module")
