@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.cli.options import Commands, json_file, month, print_record, print_table, table
 from panelrisk.errors import ConfigurationError
-from panelrisk.ml.classifiers import CLASSIFIERS, LIVE_CLASSIFIERS
+from panelrisk.ml.classifiers import CLASSIFIERS, LIVE_CLASSIFIERS, Classifier, with_tree_limits
 from panelrisk.ml.model import AS_IS, ClosureModel, Preparation
 from panelrisk.ml.tuning import STANDARD_GRIDS, TUNING_PREPARATION, Grid
 from panelrisk.operators.datasets import TrainWindow
@@ -35,9 +35,20 @@ def _preparation(base: Preparation, args: Namespace) -> Preparation:
     return replace(base, features=tuple(args.features), target=args.target, seed=args.seed, slack=args.slack)
 
 
+def _classifier(name: str, args: Namespace) -> Classifier:
+    return with_tree_limits(CLASSIFIERS[name], trees=args.trees, depth=args.depth, cut_points=args.cut_points)
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train classifiers one after another, save each under its name, and log its own training time."""
+    candidates = {name: _classifier(name, args) for name in args.candidates}
+    preparation = _preparation(Preparation(), args)
+    print_table(modelling.train_and_save(*_train_and_test(spark, args), args.save, candidates, preparation))
+
+
 def _select(spark: SparkSession, args: Namespace) -> None:
     """Compare classifiers by test recall, and rank the winner's features by permutation importance."""
-    candidates = {name: CLASSIFIERS[name] for name in args.candidates}
+    candidates = {name: _classifier(name, args) for name in args.candidates}
     preparation = _preparation(Preparation(), args)
     selection = modelling.select_and_explain(_panel(spark, args), _window(args), preparation, candidates)
     print_table(selection.comparison.fold_means().orderBy("model"))
@@ -66,7 +77,7 @@ def _tune(spark: SparkSession, args: Namespace) -> None:
 def _finalize(spark: SparkSession, args: Namespace) -> None:
     """Fit one classifier on the train and test rows together, and save it."""
     preparation = _preparation(AS_IS if args.as_is else Preparation(), args)
-    model = modelling.finalize(*_train_and_test(spark, args), CLASSIFIERS[args.classifier], preparation)
+    model = modelling.finalize(*_train_and_test(spark, args), _classifier(args.classifier, args), preparation)
     model.save(spark, args.save)
 
 
@@ -80,16 +91,22 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
 def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     select = commands.add("select", _select, panel="the feature panel")
-    select.add_argument("--candidates", nargs="+", choices=list(CLASSIFIERS), default=list(LIVE_CLASSIFIERS))
+    train = commands.add("train", _train, panel="the feature panel")
+    for parser in (select, train):
+        parser.add_argument("--candidates", nargs="+", choices=list(CLASSIFIERS), default=list(LIVE_CLASSIFIERS))
     tune = commands.add("tune", _tune, panel="the feature panel")
     tune.add_argument("--grids", type=json_file, metavar="FILE", help='JSON such as {"logistic": {"C": [1, 3]}}')
     finalize = commands.add("finalize", _finalize, panel="the feature panel")
     finalize.add_argument("classifier", choices=list(CLASSIFIERS))
     finalize.add_argument("--as-is", action="store_true", help="neither filter features nor balance classes")
+    for parser in (select, train, finalize):
+        parser.add_argument("--trees", type=int, help="the number of trees in an ensemble")
+        parser.add_argument("--depth", type=int, help="the greatest depth of a tree; forests have none by default")
+        parser.add_argument("--cut-points", type=int, help="the most cuts of one input that a tree's node tries")
 
     window, preparation = TrainWindow(), Preparation()
-    for parser in (select, tune, finalize):
-        parser.add_argument("--save", required=parser is finalize, metavar="PATH", help="where to keep the model")
+    for parser in (select, train, tune, finalize):
+        parser.add_argument("--save", required=parser in (train, finalize), metavar="PATH", help="where models go")
         parser.add_argument("--years", type=int, nargs="+", help="the years to read; default: that of the start")
         parser.add_argument("--train-start", type=date.fromisoformat, default=window.start, metavar="DATE")
         parser.add_argument("--train-end", type=date.fromisoformat, default=window.end, metavar="DATE")

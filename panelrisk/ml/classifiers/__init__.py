@@ -5,6 +5,7 @@ the risk of closure, and a 0/1 ``prediction``.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Protocol
 
 from panelrisk.ml.classifiers.gaussian import LinearDiscriminant, NaiveBayes, QuadraticDiscriminant
@@ -42,3 +43,9 @@ CLASSIFIERS: Mapping[str, Classifier] = {
 LIVE_CLASSIFIERS: Mapping[str, Classifier] = {
     name: CLASSIFIERS[name] for name in ("logistic", "ridge", "boosted_trees")
 }
+
+
+def with_tree_limits(classifier: Classifier, **limits: int | None) -> Classifier:
+    """The classifier with those of ``trees``, ``depth`` and ``cut_points`` that are given and that it has."""
+    own = {name: value for name, value in limits.items() if value is not None and hasattr(classifier, name)}
+    return replace(classifier, **own)

@@ -76,5 +76,5 @@ class LinearSvm:
 
     def fit(self, training: TrainingSet) -> LinearScore:
         learner = LinearSVC(regParam=self.penalty, standardization=False, maxIter=self.max_iterations)
-        model = learner.fit(training.ordered_vectors(light=True))
+        model = learner.setWeightCol("count").fit(training.ordered_vectors())
         return LinearScore.of(training, model.coefficients.toArray(), model.intercept)

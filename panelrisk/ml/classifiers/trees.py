@@ -1,71 +1,27 @@
-"""Tree classifiers, trained by MLlib."""
+"""Tree classifiers: boosted trees, forests and the single tree."""
 
-from dataclasses import dataclass, replace
-from typing import Any, Self
+import math
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-
-from panelrisk.ml.stage import Stage, with_score
-from panelrisk.ml.training import TrainingSet, as_vector
-
-_MODEL_TYPES = {
-    kind.__name__: kind
-    for kind in (DecisionTreeClassificationModel, GBTClassificationModel, RandomForestClassificationModel)
-}
-
-
-@dataclass(frozen=True)
-class TreeScore(Stage):
-    """Scores by the probability of class 1 that an MLlib tree model estimates."""
-
-    inputs: list[str]
-    model: DecisionTreeClassificationModel | GBTClassificationModel | RandomForestClassificationModel
-
-    def __post_init__(self) -> None:
-        # Only the probability is asked for, so a row walks each tree once.
-        self.model.setFeaturesCol("_vector").setProbabilityCol("_probability")
-        self.model.setRawPredictionCol("").setPredictionCol("")
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        estimated = self.model.transform(rows.withColumn("_vector", as_vector(self.inputs)))
-        return with_score(estimated, vector_to_array("_probability")[1], 0.5).drop("_vector", "_probability")
-
-    def first_trees(self, count: int) -> "TreeScore":
-        """A boosted model as it stood after ``count`` trees, which is what a shorter run would give."""
-        spark, boosted = SparkSession.active(), self.model._java_obj
-        trees, weights = boosted.trees()[:count], boosted.treeWeights()[:count]
-        shorter = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(boosted.uid(), trees, weights)
-        return replace(self, model=GBTClassificationModel(shorter))
-
-    def store(self, path: str) -> dict[str, Any]:
-        self.model.save(path)
-        return {"inputs": self.inputs, "model": type(self.model).__name__}
-
-    @classmethod
-    def restore(cls, spark: SparkSession, state: dict[str, Any], path: str) -> Self:
-        return cls(state["inputs"], _MODEL_TYPES[state["model"]].load(path))
+from panelrisk.errors import ConfigurationError
+from panelrisk.ml.training import TrainingSet
+from panelrisk.ml.trees.boosting import BoostedScore, boost
+from panelrisk.ml.trees.forest import ForestScore, grow_forest
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient boosting under logistic loss.
+    """Gradient boosting under logistic loss, from the training rows' log-odds, with an L2 penalty of 1 on leaves.
 
     Attributes:
         trees: The number of trees, added one after another.
         depth: The greatest depth of a tree.
-        rate: The learning rate.
+        rate: The learning rate, which applies to every tree.
         row_share: The random share of the rows that each tree learns from.
-        feature_share: The random share of the inputs tried at each split.
-        leaf_weight: The fewest training rows in a leaf.
+        feature_share: The random share of the inputs that each tree may use.
+        leaf_weight: The least sum of ``p * (1 - p)`` over the rows of a leaf.
+        cut_points: The most places at which an input can be cut.
     """
 
     trees: int = 100
@@ -73,50 +29,56 @@ class BoostedTrees:
     rate: float = 0.3
     row_share: float = 1.0
     feature_share: float = 1.0
-    leaf_weight: int = 1
+    leaf_weight: float = 1
+    cut_points: int = 63
+
+    def __post_init__(self) -> None:
+        if min(self.trees, self.depth, self.cut_points) < 1 or not 0 < self.row_share <= 1 >= self.feature_share > 0:
+            raise ConfigurationError("trees, depth and cut points must be at least 1, and shares lie in (0, 1]")
+
+    def fit(self, training: TrainingSet) -> BoostedScore:
+        return boost_together(training, [self])[self]
 
-    def fit(self, training: TrainingSet) -> TreeScore:
-        learner = GBTClassifier(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.feature_share == 1 else repr(float(self.feature_share)),
-            minInstancesPerNode=self.leaf_weight,
-            seed=training.seed,
-        )
-        return TreeScore(training.inputs, learner.fit(training.ordered_vectors(light=True)))
+
+def boost_together(training: TrainingSet, classifiers: Iterable[BoostedTrees]) -> dict[BoostedTrees, BoostedScore]:
+    """Fit several settings in the same jobs. Those that differ only in their trees are read off the longest run."""
+    classifiers = sorted(classifiers, key=lambda each: each.trees)
+    longest = {replace(each, trees=1): asdict(each) for each in classifiers}
+    runs = {}
+    for cut_points in {settings.pop("cut_points") for settings in longest.values()}:
+        # The slowest runs start first.
+        families = sorted((each for each in longest if each.cut_points == cut_points), key=lambda each: -each.depth)
+        runs |= zip(families, boost(training, [longest[each] for each in families], cut_points + 1), strict=True)
+    return {each: runs[replace(each, trees=1)].first_trees(each.trees) for each in classifiers}
 
 
 @dataclass(frozen=True)
 class Forest:
     """The average of Gini trees that each try a random square root of the inputs per split.
 
-    With ``bootstrap`` every tree learns from its own resample. ``depth`` bounds the model's size.
+    Attributes:
+        bootstrap: Whether every tree learns from its own resample. Equal rows are drawn together.
+        trees: The number of trees.
+        depth: The greatest depth. Without one, trees grow until their leaves are pure.
+        cut_points: A node with more distinct rows than this chooses its cut on a sample of that size.
     """
 
     bootstrap: bool = True
     trees: int = 100
-    depth: int = 10
+    depth: int | None = None
+    cut_points: int = 100_000
 
-    def fit(self, training: TrainingSet) -> TreeScore:
-        learner = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            bootstrap=self.bootstrap,
-            featureSubsetStrategy="sqrt",
-            seed=training.seed,
-        )
-        return TreeScore(training.inputs, learner.fit(training.ordered_vectors()))
+    def fit(self, training: TrainingSet) -> ForestScore:
+        depth, n_tried = training.n_rows if self.depth is None else self.depth, math.isqrt(len(training.inputs))
+        return grow_forest(training, self.trees, depth, n_tried, self.bootstrap, self.cut_points)
 
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """One Gini tree, grown until its leaves are pure, over up to ``bins`` cut points per input."""
+    """One Gini tree, grown until its leaves are pure or reach ``depth``. See :class:`Forest` for ``cut_points``."""
 
     depth: int = 30
-    bins: int = 256
+    cut_points: int = 100_000
 
-    def fit(self, training: TrainingSet) -> TreeScore:
-        learner = DecisionTreeClassifier(maxDepth=self.depth, maxBins=self.bins, seed=training.seed)
-        return TreeScore(training.inputs, learner.fit(training.ordered_vectors()))
+    def fit(self, training: TrainingSet) -> ForestScore:
+        return grow_forest(training, 1, self.depth, len(training.inputs), False, self.cut_points)

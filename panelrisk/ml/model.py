@@ -74,6 +74,10 @@ class Prepared(NamedTuple):
     training: TrainingSet
     real_rows: int
 
+    def inputs_of(self, rows: DataFrame) -> DataFrame:
+        """Other rows filled and encoded like the training rows."""
+        return _apply([self.fill, *self.encoders], rows)
+
     def fit(self, classifier: Classifier) -> ClosureModel:
         """The whole model for one classifier."""
         return ClosureModel(self.fill, self.encoders, classifier.fit(self.training), self.real_rows)

@@ -1,5 +1,6 @@
 """The rows that a classifier learns from."""
 
+import math
 from collections.abc import Callable, Sequence
 from threading import RLock
 from typing import Any, TypeVar
@@ -17,6 +18,8 @@ from panelrisk.schema import COMPANY_MONTH
 
 T = TypeVar("T")
 
+_ROWS_PER_ORDERED_TASK = 100_000
+
 
 def as_point(columns: Sequence[str]) -> Column:
     """The columns as one array of doubles named ``point``, unscaled."""
@@ -62,22 +65,27 @@ class TrainingSet:
         """MLlib's ``features`` and ``label``, for learners whose result does not depend on row order."""
         return self._as_vectors(self.rows.coalesce(tasks_for(self.rows.sparkSession, self.n_rows, light=True)))
 
-    def ordered_vectors(self, light: bool = False) -> DataFrame:
-        """The vectors in a layout that depends on nothing but the rows' content.
+    def draw(self) -> Column:
+        """A 64-bit hash of the seed and a row's whole content, named ``draw``."""
+        return F.xxhash64(F.lit(self.seed), *map(quoted, self.rows.columns)).alias("draw")
+
+    def ordered_vectors(self) -> DataFrame:
+        """The distinct vectors with their ``count``, in a layout that depends on nothing but the rows' content.
 
-        MLlib draws its samples by position, so only then does a seed give one model in any input order.
-        ``light`` suits learners that make hundreds of short passes.
+        That suits learners in which the rounding of a sum can change the result.
         """
-        n_tasks = tasks_for(self.rows.sparkSession, self.n_rows, light)
 
         def lay_out() -> DataFrame:
-            dealt = self.numbered().repartition(n_tasks, "row_no").sortWithinPartitions("row_no")
-            return materialize(self._as_vectors(dealt))
+            columns = list(map(quoted, [*self.inputs, self.target]))
+            counted = self.rows.groupBy(*columns).count()
+            dealt = counted.repartition(math.ceil(self.n_rows / _ROWS_PER_ORDERED_TASK), *columns)
+            return materialize(self._as_vectors(dealt.sortWithinPartitions(*columns), "count"))
 
-        return self._once(f"vectors in {n_tasks} tasks", lay_out)
+        return self._once("ordered vectors", lay_out)
 
-    def _as_vectors(self, rows: DataFrame) -> DataFrame:
-        return rows.select(as_vector(self.inputs).alias("features"), F.expr(f"double({quoted(self.target)}) AS label"))
+    def _as_vectors(self, rows: DataFrame, *carried: str) -> DataFrame:
+        label = F.expr(f"double({quoted(self.target)}) AS label")
+        return rows.select(as_vector(self.inputs).alias("features"), label, *carried)
 
     def _once(self, form: str, build: Callable[[], T]) -> T:
         with self._lock:

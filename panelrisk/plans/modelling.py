@@ -1,25 +1,26 @@
 """The prediction jobs: choosing, tuning, finalising and applying a closure model."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelrisk.functions.missing import fill_category
 from panelrisk.ml.classifiers import LIVE_CLASSIFIERS, Classifier
+from panelrisk.ml.collinearity import screen_collinear
 from panelrisk.ml.comparison import Comparison, compare
 from panelrisk.ml.folds import FOLDS
 from panelrisk.ml.importance import REPEATS, Importance, permutation_importance
-from panelrisk.ml.metrics import METRICS, Evaluation, evaluate
+from panelrisk.ml.metrics import METRICS, Evaluation, area_under_roc, evaluate
 from panelrisk.ml.model import ClosureModel, Preparation
 from panelrisk.ml.tuning import BASELINE, STANDARD_GRIDS, TUNING_PREPARATION, Grid, Search, grid_search
 from panelrisk.ml.validation import Experiment
 from panelrisk.operators.datasets import TrainWindow, complete_rows, model_dataset, split_profile
-from panelrisk.operators.scorecard import ScorecardSpec
-from panelrisk.runtime import local_frame, run_concurrently
+from panelrisk.runtime import local_frame, materialize, run_concurrently
 from panelrisk.schema import COMPANY_MONTH, LABEL, MODEL_FEATURES
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,13 @@ SELECTION_SCHEMA = (
     "feature string, place int, importance_mean double, importance_std double, "
     "model string, test_recall double, train_rows long"
 )
+TRAINING_LOG_SCHEMA = (
+    "model string, run_no int, train_rows long, test_rows long, balanced_rows long, n_features int, "
+    "start_second double, end_second double, train_seconds double, auc double, failure string"
+)
+BACKTEST_SCHEMA = (
+    "ym int, n_rows long, n_closed long, mean_risk double, brier double, model_auc double, score_auc double"
+)
 TUNING_SCHEMA = (
     "model string, settings_tried int, setting string, baseline_cv_recall double, cv_recall double, "
     "accuracy double, recall double, prec double, f1 double, auc double, "
@@ -62,10 +70,10 @@ class Selection(NamedTuple):
         ]
         return local_frame(self.comparison.spark, rows, SELECTION_SCHEMA)
 
-    def scorecard_spec(self, base: ScorecardSpec = ScorecardSpec()) -> ScorecardSpec:
-        """``base`` over the features whose shuffling costs recall; unchanged if there are none."""
-        useful = tuple(each.feature for each in self.importances if each.importance_mean > 0)
-        return replace(base, features=useful) if useful else base
+    @property
+    def useful_features(self) -> tuple[str, ...]:
+        """The features whose shuffling costs the winner recall, by falling importance."""
+        return tuple(each.feature for each in self.importances if each.importance_mean > 0)
 
 
 def select_and_explain(
@@ -91,6 +99,30 @@ def select_and_explain(
     return Selection(comparison, importances, sizes.get("train", 0))
 
 
+def train_and_save(
+    train: DataFrame,
+    test: DataFrame,
+    path: str,
+    classifiers: Mapping[str, Classifier] = LIVE_CLASSIFIERS,
+    preparation: Preparation = Preparation(),
+) -> DataFrame:
+    """Train the candidates in turn, save each in ``path/<name>``, and log its time and its test ROC area."""
+    comparison = compare(train, test, classifiers, preparation, save_under=path)
+    if prepared := comparison.prepared:
+        sizes = prepared.real_rows, comparison.test_rows, prepared.training.n_rows, len(prepared.fill.columns)
+    else:
+        n_rows, limit = train.count(), preparation.collinearity or math.inf
+        verdicts = screen_collinear(train, preparation.features, preparation.target, limit)
+        sizes = n_rows, comparison.test_rows, n_rows, sum(each.kept for each in verdicts)
+    run_numbers = {name: number for number, name in enumerate(classifiers, start=1)}
+    rows = [
+        (each.name, run_numbers[each.name], *sizes, *each.span)
+        + ((None, None, each.failure) if each.failure else (round(each.train_seconds, 2), each.test.auc, None))
+        for each in comparison.candidates
+    ]
+    return local_frame(train.sparkSession, sorted(rows, key=lambda row: row[1]), TRAINING_LOG_SCHEMA)
+
+
 def finalize(
     train: DataFrame, test: DataFrame, classifier: Classifier, preparation: Preparation
 ) -> ClosureModel:
@@ -152,3 +184,14 @@ def predict_closures(model: ClosureModel, panel: DataFrame, first_month: int) ->
     if "industry" in model.columns:
         rows = rows.withColumn("industry", fill_category("industry"))
     return model.transform(rows).select(*COMPANY_MONTH, "n_filled", "score", "prediction")
+
+
+def backtest(model: ClosureModel, scores: DataFrame) -> DataFrame:
+    """Per month of some scored rows: how well a model's probabilities, and the score itself, foretold closures."""
+    rows = materialize(model.transform(scores).selectExpr("ym", LABEL, "score AS risk", "final_score"))
+    errors = [F.expr("avg(risk) AS mean_risk"), F.expr(f"avg(pow(risk - {LABEL}, 2)) AS brier")]
+    report = rows.groupBy("ym").agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias("n_closed"), *errors)
+    for name, warning in {"model_auc": F.col("risk"), "score_auc": -F.col("final_score")}.items():
+        areas = area_under_roc(rows.withColumn("score", warning), ["ym"])
+        report = report.join(areas.selectExpr("ym", f"auc AS {name}"), "ym")
+    return report

@@ -1,8 +1,11 @@
 """Each classifier trained on the base year's first quarter and applied to the rest of that year.
 
-Every query returns one scored row per test row, or none if a class has fewer than two train rows.
+Every query returns one scored row per test row, or none if a class has fewer than two train rows. The
+tree queries take other ``limits`` by name: ``depth``, ``cut_points`` and, for ensembles, ``trees``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.ml.classifiers import CLASSIFIERS, Classifier, NearestNeighbours
@@ -65,34 +68,34 @@ def fit_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(spark, data_dir, classifier, schema=f"{_PREDICTIONS}, radius double")
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
     """Closure probabilities from 100 boosted trees of depth 6 at rate 0.3."""
-    return _holdout(spark, data_dir, CLASSIFIERS["boosted_trees"])
+    return _holdout(spark, data_dir, replace(CLASSIFIERS["boosted_trees"], **limits))
 
 
-def fit_slow_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_slow_boosting(spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
     """Closure probabilities from 100 boosted trees of depth 6 at rate 0.03, each on 80% of the rows."""
-    return _holdout(spark, data_dir, CLASSIFIERS["slow_boosting"])
+    return _holdout(spark, data_dir, replace(CLASSIFIERS["slow_boosting"], **limits))
 
 
-def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_gradient_boosting(spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
     """Closure probabilities from 100 boosted trees of depth 3 at rate 0.1."""
-    return _holdout(spark, data_dir, CLASSIFIERS["gradient_boosting"])
+    return _holdout(spark, data_dir, replace(CLASSIFIERS["gradient_boosting"], **limits))
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
     """Closure probabilities from 100 trees on bootstrap samples."""
-    return _holdout(spark, data_dir, CLASSIFIERS["random_forest"])
+    return _holdout(spark, data_dir, replace(CLASSIFIERS["random_forest"], **limits))
 
 
-def fit_unbagged_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_unbagged_forest(spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
     """Closure probabilities from 100 randomised trees that each see all rows."""
-    return _holdout(spark, data_dir, CLASSIFIERS["unbagged_forest"])
+    return _holdout(spark, data_dir, replace(CLASSIFIERS["unbagged_forest"], **limits))
 
 
-def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_decision_tree(spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
     """Closure probabilities from one fully grown tree."""
-    return _holdout(spark, data_dir, CLASSIFIERS["decision_tree"])
+    return _holdout(spark, data_dir, replace(CLASSIFIERS["decision_tree"], **limits))
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,17 @@ from panelrisk.ml.classifiers import CLASSIFIERS, LIVE_CLASSIFIERS, Classifier
 from panelrisk.ml.comparison import compare
 from panelrisk.ml.metrics import METRICS
 from panelrisk.ml.model import AS_IS, ClosureModel, Preparation
-from panelrisk.ml.tuning import BOOSTED_GRID, LOGISTIC_GRID, TUNING_PREPARATION, Grid, grid_search, search_schema
+from panelrisk.ml.tuning import (
+    BOOSTED_GRID,
+    LOGISTIC_GRID,
+    STANDARD_GRIDS,
+    TUNING_PREPARATION,
+    Grid,
+    grid_search,
+    search_schema,
+)
 from panelrisk.ml.validation import FOLD_TABLE_SCHEMA, Experiment, fold_table
-from panelrisk.operators.scorecard import fit_scorecard
+from panelrisk.operators.scorecard import ScorecardSpec, fit_scorecard
 from panelrisk.plans import modelling
 from panelrisk.queries.folder import SCORED_MONTHS, DataFolder, scratch_table, unless_too_few_rows
 from panelrisk.runtime import local_frame, scratch_path
@@ -23,11 +31,6 @@ from panelrisk.sources.table import write_table
 
 Candidates = Mapping[str, Classifier]
 
-# The standard boosted grid grows some 170,000 trees and is a job of hours (``panelrisk tune``). The
-# queries search these six settings unless they are given another grid.
-QUICK_BOOSTED_GRID = replace(BOOSTED_GRID, values={"trees": (20, 40, 60), "depth": (3,), "rate": (0.03, 0.1)})
-QUICK_GRIDS: Mapping[str, Grid] = {"logistic": LOGISTIC_GRID, "boosted_trees": QUICK_BOOSTED_GRID}
-
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on four stratified folds, with filter and balancing fitted inside each."""
@@ -43,8 +46,8 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold metrics and training time of the closed-form classifiers: a quick first look at a panel."""
     names = ("ridge", "naive_bayes", "linear_discriminant", "quadratic_discriminant")
-    train, test = DataFolder(spark, data_dir).train_and_test()
-    return compare(train, test, {name: CLASSIFIERS[name] for name in names}).fold_means()
+    train, _ = DataFolder(spark, data_dir).train_and_test()
+    return compare(train, None, {name: CLASSIFIERS[name] for name in names}).fold_means()
 
 
 def compare_candidates(spark: SparkSession, data_dir: str, candidates: Candidates = LIVE_CLASSIFIERS) -> DataFrame:
@@ -58,6 +61,14 @@ def compare_all_candidates(spark: SparkSession, data_dir: str, candidates: Candi
     return leaderboard.withColumns({metric: F.round(metric, 4) for metric in METRICS})
 
 
+def train_and_save_candidates(
+    spark: SparkSession, data_dir: str, candidates: Candidates = LIVE_CLASSIFIERS, path: str | None = None
+) -> DataFrame:
+    """Train the live classifiers in turn and save them; each one's own training time and its reloaded test AUC."""
+    train, test = DataFolder(spark, data_dir).train_and_test()
+    return modelling.train_and_save(train, test, path or scratch_path(spark, "models"), candidates)
+
+
 def select_and_explain(spark: SparkSession, data_dir: str, candidates: Candidates = LIVE_CLASSIFIERS) -> DataFrame:
     """The features of the live classifier with the best test recall, by permutation importance."""
     return modelling.select_and_explain(DataFolder(spark, data_dir).base_year(), classifiers=candidates).report()
@@ -68,12 +79,14 @@ def score_with_selected_features(
 ) -> DataFrame:
     """Every company-month's score from a scorecard over the features that the best classifier needs.
 
-    ``model`` names that classifier, and ``features`` lists the features by falling importance.
+    ``model`` names that classifier, and ``features`` lists the features by falling importance. If no
+    feature matters to any classifier, the standard features are used and ``model`` is null.
     """
     folder = DataFolder(spark, data_dir)
     selection = modelling.select_and_explain(folder.base_year(), classifiers=candidates)
-    spec, winner, dataset = selection.scorecard_spec(), selection.comparison.winner, folder.scoring_dataset()
-    chosen_by = F.lit(winner and winner.name).cast("string").alias("model")
+    useful, dataset = selection.useful_features, folder.scoring_dataset()
+    spec = ScorecardSpec(useful) if useful else ScorecardSpec()
+    chosen_by = F.lit(selection.comparison.winner.name if useful else None).cast("string").alias("model")
     features = F.lit(",".join(spec.features)).alias("features")
     return fit_scorecard(dataset, spec).score(dataset).select(*MATCH_KEY, LABEL, "final_score", chosen_by, features)
 
@@ -103,12 +116,12 @@ def grid_search_logistic(spark: SparkSession, data_dir: str, grid: Grid = LOGIST
     return _searched(spark, data_dir, grid)
 
 
-def grid_search_boosted(spark: SparkSession, data_dir: str, grid: Grid = QUICK_BOOSTED_GRID) -> DataFrame:
+def grid_search_boosted(spark: SparkSession, data_dir: str, grid: Grid = BOOSTED_GRID) -> DataFrame:
     """Fold recalls of the untuned boosted trees and of each setting of the grid."""
     return _searched(spark, data_dir, grid)
 
 
-def tune_and_finalize(spark: SparkSession, data_dir: str, grids: Mapping[str, Grid] = QUICK_GRIDS) -> DataFrame:
+def tune_and_finalize(spark: SparkSession, data_dir: str, grids: Mapping[str, Grid] = STANDARD_GRIDS) -> DataFrame:
     """Tune logistic regression and boosted trees, test both, and refit the one with the higher recall."""
     train, test = DataFolder(spark, data_dir).train_and_test()
     return unless_too_few_rows(

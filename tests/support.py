@@ -1,5 +1,6 @@
 """Helpers for building small frames and comparing results."""
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -95,3 +96,33 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan after the frame has run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def event_log(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Record Spark's events during the block. The list is filled when it ends."""
+    jvm, context, events = spark._jvm, spark.sparkContext._jsc.sc(), []
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    uri, attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener("events", attempt, uri, conf)
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events += map(json.loads, (folder / "events").read_text().splitlines())
+
+
+def scanned_locations(events: list[dict]) -> list[str]:
+    """The location of a file scan, once for each stage in which it read rows."""
+    counters, pending = {}, [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    while pending:
+        node = pending.pop()
+        pending += node["children"]
+        if location := node["metadata"].get("Location"):
+            counters |= {each["accumulatorId"]: location for each in node["metrics"] if "output rows" in each["name"]}
+    stages = [event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted"]
+    return [counters[each["ID"]] for stage in stages for each in stage["Accumulables"] if each["ID"] in counters]

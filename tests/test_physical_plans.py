@@ -1,14 +1,17 @@
 """What the plans read and shuffle, and how they treat a hot key."""
 
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from panelrisk.functions.months import Months
+from panelrisk.ml.metrics import area_under_roc
+from panelrisk.ml.oversampling import smote
 from panelrisk.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, hot_keys, salted_join
 from panelrisk.operators.registry import load_registry
-from panelrisk.queries import panel, standing
-from tests.support import executed_plan, many_partitions, rows_of, settings
+from panelrisk.queries import mart, panel, scorecard, standing
+from tests.support import event_log, executed_plan, many_partitions, rows_of, scanned_locations, settings
 
 
 def test_scoring_is_a_single_pass_without_shuffle_join_or_python(small):
@@ -33,6 +36,41 @@ def test_the_mart_shuffles_wide_registry_rows_once(spark, small):
     assert re.search(r"Join \[company_id#\d+, ym#\d+, industry#\d+\]", plan).start() == plan.index("Join [")
 
 
+def test_the_mart_reads_the_panel_four_times_and_the_registry_twice_and_writes_a_file_a_month(spark, small, tmp_path):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}), event_log(spark, tmp_path) as events:
+        rows = mart.score_mart(spark, small.path)
+    scans = Counter(re.findall(r"(\w+)\.parquet", " ".join(scanned_locations(events))))
+    assert scans == {"feature_panel": 4, "company_registry": 2, "workplace_master": 1}
+    assert len(rows.inputFiles()) == 12
+
+
+def test_the_roc_area_shuffles_its_rows_once_and_then_only_totals(spark, small):
+    plan = executed_plan(scorecard.roc_auc(spark, small.path)).split("== Initial Plan ==")[0]
+    shuffled = re.findall(r"Exchange \w+partitioning.*\n(.*)", plan)
+    assert ["partial_" in child for child in shuffled] == [True, True, False]
+
+
+def largest_shuffle_read(events):
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
+def test_a_score_that_half_of_the_rows_share_is_split_over_tasks(spark, tmp_path):
+    rows = spark.range(0, 60_000, 1, 24).selectExpr("if(id % 2 = 0, 7, id) AS score", "id % 3 DIV 2 AS is_closed")
+    with many_partitions(spark), event_log(spark, tmp_path) as events:
+        area_under_roc(rows).collect()
+    assert largest_shuffle_read(events) < 20_000
+
+
+def test_a_minority_that_mostly_lies_on_one_point_is_split_over_tasks(spark, tmp_path):
+    rows = spark.range(0, 42_000, numPartitions=12).selectExpr(
+        "string(id) AS company_id", "202201 AS ym", "double(if(id < 900, 0, id)) AS x", "int(id < 1000) AS is_closed"
+    )
+    with many_partitions(spark), event_log(spark, tmp_path) as events:
+        assert smote(rows, ["x"], k=1).where("is_synthetic AND x = 0").count() > 35_000
+    assert largest_shuffle_read(events) < 15_000
+
+
 def test_a_company_with_a_third_of_the_registry_is_split_over_tasks(spark):
     rows = spark.range(0, 60_000, numPartitions=12).selectExpr(
         "lpad(if(id % 3 = 0, 1, id), 10, '0') AS company_id", "202401 AS ym", "sha2(string(id), 256) AS industry"

@@ -20,10 +20,11 @@ from panelrisk.ml.classifiers.linear import LinearScore
 from panelrisk.ml.comparison import compare
 from panelrisk.ml.importance import permutation_importance
 from panelrisk.ml.imputation import FillMissing
+from panelrisk.ml.metrics import evaluate
 from panelrisk.ml.model import ClosureModel, Preparation
-from panelrisk.ml.tuning import BOOSTED_GRID, LOGISTIC_GRID, Grid, grid_search
+from panelrisk.ml.tuning import BOOSTED_GRID, LOGISTIC_GRID, STANDARD_GRIDS, Grid, grid_search
 from panelrisk.ml.validation import Experiment, fold_table
-from panelrisk.plans.modelling import tune_and_finalize
+from panelrisk.plans.modelling import train_and_save, tune_and_finalize
 from panelrisk.runtime import run_concurrently
 from tests.samples import FEATURES, labelled_rows
 from tests.support import many_partitions, rows_of
@@ -109,6 +110,16 @@ def test_a_failing_candidate_is_reported_last_and_the_others_go_on(train, later)
     assert broken.failure == "RuntimeError: no luck"
 
 
+def test_candidates_are_timed_in_turn_and_saved_unless_they_fail(spark, train, later, tmp_path):
+    candidates = {"ridge": Ridge(), "broken": Broken(), "bayes": NaiveBayes()}
+    ridge, broken, bayes = train_and_save(train, later, str(tmp_path), candidates, UNBALANCED).collect()
+    times = [second for row in (ridge, broken, bayes) for second in (row.start_second, row.end_second)]
+    assert times == sorted(times) and ridge.train_seconds == round(times[1] - times[0], 2) > 0
+    assert (broken.run_no, broken.train_seconds, broken.auc) == (2, None, None) and ridge[2:6] == (400, 300, 400, 4)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["bayes", "ridge"]
+    assert evaluate(ClosureModel.load(spark, str(tmp_path / "bayes")).transform(later)).auc == pytest.approx(bayes.auc)
+
+
 def test_without_closures_every_candidate_fails(train, later):
     comparison = compare(train.where("is_closed = 0"), later, {"ridge": Ridge()}, UNBALANCED)
     assert comparison.winner is None and "too few" in comparison.candidates[0].failure
@@ -129,7 +140,7 @@ def test_the_baseline_stays_unless_a_setting_beats_it(experiment):
 
 def test_the_first_trees_of_a_long_run_are_the_short_run(experiment):
     short = BoostedTrees(trees=2, depth=2, row_share=0.7, feature_share=0.7)
-    search = grid_search(experiment, Grid(short, {"trees": [4]}))
+    search = grid_search(experiment, Grid(short, {"trees": [4]}), "auc")
     assert search.results["baseline"] == experiment.cross_validate(short)[1] != search.results["trees=4"]
 
 
@@ -143,6 +154,13 @@ def test_tuning_refits_the_winner_on_all_rows(train, later):
     assert tuning.final_model.transform(later).count() == 300
 
 
+def test_the_grid_listed_first_wins_a_tie_and_a_recall_search_takes_no_roc_area(train, later):
+    assert next(iter(STANDARD_GRIDS)) == "logistic"
+    tuning = tune_and_finalize(train, later, dict.fromkeys(STANDARD_GRIDS, Grid(Ridge(), {})), UNBALANCED, n_folds=2)
+    assert tuning.winner == "logistic"
+    assert [fold.evaluation.auc for fold in tuning.tuned["logistic"].search.results["baseline"]] == [None, None]
+
+
 def test_importance_is_zero_for_ignored_inputs_and_the_same_in_any_input_order(spark, train):
     fill = FillMissing(dict.fromkeys(FEATURES, 0.0), {})
     model = ClosureModel(fill, (), LinearScore({"signal": 1.0}, -0.5), 400)
