@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.cli.options import Commands
-from panelrisk.queries import checks, classifiers, mart, panel, preparation, scorecard, selection, standing
+from panelrisk.queries import checks, classifiers, mart, monitoring, panel, preparation, scorecard, selection, standing
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``(spark, data_dir)`` in :mod:`panelrisk.queries`, by name."""
     return {
         name: function
-        for module in (panel, checks, scorecard, standing, mart, preparation, classifiers, selection)
+        for module in (panel, checks, scorecard, standing, mart, preparation, classifiers, selection, monitoring)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }

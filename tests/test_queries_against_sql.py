@@ -5,14 +5,22 @@ from functools import partial
 import pytest
 
 from panelrisk.cli.reports import ready_made_queries
-from panelrisk.queries import checks_sql, mart_sql, panel_sql, preparation_sql, scorecard_sql, standing_sql
+from panelrisk.queries import (
+    checks_sql,
+    mart_sql,
+    monitoring_sql,
+    panel_sql,
+    preparation_sql,
+    scorecard_sql,
+    standing_sql,
+)
 from tests.support import assert_matches_sql, started
 
 QUERIES = ready_made_queries()
 STATEMENTS = {
     name: getattr(module, name.upper())
     for name in QUERIES
-    for module in (checks_sql, mart_sql, panel_sql, preparation_sql, scorecard_sql, standing_sql)
+    for module in (checks_sql, mart_sql, monitoring_sql, panel_sql, preparation_sql, scorecard_sql, standing_sql)
     if hasattr(module, name.upper())
 }
 
