@@ -91,7 +91,8 @@ def with_census(
 
     asked = map_groups(blocks.rows, "block", blocks.n_tasks, ask, "block int, bucket int, keys binary, details binary")
     answered = map_groups(asked, "bucket", blocks.n_tasks, _answer, "block int, bucket int, answer binary")
-    texts, answers = (side.repartitionById(blocks.n_tasks, "block").groupBy("block") for side in (blocks.rows, answered))
+    texts = blocks.rows.repartitionById(blocks.n_tasks, "block").groupBy("block")
+    answers = answered.repartitionById(blocks.n_tasks, "block").groupBy("block")
     return texts.cogroup(answers).applyInArrow(finish, schema)
 
 
@@ -117,7 +118,7 @@ class _Tally:
         buckets, keys = self._buckets[self._sent], self._keys.astype("<u4")[self._sent]
         holders, counts = self._holders[self._sent], np.where(self._is_shared, self._times, 1)[self._sent]
         bounds = run_bounds(buckets)
-        details = [_packed(np.diff(holders[start:end], prepend=0), counts[start:end]) for start, end in pairwise(bounds)]
+        details = [_packed(np.diff(holders[low:high], prepend=0), counts[low:high]) for low, high in pairwise(bounds)]
         return [block] * len(details), buckets[bounds[:-1]], Ragged(keys, bounds).to_arrow(), details
 
     def census(self, answers: pa.Table) -> Census:

@@ -147,4 +147,5 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
     leaking = broadcast_if_small(find_leaks(docs, benchmark, rules).select("doc_id", "row_key").distinct())
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]) & (row_key(docs) == leaking["row_key"]), "anti")
+    same_row = docs["doc_id"].eqNullSafe(leaking["doc_id"]) & (row_key(docs) == leaking["row_key"])
+    return docs.join(leaking, same_row, "left_anti")

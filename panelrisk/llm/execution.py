@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from panelrisk.llm.arrays import portions
 from panelrisk.runtime import scratch_path
-from panelrisk.session import tune
+from panelrisk.session import setting, tune
 
 BATCH_BYTES = 2**20
 TASK_BYTES = 32 * 2**20
@@ -142,11 +142,6 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     # Nothing reads the shuffles behind a written table again, so Spark may free them at once.
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.option("parquet.block.size", TASK_BYTES // 2).parquet(path, compression="zstd")
-    finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

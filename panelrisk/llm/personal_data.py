@@ -92,7 +92,11 @@ def find_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TRAN
     A null or empty text has no spans. Every row is kept with all its columns, except that one of that name is
     replaced.
     """
-    return with_text_columns(docs, lambda texts: [[find_spans(text, transducers) for text in texts.to_pylist()]], _SPANS)
+
+    def find(texts: pa.Array) -> Columns:
+        return [[find_spans(text, transducers) for text in texts.to_pylist()]]
+
+    return with_text_columns(docs, find, _SPANS)
 
 
 def mask_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TRANSDUCERS) -> DataFrame:

@@ -113,7 +113,8 @@ def keep_strongest(scored: DataFrame, drop_share: float) -> DataFrame:
     rank = min(int(drop_share * n_rows), n_rows - 1)
     # Each pass counts the remaining range in equal bins, and goes on with the bin that holds the rank.
     while low != high:
-        bins = scored.where(strength.between(low, high)).groupBy(F.floor((strength - low) / (high - low) * _SEARCH_BINS))
+        bin_no = F.floor((strength - low) / (high - low) * _SEARCH_BINS)
+        bins = scored.where(strength.between(low, high)).groupBy(bin_no)
         for _, low, high, n_rows in sorted(bins.agg(*summary).collect()):
             if rank < n_rows:
                 break

@@ -83,7 +83,8 @@ def judge_documents(
     rows = stored(text_statistics(docs)).selectExpr(
         "*", f"{fails} AS base_failed", f"if(base_failed, NULL, array({', '.join(_COORDINATES)})) AS point"
     )
-    points = rows.where("NOT base_failed").selectExpr(f"explode(array({_OWN_GROUP}, {_LANGUAGE_GROUP})) AS group", "point")
+    in_both_groups = f"explode(array({_OWN_GROUP}, {_LANGUAGE_GROUP})) AS group"
+    points = rows.where("NOT base_failed").selectExpr(in_both_groups, "point")
     estimates = fit_robust_estimates(points, list(_COORDINATES.values())).where(F.col("n_rows") >= min_group)
 
     grouped = (

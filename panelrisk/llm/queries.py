@@ -76,8 +76,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a ranker learned from the labels of four fifths of the ids."""
     held_out = _held_out(n_folds=5, fold=0)
     ranked = rank_by_labels(read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.3).cast("int")
-    return ranked.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "strength", "kept")
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return ranked.select("doc_id", held_out.alias("held_out"), "score", predicted, "strength", "kept")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

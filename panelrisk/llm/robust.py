@@ -61,10 +61,10 @@ def fit_robust_estimates(
 
 def with_distance(points: DataFrame, estimates: DataFrame, n_coordinates: int) -> DataFrame:
     """Add each group's estimate and the squared Mahalanobis ``distance`` from it; nulls where there is none."""
-    whitened = [
-        f"(point[{i}] - centre[{i}]{''.join(f' - factor[{i}][{j}] * z{j}' for j in range(i))}) / factor[{i}][{i}] AS z{i}"
-        for i in range(n_coordinates)
-    ]
+    whitened = []
+    for i in range(n_coordinates):
+        explained = "".join(f" - factor[{i}][{j}] * z{j}" for j in range(i))
+        whitened.append(f"(point[{i}] - centre[{i}]{explained}) / factor[{i}][{i}] AS z{i}")
     names = [f"z{i}" for i in range(n_coordinates)]
     distance = " + ".join(f"{name} * {name}" for name in names)
     return points.join(estimates, "group", "left").selectExpr("*", *whitened, f"{distance} AS distance").drop(*names)
@@ -84,7 +84,8 @@ def _from_quartiles(points: DataFrame, floors: Sequence[float]) -> DataFrame:
 def _concentrate(measured: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
     size = len(floors)
     pairs = [(i, j) for i in range(size) for j in range(i + 1)]
-    moments = {f"m{i}": f"point[{i}]" for i in range(size)} | {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in pairs}
+    moments = {f"m{i}": f"point[{i}]" for i in range(size)}
+    moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in pairs}
     keys = ["group", "n_rows", "previous"]
     # The ring in which the support ends counts in proportion.
     inside = F.ceil(support * F.col("n_rows")) - total_so_far("n", keys, ["ring"]) + F.col("n")

@@ -44,7 +44,8 @@ def write_token_files(
         return batch["doc_id"], encoder.encode(batch["text"]).to_arrow()
 
     with workspace(spark) as store:
-        ids = store(map_batches(ids_and_texts(docs), tokenize, "doc_id long, ids binary", "text", TOKENIZER_BATCH_BYTES))
+        texts = ids_and_texts(docs)
+        ids = store(map_batches(texts, tokenize, "doc_id long, ids binary", batch_bytes=TOKENIZER_BATCH_BYTES))
         counts = _count_ids(ids, encoder.dtype, encoder.n_ids)
         code = HuffmanCode(code_lengths(counts, max_code_bits), block_tokens)
         n_shards = min(_MOST_SHARDS, tasks_for_bytes(spark, int(counts @ code.lengths) // 8))
