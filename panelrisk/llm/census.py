@@ -3,6 +3,9 @@
 Documents are dealt into blocks by hash. Each block tallies its keys and sends every distinct one, in one packed
 message for each bucket of keys, to be counted over the corpus. The answers come back in the order of the
 message. However often a key occurs, it thus travels once for each block.
+
+With so many buckets that messages would hold only a few keys, blocks write to relays instead. A relay tallies one
+lane of buckets for a squad of blocks, so nobody writes to more than about the square root of the buckets.
 """
 
 import math
@@ -26,6 +29,10 @@ BLOCK_BYTES_SETTING = "spark.panelrisk.blockBytes"
 _BLOCK_BYTES = 4 * 2**20
 # A bucket gets one key for this many bytes of a block.
 _BYTES_PER_KEY = 6
+_LEAST_KEYS_PER_MESSAGE = 32
+
+_MESSAGES = "sender int, receiver int, keys binary, details binary"
+_ANSWERS = "sender int, receiver int, answer binary"
 
 
 class Marks(Protocol):
@@ -53,6 +60,7 @@ class Blocks(NamedTuple):
     """Keyed texts with the number of their ``block``."""
 
     rows: DataFrame
+    block_bytes: int
     n_blocks: int
     n_tasks: int
 
@@ -64,7 +72,7 @@ def deal_into_blocks(texts: DataFrame) -> Blocks:
     n_tasks, block_bytes = tasks_for_bytes(spark, n_bytes), int(spark.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
     rows = texts.withColumn("block", F.pmod("row_key", F.lit(n_blocks)).cast("int"))
-    return Blocks(rows, n_blocks, min(n_tasks, n_blocks))
+    return Blocks(rows, block_bytes, n_blocks, min(n_tasks, n_blocks))
 
 
 def with_census(
@@ -78,73 +86,129 @@ def with_census(
 
     ``mark`` runs twice on each block and must give the same both times. ``keys_per_byte`` sizes the buckets.
     """
-    n_buckets = max(blocks.n_tasks, math.ceil(blocks.n_blocks * keys_per_byte * _BYTES_PER_KEY))
-    layout = arrow_schema(schema)
+    cores = blocks.rows.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(cores, math.ceil(blocks.n_blocks * keys_per_byte * _BYTES_PER_KEY))
+    n_tasks, n_lanes = blocks.n_tasks, math.isqrt(n_buckets - 1) + 1
+    is_direct = blocks.block_bytes * keys_per_byte / n_buckets >= _LEAST_KEYS_PER_MESSAGE
+    if is_direct:
+        first = last = _Hop(n_buckets, blocks.n_blocks, "<u4", from_blocks=True)
+    else:
+        first = _Hop(n_lanes, math.ceil(blocks.n_blocks / n_lanes), "<u8", from_blocks=True)
+        last = _Hop(n_lanes**2, n_lanes**2, "<u4", from_blocks=False)
 
     def ask(block: pa.Table) -> Iterator[Columns]:
-        yield _Tally(mark(_in_order(block)), n_buckets).messages(block["block"][0].as_py())
+        marks = mark(_in_order(block))
+        yield _Tally(first, marks.keys, marks.holders).messages(block["block"][0].as_py())
+
+    def pass_on(messages: pa.Table) -> Iterator[Columns]:
+        yield _Tally(last, *first.opened(messages)).messages(messages["receiver"][0].as_py())
+
+    def answer(messages: pa.Table) -> Iterator[Columns]:
+        yield last.replies(messages, _count(*last.opened(messages)))
+
+    def pass_back(messages: pa.Table, answers: pa.Table) -> Iterator[Columns]:
+        yield first.replies(messages, _Tally(last, *first.opened(messages)).census(answers))
 
-    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def finish(block: pa.Table, answers: pa.Table) -> Iterable[Columns]:
         block = _in_order(block)
         marks = mark(block)
-        return arrow_table(use(block, marks, _Tally(marks, n_buckets).census(answers)), layout)
-
-    asked = map_groups(blocks.rows, "block", blocks.n_tasks, ask, "block int, bucket int, keys binary, details binary")
-    answered = map_groups(asked, "bucket", blocks.n_tasks, _answer, "block int, bucket int, answer binary")
-    texts = blocks.rows.repartitionById(blocks.n_tasks, "block").groupBy("block")
-    answers = answered.repartitionById(blocks.n_tasks, "block").groupBy("block")
-    return texts.cogroup(answers).applyInArrow(finish, schema)
+        return use(block, marks, _Tally(first, marks.keys, marks.holders).census(answers))
+
+    asked = map_groups(blocks.rows, "block", n_tasks, ask, _MESSAGES)
+    arrived = asked if is_direct else map_groups(asked, "receiver", n_tasks, pass_on, _MESSAGES)
+    answered = map_groups(arrived, "receiver", n_tasks, answer, _ANSWERS)
+    if not is_direct:
+        answered = _with_answers(asked, "receiver", answered, n_tasks, pass_back, _ANSWERS)
+    return _with_answers(blocks.rows, "block", answered, n_tasks, finish, schema)
+
+
+def _with_answers(
+    rows: DataFrame,
+    key: str,
+    answers: DataFrame,
+    n_tasks: int,
+    function: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Hand each group of ``rows`` the answers to its messages. Spark reuses the shuffle that first formed it."""
+    layout, senders = arrow_schema(schema), answers.repartitionById(n_tasks, "sender").groupBy("sender")
+    groups = rows.repartitionById(n_tasks, key).groupBy(key).cogroup(senders)
+    return groups.applyInArrow(lambda group, own: arrow_table(function(group, own), layout), schema)
 
 
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
 
 
+class _Hop(NamedTuple):
+    """A leg of the keys' way. Each ``squad`` of senders has ``fan_out`` receivers, chosen by a key's high half."""
+
+    fan_out: int
+    squad: int
+    key_type: str
+    from_blocks: bool
+
+    def opened(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of all messages, a name of a holder for each that is valid beyond its block, and its count."""
+        keys = Ragged.from_arrow(messages["keys"], self.key_type)
+        details = [_unpacked(packed) for packed in messages["details"].to_pylist()]
+        holders = np.concatenate([np.cumsum(steps, dtype=np.uint32) for steps, _ in details])
+        if self.from_blocks:
+            holders = mix(np.repeat((messages["sender"].to_numpy().astype(np.int64) + 1) << 32, keys.lengths) + holders)
+        return keys.values, holders.astype(np.uint32), np.concatenate([counts for _, counts in details])
+
+    def replies(self, messages: pa.Table, census: Census) -> Columns:
+        """One answer for each message, from the census of their :meth:`opened` keys."""
+        bounds = Ragged.from_arrow(messages["keys"], self.key_type).bounds
+        answers = [_packed(census.counts[low:high], census.owners[low:high]) for low, high in pairwise(bounds)]
+        return messages["sender"], messages["receiver"], answers
+
+
 class _Tally:
-    """The distinct keys of a block. The high half of a key picks its bucket, and the low half is sent."""
+    """The distinct keys of a block or, with their ``counts`` so far, of a relay."""
 
-    def __init__(self, marks: Marks, n_buckets: int) -> None:
-        self._order = np.argsort(marks.keys)
-        keys, holders = marks.keys[self._order], marks.holders.astype(np.int32)[self._order]
+    def __init__(self, hop: _Hop, keys: np.ndarray, holders: np.ndarray, counts: np.ndarray | None = None) -> None:
+        self._hop, self._order = hop, np.argsort(keys)
+        keys, holders = keys[self._order], holders.astype(np.uint32)[self._order]
         bounds = run_bounds(keys)
         self._keys, self._times = keys[bounds[:-1]], np.diff(bounds).astype(np.int32)
         self._holders = np.minimum.reduceat(holders, bounds[:-1])
-        self._is_shared = self._holders != np.maximum.reduceat(holders, bounds[:-1])
-        self._buckets = (self._keys >> 32).astype(np.uint32) % np.uint32(n_buckets)
+        if counts is None:
+            self._counts = np.where(self._holders == np.maximum.reduceat(holders, bounds[:-1]), 1, self._times)
+        else:
+            self._counts = _totals(counts[self._order], bounds)
+        self._targets = (self._keys >> 32).astype(np.uint32) % np.uint32(hop.fan_out)
         # In the order of their holders, neighbouring keys get like answers, which compress well.
-        self._sent = stable_order(self._buckets.astype(np.int64) * (holders.max(initial=0) + 1) + self._holders)
+        self._sent = stable_order(self._targets.astype(np.int64) * (int(holders.max(initial=0)) + 1) + self._holders)
 
-    def messages(self, block: int) -> Columns:
-        buckets, keys = self._buckets[self._sent], self._keys.astype("<u4")[self._sent]
-        holders, counts = self._holders[self._sent], np.where(self._is_shared, self._times, 1)[self._sent]
-        bounds = run_bounds(buckets)
+    def messages(self, sender: int) -> Columns:
+        targets, holders, counts = self._targets[self._sent], self._holders[self._sent], self._counts[self._sent]
+        bounds = run_bounds(targets)
+        receivers = sender // self._hop.squad * self._hop.fan_out + targets[bounds[:-1]]
+        keys = Ragged(self._keys.astype(self._hop.key_type)[self._sent], bounds).to_arrow()
         details = [_packed(np.diff(holders[low:high], prepend=0), counts[low:high]) for low, high in pairwise(bounds)]
-        return [block] * len(details), buckets[bounds[:-1]], Ragged(keys, bounds).to_arrow(), details
+        return [sender] * len(details), receivers, keys, details
 
     def census(self, answers: pa.Table) -> Census:
-        as_sent = np.hstack([np.empty((2, 0), "<u4"), *map(_unpacked, answers.sort_by("bucket")["answer"].to_pylist())])
+        packed = answers.sort_by("receiver")["answer"].to_pylist()
+        as_sent = np.hstack([np.empty((2, 0), "<u4"), *map(_unpacked, packed)])
         place, of_key = np.empty(len(self._sent), np.int32), np.empty(len(self._order), np.int32)
         place[self._sent] = np.arange(as_sent.shape[1])
         of_key[self._order] = np.repeat(place, self._times)
         return Census(as_sent[0][of_key], as_sent[1][of_key])
 
 
-def _answer(messages: pa.Table) -> Iterator[Columns]:
-    keys = Ragged.from_arrow(messages["keys"], "<u4")
-    details = [_unpacked(packed) for packed in messages["details"].to_pylist()]
-    holders = np.concatenate([np.cumsum(steps, dtype=np.int64) for steps, _ in details])
-    names = mix(np.repeat(messages["block"].to_numpy().astype(np.int64) + 1 << 32, keys.lengths) + holders)
-
-    order = stable_order(keys.values)
-    bounds = run_bounds(keys.values[order])
-    totals = np.add.reduceat(np.concatenate([counts for _, counts in details])[order], bounds[:-1], dtype=np.int64)
-    owners = np.minimum.reduceat(names.astype(np.uint32)[order], bounds[:-1]) * (totals > 1)
-    counts = np.minimum(totals, 2**32 - 1).astype(np.uint32) * (totals > 1)
-
+def _count(keys: np.ndarray, holders: np.ndarray, counts: np.ndarray) -> Census:
+    order = stable_order(keys)
+    bounds = run_bounds(keys[order])
+    totals, owners = _totals(counts[order], bounds), np.minimum.reduceat(holders[order], bounds[:-1])
     distinct = np.empty(len(order), np.int32)
     distinct[order] = np.repeat(np.arange(len(totals), dtype=np.int32), np.diff(bounds))
-    answers = [_packed(counts[asked], owners[asked]) for asked in Ragged(distinct, keys.bounds)]
-    yield messages["block"], messages["bucket"], answers
+    return Census((totals * (totals > 1))[distinct], (owners * (totals > 1))[distinct])
+
+
+def _totals(counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.minimum(np.add.reduceat(counts, bounds[:-1], dtype=np.int64), 2**32 - 1).astype(np.uint32)
 
 
 def _packed(first: np.ndarray, second: np.ndarray) -> bytes:

@@ -18,6 +18,7 @@ from panelrisk.session import setting, tune
 
 BATCH_BYTES = 2**20
 TASK_BYTES = 32 * 2**20
+_MOST_TASKS = 50_000
 # What a row costs besides its text, so that a crowd of empty rows has a size too.
 ROW_BYTES = 64
 
@@ -114,8 +115,8 @@ def with_text_columns(docs: DataFrame, function: Callable[[pa.Array], Columns],
 
 
 def tasks_for_bytes(spark: SparkSession, n_bytes: int) -> int:
-    """Enough tasks for all cores, and for none to get more than about :data:`TASK_BYTES`."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / TASK_BYTES))
+    """Enough tasks for all cores, of about :data:`TASK_BYTES` each until a shuffle would have too many blocks."""
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(n_bytes / TASK_BYTES), _MOST_TASKS))
 
 
 def bounded_sample(rows: DataFrame, limit: int, draw: Column) -> DataFrame:

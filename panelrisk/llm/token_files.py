@@ -22,8 +22,6 @@ from panelrisk.sources.files import Folder
 
 _MANIFEST = "manifest.json"
 _CODED = "doc_id long, n_tokens long, data binary, checkpoints array<long>, shard int"
-# Keeps the manifest small. Beyond this many, shards grow instead.
-_MOST_SHARDS = 50_000
 
 
 def write_token_files(
@@ -48,7 +46,7 @@ def write_token_files(
         ids = store(map_batches(texts, tokenize, "doc_id long, ids binary", batch_bytes=TOKENIZER_BATCH_BYTES))
         counts = _count_ids(ids, encoder.dtype, encoder.n_ids)
         code = HuffmanCode(code_lengths(counts, max_code_bits), block_tokens)
-        n_shards = min(_MOST_SHARDS, tasks_for_bytes(spark, int(counts @ code.lengths) // 8))
+        n_shards = tasks_for_bytes(spark, int(counts @ code.lengths) // 8)
         in_order = Window.partitionBy("shard").orderBy(F.asc_nulls_last("doc_id"), "data")
         so_far = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         (
