@@ -23,8 +23,7 @@ _COORDINATES = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 _VISIBLE = r"[^\x20\x09-\x0D]"
-_OWN_GROUP = "named_struct('lang', lang, 'source', source, 'pooled', false)"
-_LANGUAGE_GROUP = "named_struct('lang', lang, 'source', string(NULL), 'pooled', true)"
+_OWN_GROUP, _LANGUAGE_GROUP = "to_json(array(lang, source))", "to_json(array(lang))"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -85,11 +84,12 @@ def judge_documents(
     )
     in_both_groups = f"explode(array({_OWN_GROUP}, {_LANGUAGE_GROUP})) AS group"
     points = rows.where("NOT base_failed").selectExpr(in_both_groups, "point")
-    estimates = fit_robust_estimates(points, list(_COORDINATES.values())).where(F.col("n_rows") >= min_group)
+    estimates = fit_robust_estimates(points, list(_COORDINATES.values()))
+    estimates = estimates._replace(rows=estimates.rows.where(F.col("n_rows") >= min_group))
 
     grouped = (
-        rows.withColumn("group", F.expr(_OWN_GROUP))
-        .join(estimates.selectExpr("group", "true AS is_large"), "group", "left")
+        estimates._replace(rows=estimates.rows.selectExpr("group", "true AS is_large"))
+        .attach(rows.withColumn("group", F.expr(_OWN_GROUP)), ["group"], "left")
         .withColumn("group", F.expr(f"if(is_large, group, {_LANGUAGE_GROUP})"))
     )
     is_outlier = F.col("distance") > chi_square_quantile(1 - tail, len(_COORDINATES))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.errors import ConfigurationError
 from panelrisk.functions.sqltext import double
-from panelrisk.operators.joins import broadcast_if_small
+from panelrisk.operators.joins import Lookup
 from panelrisk.operators.positions import total_so_far
 
 # Rings of squared distance are about one part in this many wide.
@@ -42,32 +42,34 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 def fit_robust_estimates(
     points: DataFrame, floors: Sequence[float], support: float = 0.75, max_steps: int = 8
-) -> DataFrame:
+) -> Lookup:
     """For each ``group``, the centre and covariance of the tightest ``support`` share of its ``point`` arrays.
 
     The square of a coordinate's floor is added to its variance, so that a coordinate which is constant in most
     rows leaves the covariance regular. The result has ``n_rows``, ``centre``, ``log_determinant`` and
-    ``factor``, the rows of the covariance's Cholesky factor, and is ready for :func:`with_distance`.
+    ``factor``, the lower triangle of the covariance's Cholesky factor row by row.
     """
     if not 0.5 <= support < 1 or min(floors) <= 0:
         raise ConfigurationError("the support must lie in [0.5, 1), and floors must be positive")
-    estimates = broadcast_if_small(_from_quartiles(points, floors))
+    estimates = Lookup.of(_from_quartiles(points, floors))
     for _ in range(max_steps):
-        estimates = broadcast_if_small(_concentrate(with_distance(points, estimates, len(floors)), floors, support))
-        if estimates.where(F.abs(F.col("log_determinant") - F.col("previous")) > _SETTLED).isEmpty():
+        estimates = Lookup.of(_concentrate(with_distance(points, estimates, len(floors)), floors, support))
+        if estimates.rows.where(F.abs(F.col("log_determinant") - F.col("previous")) > _SETTLED).isEmpty():
             break
     return estimates
 
 
-def with_distance(points: DataFrame, estimates: DataFrame, n_coordinates: int) -> DataFrame:
+def with_distance(points: DataFrame, estimates: Lookup, n_coordinates: int) -> DataFrame:
     """Add each group's estimate and the squared Mahalanobis ``distance`` from it; nulls where there is none."""
     whitened = []
     for i in range(n_coordinates):
-        explained = "".join(f" - factor[{i}][{j}] * z{j}" for j in range(i))
-        whitened.append(f"(point[{i}] - centre[{i}]{explained}) / factor[{i}][{i}] AS z{i}")
+        row = i * (i + 1) // 2
+        explained = "".join(f" - factor[{row + j}] * z{j}" for j in range(i))
+        whitened.append(f"(point[{i}] - centre[{i}]{explained}) / factor[{row + i}] AS z{i}")
     names = [f"z{i}" for i in range(n_coordinates)]
     distance = " + ".join(f"{name} * {name}" for name in names)
-    return points.join(estimates, "group", "left").selectExpr("*", *whitened, f"{distance} AS distance").drop(*names)
+    joined = estimates.attach(points, ["group"], "left")
+    return joined.selectExpr("*", *whitened, f"{distance} AS distance").drop(*names)
 
 
 def _from_quartiles(points: DataFrame, floors: Sequence[float]) -> DataFrame:
@@ -114,12 +116,12 @@ def _estimate(
             rest = covariance.get((i, j), "0") + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
             entry = f"sqrt({double(floor**2)} + greatest({rest}, 0))" if i == j else f"({rest}) / l{j}_{j}"
             entries.append(f"{entry} AS l{i}_{j}")
-    rows = [f"array({', '.join(f'l{i}_{j}' for j in range(i + 1))})" for i in range(len(floors))]
+    triangle = [f"l{i}_{j}" for i in range(len(floors)) for j in range(i + 1)]
     return summary.selectExpr("*", *entries).selectExpr(
         "group",
         "n_rows",
         f"array({', '.join(centre)}) AS centre",
-        f"array({', '.join(rows)}) AS factor",
+        f"array({', '.join(triangle)}) AS factor",
         f"2 * ({' + '.join(f'ln(l{i}_{i})' for i in range(len(floors)))}) AS log_determinant",
         "previous",
     )

@@ -94,7 +94,7 @@ def test_a_fifth_of_outliers_moves_neither_centre_nor_shape(spark):
     with many_partitions(spark):
         found = with_distance(frame, fit_robust_estimates(frame, floors=[0.01, 0.01]), 2).toPandas()
     for group, own in found.groupby("group"):
-        factor = np.array([np.pad(row, (0, 2 - len(row))) for row in own.factor.iloc[0]])
+        factor = np.insert(own.factor.iloc[0], 1, 0).reshape(2, 2)
         fitted, offsets = factor @ factor.T, np.stack(own.point) - own.centre.iloc[0]
         assert own.centre.iloc[0] == pytest.approx([10 * group] * 2, abs=0.1)
         assert fitted / fitted[0, 0] == pytest.approx(covariance, abs=0.05)
