@@ -12,10 +12,11 @@ from panelrisk.llm.components import connected_components
 from panelrisk.llm.near_duplicates import group_near_duplicates
 from panelrisk.llm.prefix_tree import build_tree, similar_sets
 from panelrisk.llm.queries import near_duplicate_groups
+from panelrisk.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from panelrisk.runtime import local_frame, materialize
 from tests.llm import brute_force
 from tests.llm.samples import corpus, edited, odd_rows, prose, table_rows
-from tests.support import assert_same_rows, many_partitions
+from tests.support import assert_matches_sql, assert_same_rows, many_partitions
 
 
 def families():
@@ -63,5 +64,6 @@ def test_groups_are_those_of_all_pairs(spark, rows, width, percent, cell_weight)
 
 
 def test_the_query_groups_the_sample_documents(spark, sample):
-    expected = brute_force.near_duplicate_groups(table_rows(sample.path), 4, 85)
-    assert_same_rows(near_duplicate_groups(spark, sample.path).collect(), expected)
+    found = near_duplicate_groups(spark, sample.path)
+    assert_same_rows(found.collect(), brute_force.near_duplicate_groups(table_rows(sample.path), 4, 85))
+    assert_matches_sql(found, NEAR_DUPLICATE_GROUPS, sample.path)

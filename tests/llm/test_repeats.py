@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelrisk.llm import queries, repeats
+from panelrisk.llm import queries, queries_sql, repeats
 from panelrisk.llm.arrays import Ragged, bounds_of
 from panelrisk.llm.census import BLOCK_BYTES_SETTING
 from panelrisk.llm.phrase_dedup import locate_passages, recurring_passages, remove_repeated_passages
@@ -109,5 +109,7 @@ def test_the_queries_report_counts_and_digests(spark, small):
         (doc_id, len(words), len(words) - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, words, _, kept in later_copies(rows, words_of, 50)
     ]
-    support.assert_same_rows(queries.repeated_bytes(spark, small.path).collect(), of_bytes)
-    support.assert_same_rows(queries.repeated_passages(spark, small.path).collect(), of_words)
+    for query, expected in ((queries.repeated_bytes, of_bytes), (queries.repeated_passages, of_words)):
+        found = query(spark, small.path)
+        support.assert_same_rows(found.collect(), expected)
+        support.assert_matches_sql(found, getattr(queries_sql, query.__name__.upper()), small.path)
