@@ -31,7 +31,7 @@ def _dataset_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, s
 def fit_base_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring feature's grade edges, frozen on the base year's first quarter, saved and read back."""
     store = ScorecardStore(spark, scratch_path(spark, "scorecard"))
-    store.save_edges(scorecard.fit_edges(DataFolder(spark, data_dir).scoring_dataset()))
+    store.save_edges(scorecard.fit_edges(DataFolder(spark, data_dir).scoring_dataset()), scorecard.ScorecardSpec())
     edges = store.edges()
     rows = [(name, number, edge) for name in edges for number, edge in enumerate(edges[name], start=1)]
     return local_frame(spark, rows, "feature string, edge_no int, edge double")
