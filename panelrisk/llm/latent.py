@@ -6,6 +6,7 @@ same size for every corpus. Tasks sum their share of each statistic, and Spark a
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,15 @@ class LatentSpace:
     basis: np.ndarray
     singular_values: np.ndarray
 
+    @cached_property
+    def term_vectors(self) -> np.ndarray:
+        """The direction of each column in the space.
+
+        Frequent words have by far the longest rows in the basis, which would make all passages look alike. At
+        unit length, a word counts by its TF-IDF weight alone.
+        """
+        return self.basis / np.maximum(np.linalg.norm(self.basis, axis=1, keepdims=True), 1e-30)
+
     def weights(self, hashes: np.ndarray) -> np.ndarray:
         """The inverse document frequency of each word."""
         return self.idf[_frequency_slots(hashes)]
@@ -55,7 +65,7 @@ class LatentSpace:
         texts, starts = np.repeat(np.arange(len(words)), n_halves), ranges(0, n_halves) * HALF_PASSAGE
         for first in range(0, len(texts) - 1, at_once):
             some = slice(first, first + at_once + 1)
-            halves = np.matmul(weights[some, None, :], self.basis.take(columns[some], axis=0))[:, 0]
+            halves = np.matmul(weights[some, None, :], self.term_vectors.take(columns[some], axis=0))[:, 0]
             whole = np.flatnonzero(np.diff(texts[some]) == 0)
             vectors = halves[whole] + halves[whole + 1]
             vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + 1e-12)[:, None]
