@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -22,8 +22,8 @@ from panelrisk.runtime import local_frame
 
 # The sketch errs by at most one part in this many of a feature's values.
 SKETCH_ACCURACY = 2_000
-# One task merges the sketches, some 50 kB each, so no more than this many are made of a feature.
-_MOST_SKETCHES = 4_096
+# A task merges no more than this many sketches of a feature; those of more partitions are merged in two levels.
+_SKETCHES_PER_MERGE = 512
 # Half the width of a bracket, in multiples of that error.
 _MARGIN = 3
 # The most distinct values of one feature that a single task is given to add up.
@@ -43,6 +43,26 @@ def _sketch(
     rows: DataFrame, features: Sequence[str], group: Sequence[str], shares: Sequence[float], accuracy: int
 ) -> DataFrame:
     """Per group and feature: the number of finite values, and ``marks`` near the given shares of them."""
+    if rows.rdd.getNumPartitions() <= _SKETCHES_PER_MERGE:
+        return _merged_sketch(rows, features, group, shares, accuracy)
+    # Each squad of partitions comes down to evenly spaced marks, which then count by the squad's size.
+    n_marks, keys = 2 * accuracy, [*group, "feature"]
+    squads = rows.withColumn("_squad", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+    evenly = [(mark + 0.5) / n_marks for mark in range(n_marks)]
+    picked = ", ".join(f"min(mark) FILTER (WHERE upto >= {double(share)} * total)" for share in shares)
+    return (
+        _merged_sketch(squads, features, [*group, "_squad"], [0, *evenly[1:-1], 1], 2 * accuracy)
+        .selectExpr(*keys, "n_values", "explode(marks) AS mark")
+        .withColumn("upto", total_so_far("n_values", keys, ["mark"]))
+        .withColumn("total", F.sum("n_values").over(Window.partitionBy(*keys)))
+        .groupBy(*keys)
+        .agg(F.expr(f"max(total) DIV {n_marks} AS n_values"), F.expr(f"array({picked}) AS marks"))
+    )
+
+
+def _merged_sketch(
+    rows: DataFrame, features: Sequence[str], group: Sequence[str], shares: Sequence[float], accuracy: int
+) -> DataFrame:
     listed = ", ".join(map(double, shares))
     sketches = [
         F.struct(
@@ -54,7 +74,6 @@ def _sketch(
     ]
     return (
         rows.withColumns({name: finite_or_null(name) for name in features})
-        .coalesce(_MOST_SKETCHES)
         .groupBy(*group)
         .agg(F.array(*sketches).alias("sketches"))
         .select(*group, F.inline("sketches"))

@@ -66,8 +66,16 @@ def test_a_feature_without_values_has_no_edges(spark):
     assert exact_edges(local_frame(spark, [(None,), (math.nan,)], "x double"), ["x"]) == []
 
 
-def test_approximate_cuts_stay_within_their_rank_error(rows, columns):
-    cuts = approximate_cuts(rows, list(columns), accuracy=1000).collect()
+def test_edges_stay_exact_when_sketches_are_merged_in_two_levels(rows, columns, monkeypatch):
+    expected = exact_edges(rows, list(columns), 9, ["side"], accuracy=300)
+    monkeypatch.setattr("panelrisk.operators.quantiles._SKETCHES_PER_MERGE", 2)
+    assert sorted(exact_edges(rows.repartition(5), list(columns), 9, ["side"], accuracy=300)) == sorted(expected)
+
+
+@pytest.mark.parametrize("per_merge", [512, 2], ids=["one level", "two levels"])
+def test_approximate_cuts_stay_within_their_rank_error(rows, columns, monkeypatch, per_merge):
+    monkeypatch.setattr("panelrisk.operators.quantiles._SKETCHES_PER_MERGE", per_merge)
+    cuts = approximate_cuts(rows.repartitionByRange(5, "ascending"), list(columns), accuracy=1000).collect()
     assert len(cuts) == 9 * len(columns)
     for feature, cut_no, edge, n_values in cuts:
         values = columns[feature][np.isfinite(columns[feature])]
