@@ -13,9 +13,9 @@ import numpy as np
 
 from panelrisk.llm.arrays import bounds_of, run_bounds
 
-# The search for configurations ends this close to a proven lower bound, or after this many rounds.
+# The search for configurations ends this close to a proven lower bound, or after pricing this often.
 _GAP = 2e-4
-_MOST_ROUNDS = 200
+_MOST_PRICINGS = 200
 _TOLERANCE = 1e-7
 
 
@@ -69,7 +69,7 @@ def optimal_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int)
     basis = np.where(np.arange(most.max()) < most[:, None], np.arange(n_sizes)[:, None], n_sizes)
     inverse = np.column_stack([np.diag(1 / most), np.zeros(n_sizes)])
     amounts, pool, least = demand / most, basis.copy(), sizes @ demand / capacity
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_PRICINGS):
         prices = inverse.sum(axis=0)
         pool = np.concatenate([pool[-8 * n_sizes :], _dearest_configurations(sizes, prices, capacity)])
         least = max(least, amounts.sum() / prices[pool].sum(axis=1).max())
