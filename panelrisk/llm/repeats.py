@@ -5,13 +5,13 @@ Aiken, 2003). Equal windows have equal anchors, so a window whose anchor occurs
 go to the shard of their anchor's owner. Since a copied passage has one owner throughout, its windows travel as
 one stretch of text, and about as many bytes are shuffled as are repeated.
 
-A frequent anchor is salted over several shards. The windows that stay first in such a shard, few compared with
-those it removes, are then compared across shards by a 128-bit digest.
+An owner that draws more text than a search should hold is salted over several shards. The windows that stay first
+in such a shard are then compared across shards by a 128-bit digest.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,18 +24,20 @@ from pyspark.sql import functions as F
 from panelrisk.errors import ConfigurationError
 from panelrisk.llm.arrays import Ragged, portions, ranges, run_bounds
 from panelrisk.llm.census import Census, deal_into_blocks, with_census
-from panelrisk.llm.execution import Columns, keyed_texts, map_batches, map_groups, workspace
+from panelrisk.llm.execution import Columns, keyed_texts, map_batches, map_groups, tasks_for_bytes, workspace
 from panelrisk.llm.symbols import Symbols, window_starts
 from panelrisk.llm.words import mix, window_hashes
+from panelrisk.operators.joins import Lookup, hot_keys, salted_join
 from panelrisk.runtime import materialize
 
 _STRETCH_BYTES = 4_096
-_COPIES_PER_SHARD = 256
+_GROUP_BYTES = 2**20
+_SHARD_BYTES = 2 * _GROUP_BYTES
 # Arrays of these sizes stay in the processor's cache.
 _HASHED_AT_ONCE = 2**15
 _SEARCHED_BYTES = 2**17
 
-_STRETCHES = "shard int, group long, is_salted boolean, doc_id long, row_key long, start long, content binary"
+_STRETCHES = "owner long, size long, doc_id long, row_key long, start long, content binary"
 _FINDINGS = "doc_id long, row_key long, start long, end long, digest binary"
 _RESULT = "doc_id long, n_symbols long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -80,11 +82,9 @@ class RepeatSearch:
         starts, ends = np.maximum(edges[runs], starts[holders]), np.minimum(edges[runs + 1], ends[holders])
         return Anchors(mix(keys[runs]), holders, rows[holders], starts, ends, symbols)
 
-    def stretches(self, block: pa.Table, anchors: Anchors, census: Census, n_shards: int) -> Iterator[Columns]:
-        """The text under neighbouring shared anchors of one owner, addressed to a shard."""
-        n_salts = 2 ** np.ceil(np.log2(np.maximum(census.counts / _COPIES_PER_SHARD, 1))).astype(np.int64)
-        groups = (census.owners.astype(np.int64) << 31) + n_salts + block["block"][0].as_py() % n_salts
-        bounds = run_bounds(anchors.holders, groups, census.counts > 0)
+    def stretches(self, block: pa.Table, anchors: Anchors, census: Census) -> Iterator[Columns]:
+        """The text under neighbouring shared anchors of one owner."""
+        bounds = run_bounds(anchors.holders, census.owners, census.counts > 0)
         is_shared = census.counts[bounds[:-1]] > 0
         first, last = bounds[:-1][is_shared], bounds[1:][is_shared] - 1
         for start, end in portions(anchors.ends[last] - anchors.starts[first] + self.length, _SEARCHED_BYTES):
@@ -92,9 +92,8 @@ class RepeatSearch:
             rows = anchors.rows[some]
             content = anchors.symbols.spelled(anchors.starts[some], anchors.ends[last[start:end]] + self.length - 1)
             yield (
-                mix(groups[some]) % n_shards,
-                groups[some],
-                n_salts[some] > 1,
+                census.owners[some],
+                content.lengths,
                 block["doc_id"].take(rows),
                 block["row_key"].take(rows),
                 anchors.starts[some] - anchors.symbols.bounds[rows],
@@ -143,8 +142,8 @@ class RepeatSearch:
         between = symbols.spelled(np.sort(np.append(bounds[:-1], ends)), np.sort(np.append(starts, bounds[1:])))
         kept = Ragged(between.values, between.bounds[span_bounds + np.arange(len(batch) + 1)])
         spans = pa.StructArray.from_arrays([starts - bounds[rows], ends - bounds[rows]], ["start", "end"])
-        n_removed = np.bincount(rows, ends - starts, len(batch))
-        return batch["doc_id"], np.diff(bounds), n_removed, pa.ListArray.from_arrays(span_bounds, spans), kept.to_arrow()
+        n_removed, listed = np.bincount(rows, ends - starts, len(batch)), pa.ListArray.from_arrays(span_bounds, spans)
+        return batch["doc_id"], np.diff(bounds), n_removed, listed, kept.to_arrow()
 
 
 def remove_later_copies(docs: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -154,23 +153,37 @@ def remove_later_copies(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     texts, keys = keyed_texts(docs), ["doc_id", "row_key"]
     blocks = deal_into_blocks(texts.where("doc_id IS NOT NULL"))
     anchors_per_byte = min(1, 4 / search.length) / search.alphabet.BYTES_PER_SYMBOL
-    route = partial(search.stretches, n_shards=blocks.n_blocks)
-    stretches = with_census(blocks, search.anchors, route, _STRETCHES, anchors_per_byte)
 
     with workspace(docs.sparkSession) as store:
-        findings = store(map_groups(stretches, "shard", blocks.n_tasks, search.findings, _FINDINGS))
+        stretches = store(with_census(blocks, search.anchors, search.stretches, _STRETCHES, anchors_per_byte))
+        findings = store(_search_in_shards(stretches, search))
         undecided = findings.where("digest IS NOT NULL")
         seen = undecided.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        across_shards = undecided.join(store(seen.where("first < last")), "digest").where("doc_id > first")
+        contested = store(seen.where("first < last"))
+        across_shards = salted_join(undecided, contested, ["digest"], hot_left=hot_keys(undecided, ["digest"]))
         copies = materialize(
             findings.where("digest IS NULL")
-            .unionByName(across_shards.select(*findings.columns))
+            .unionByName(across_shards.where("doc_id > first").select(*findings.columns))
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
         )
     return map_batches(texts.repartition(blocks.n_tasks, *keys).join(copies, keys, "left"), search.cut, _RESULT)
 
 
+def _search_in_shards(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
+    n_bytes = stretches.agg(F.sum("size")).first()[0] or 0
+    # Searching a byte takes far longer than reading it.
+    n_tasks = tasks_for_bytes(stretches.sparkSession, 4 * n_bytes)
+    loads = stretches.groupBy("owner").agg(F.ceil(F.sum("size") / _GROUP_BYTES).alias("n_salts"))
+    grouped = (
+        Lookup.of(loads.where("n_salts > 1"))
+        .attach(stretches, ["owner"], "left")
+        .selectExpr("*", "xxhash64(owner, pmod(row_key, n_salts)) AS group", "n_salts IS NOT NULL AS is_salted")
+        .withColumn("shard", F.pmod("group", F.lit(max(n_tasks, math.ceil(n_bytes / _SHARD_BYTES)))).cast("int"))
+    )
+    return map_groups(grouped.drop("owner", "size", "n_salts"), "shard", n_tasks, search.findings, _FINDINGS)
+
+
 def _anchor_runs(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of each run of windows, and the runs' bounds. Windows that cross texts are still among them."""
     width = (length + 1) // 2
