@@ -18,27 +18,43 @@ from panelrisk.llm.tokens import load_encoder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop the texts that are null, letterless or in none of them."""
+    """Learn the languages that ``lang`` names, and drop the texts that are null, letterless or in none of them.
+
+    Every row is judged by its own whole text, also if its id or language is null or it is repeated. If no row
+    names a language, none is known and all go.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents whose five-word shingles are linked by a Jaccard similarity of 0.8 or more."""
+    """Keep the first of the documents whose five-word shingles are linked by a Jaccard similarity of 0.8 or more.
+
+    Of rows with the same id one stays. Null and wordless texts, and rows with a null id, are linked with nothing.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark anywhere in their text.
+
+    Null and empty texts stay. Rows with a null or repeated id are judged one by one.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags in place of personal data, and count each text's characters anew. No row is dropped."""
+    """Put tags in place of personal data, and count each text's characters anew.
+
+    No row is dropped, repeated ones included. A null text stays null and has a null count.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in sequences of 2,048 ids."""
+    """Tokenize every row, and return its pieces with their ids and their places in sequences of 2,048 ids.
+
+    A null or empty text is the end id alone. Repeated rows are all packed, and equal lengths go by a hash order.
+    """
     return pack_documents(docs, load_encoder(spark, end_id=0))
 
 
