@@ -21,7 +21,7 @@ from panelrisk.ml.trees.nodes import NODE, Booster, add_estimates, as_matrix, de
 from panelrisk.runtime import materialize, tasks_for
 
 TASK_ROWS_SETTING = "spark.panelrisk.boostingRowsPerTask"
-_TASK_ROWS = 500_000
+_TASK_ROWS = 200_000
 # Cut points are quantiles of this many rows, drawn by hash.
 _CUT_POINT_ROWS = 100_000
 # Each row's margins are stored anew after this many passes, so that no pass applies more trees than that.
