@@ -98,7 +98,8 @@ def _by_setting(rows: DataFrame, boosters: list[Booster], prior: float) -> list[
         bins, margins, trees = booster.bins_of(points), np.full(len(own), prior), []
         for _ in range(booster.trees):
             gradients, leaves = booster.gradients(margins, labels, draws), np.zeros(len(own), np.int64)
-            while (tree := booster.split(booster.histogram(bins, gradients, leaves))) is None:
+            cells = booster.cells_of(bins)
+            while (tree := booster.split(booster.histogram(cells, gradients, leaves))) is None:
                 leaves = descend(booster.tree, points, leaves)
             margins += tree["value"][descend(tree, points, leaves)]
             trees.append(tree.tobytes())
@@ -137,7 +138,7 @@ def _histograms(rows: DataFrame, boosters: dict[int, Booster], recent: list[Tree
             for run, booster in boosters.items():
                 current = add_estimates(recent[run], points, margins[:, run])
                 gradients = booster.gradients(current, batch["label"].to_numpy(), batch["draw"].to_numpy())
-                sums[run] += booster.histogram(bins, gradients, descend(booster.tree, points))
+                sums[run] += booster.histogram(booster.cells_of(bins), gradients, descend(booster.tree, points))
         for run, found in sums.items():
             cells = np.flatnonzero(found)
             columns = np.full(len(cells), run), cells, found.real[cells], found.imag[cells]

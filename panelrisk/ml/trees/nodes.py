@@ -90,15 +90,17 @@ class Booster:
         gradients = np.rint((labels - chances + 1j * chances * (1 - chances)) / _GRAIN) * _GRAIN
         return gradients if self.row_share == 1 else gradients * (hashed(draws, self.n_grown) < self.row_share * 2**63)
 
-    def histogram(self, bins: np.ndarray, gradients: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """The rows' gradients summed by open leaf, feature of the tree, and bin."""
-        slots = leaves - (len(self.tree) - self.n_open)
+    def cells_of(self, bins: np.ndarray) -> np.ndarray:
+        """For each row and each feature of the current tree, its cell in the histogram of a leaf."""
+        return bins.take(self.features, axis=1) + np.arange(len(self.features)) * self.cuts.shape[1]
+
+    def histogram(self, cells: np.ndarray, gradients: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The rows' gradients summed by open leaf and cell."""
+        slots, n_cells = leaves - (len(self.tree) - self.n_open), len(self.features) * self.cuts.shape[1]
         rows = np.flatnonzero((slots >= 0) & (gradients != 0))
-        n_features, n_bins = len(self.features), self.cuts.shape[1]
-        cells = bins[rows].take(self.features, axis=1) + np.arange(n_features) * n_bins
-        cells += (slots[rows] * n_features * n_bins)[:, None]
-        sums = np.zeros(self.n_open * n_features * n_bins, complex)
-        np.add.at(sums, cells.ravel(), gradients[rows].repeat(n_features))
+        places, sums = cells.take(rows, axis=0), np.zeros(self.n_open * n_cells, complex)
+        places += (slots[rows] * n_cells)[:, None]
+        np.add.at(sums, places.ravel(), gradients[rows].repeat(len(self.features)))
         return sums
 
     def split(self, histogram: np.ndarray) -> np.ndarray | None:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.errors import BadStatusError, MissingInputError
-from panelrisk.plans.ingest import ingest_delivery, store_panel
+from panelrisk.plans.ingest import ingest_delivery, regenerate_panel, store_panel
 from panelrisk.runtime import local_frame
 from panelrisk.sources.inputs import as_panel, read_panel
 from panelrisk.sources.versioned import VersionedParquet
@@ -56,6 +56,17 @@ def test_numeric_and_text_deliveries_can_follow_each_other(spark, store, quarant
     assert rows_of(quarantine.read().select("ym", "y_1")) == [(202205, "1,0")]
 
 
+def test_regenerating_reports_missing_companies_and_a_rerun_replaces_the_years(spark, small, tmp_path):
+    master, output = (VersionedParquet(spark, str(tmp_path / name), by) for name, by in (("a", "ym"), ("b", "yr")))
+    registered = small.registry().where("company_id != ''").selectExpr("company_id", "ym", "1L AS workplace_idx")
+    lost = registered.where("ym = 202301").first().company_id
+    master.create_from(registered.where((F.col("company_id") != lost) | ~F.col("ym").between(202301, 202312)))
+    for _ in range(2):
+        report = regenerate_panel(small.table("company_registry"), master, output)
+    assert rows_of(report.where("n_not_in_master > 0").select("yr", "n_not_in_master")) == [(2023, 1)]
+    assert output.count() == master.read().distinct().count()
+
+
 def test_only_the_requested_years_are_read(store):
     panel = read_panel(store, [2023, 2023], ["x"])
     assert [row.ym for row in panel.collect()] == [202301]

@@ -25,7 +25,9 @@ from panelrisk.ml.model import ClosureModel, Preparation
 from panelrisk.ml.tuning import BOOSTED_GRID, LOGISTIC_GRID, STANDARD_GRIDS, Grid, grid_search
 from panelrisk.ml.validation import Experiment, fold_table
 from panelrisk.plans.modelling import train_and_save, tune_and_finalize
+from panelrisk.queries.selection import score_with_selected_features
 from panelrisk.runtime import run_concurrently
+from panelrisk.schema import SCORING_FEATURES
 from tests.samples import FEATURES, labelled_rows
 from tests.support import many_partitions, rows_of
 
@@ -120,6 +122,17 @@ def test_candidates_are_timed_in_turn_and_saved_unless_they_fail(spark, train, l
     assert evaluate(ClosureModel.load(spark, str(tmp_path / "bayes")).transform(later)).auc == pytest.approx(bayes.auc)
 
 
+@dataclass(frozen=True)
+class Indifferent:
+    def fit(self, training):
+        return LinearScore({}, 1.0)
+
+
+def test_a_scorecard_on_the_standard_features_names_no_model_as_their_chooser(spark, small):
+    scores = score_with_selected_features(spark, small.path, {"indifferent": Indifferent()})
+    assert rows_of(scores.select("model", "features").distinct()) == [(None, ",".join(SCORING_FEATURES))]
+
+
 def test_without_closures_every_candidate_fails(train, later):
     comparison = compare(train.where("is_closed = 0"), later, {"ridge": Ridge()}, UNBALANCED)
     assert comparison.winner is None and "too few" in comparison.candidates[0].failure
