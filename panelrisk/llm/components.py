@@ -5,12 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.operators.joins import hot_keys, salted_join
+
+# Each step: the end of an edge whose smallest neighbour is looked up as ``parent``, and the edge that results.
+_LARGE_STAR = "low", ("high", "coalesce(parent, low)")
+_SMALL_STAR = "high", ("if(low = parent, high, low)", "parent")
+
 
 def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``doc_id`` and the smallest id connected to it, for each id of the two-column ``links`` that is not that one.
 
-    No step gathers the neighbours of a node: minima are aggregated map-side, and both sides of each join are
-    stored tables, whose hot keys adaptive execution can split. ``store`` also cuts the lineage.
+    No step gathers the neighbours of a node: minima are aggregated map-side, and hubs are salted in the joins.
+    ``store`` cuts the lineage.
     """
     edges, was_large = store(_downwards(links)), False
     while True:
@@ -22,10 +28,9 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
         )
         if nodes.where("degree > 1").isEmpty():
             return edges.toDF("doc_id", "component_id")
-        if was_large:
-            moved = edges.join(nodes, F.col("high") == F.col("node")).selectExpr("if(low = parent, high, low)", "parent")
-        else:
-            moved = edges.join(nodes, F.col("low") == F.col("node"), "left").selectExpr("high", "coalesce(parent, low)")
+        end, new_edge = _SMALL_STAR if was_large else _LARGE_STAR
+        parents = nodes.selectExpr(f"node AS {end}", "parent")
+        moved = salted_join(edges, parents, [end], "left", hot_keys(edges, [end])).selectExpr(*new_edge)
         edges, was_large = store(_downwards(moved)), not was_large
 
 

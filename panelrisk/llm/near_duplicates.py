@@ -4,9 +4,10 @@
    few shingles, so most documents, whose first shingles nobody else has, are done. The others join the
    neighbourhood of each such shingle's owner. Equal sets are linked and go on as one.
 2. Each set is joined once, with the sets whose shingles mostly have the same owner. A large group is cut into
-   cells that all hold its most typical set. This finds nearly every group at a cost in proportion to its size.
+   cells that all hold its most typical set. This connects close copies at a cost in proportion to their number.
 3. The join is completed exactly. In each neighbourhood, the sets outside its largest component are probed, in
-   bounded cells, against all sets whose size allows a link. Links within a component would change nothing.
+   bounded cells, against all sets whose size allows a link. Links within a component would change nothing. This
+   costs the product of the two numbers, which is large only if a crowd of sets lies right at the threshold.
 """
 
 import math
@@ -28,6 +29,7 @@ from panelrisk.llm.components import connected_components
 from panelrisk.llm.execution import Columns, keyed_texts, map_groups, tasks_for_bytes, workspace
 from panelrisk.llm.prefix_tree import build_tree, similar_sets
 from panelrisk.llm.words import ascii_lower, window_hashes, word_hashes
+from panelrisk.operators.joins import hot_keys, salted_join
 from panelrisk.runtime import materialize
 
 Store = Callable[[DataFrame], DataFrame]
@@ -35,8 +37,9 @@ Store = Callable[[DataFrame], DataFrame]
 # A set weighs its shingles and this much more, which bounds the sets in a cell as well as their shingles.
 _SET_WEIGHT = 1_000
 _SHARD_BYTES = 4 * 2**20
+_SET = ("doc_id", "fingerprint", "size")
 _SETS = (
-    "doc_id long, size long, fingerprint binary, tokens binary, home long, typicality double, "
+    "doc_id long, size long, copy_of long, fingerprint binary, tokens binary, home long, typicality double, "
     "neighbourhoods array<struct<neighbourhood: long, reach: long>>"
 )
 
@@ -70,9 +73,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ce
             .agg(F.min("doc_id").alias("doc_id"))
             .withColumn("weight", F.least((F.col("size") + _SET_WEIGHT) / cell_weight, F.lit(0.5)))
         )
-        copies = sets.join(distinct.selectExpr("fingerprint", "doc_id AS first"), "fingerprint")
+        firsts = distinct.selectExpr("fingerprint", "doc_id AS first")
+        across_blocks = _joined(listed.select("doc_id", "fingerprint"), firsts, "fingerprint").select("doc_id", "first")
+        copies = across_blocks.union(sets.select("doc_id", "copy_of"))
         at_home = _link(store(_home_cells(distinct, store)), listed, percent)
-        components = connected_components(at_home.union(copies.select("doc_id", "first")), store)
+        components = connected_components(at_home.union(copies), store)
         remaining = store(_remaining_cells(distinct, components, store))
         if not remaining.isEmpty():
             components = connected_components(components.union(_link(remaining, listed, percent)), store)
@@ -110,17 +115,19 @@ def _shingles(block: pa.Table, width: int) -> Shingles:
 
 
 def _ordered_sets(block: pa.Table, shingles: Shingles, census: Census, percent: int) -> Iterator[Columns]:
-    """Each row's size; a fingerprint if it may have a link; and for the block's first with that set, the rest."""
+    """Each row's size and, if it may have a link, either its set or the block's first document with the same."""
     bounds = np.searchsorted(shingles.holders, np.arange(len(block) + 1))
     keys, counts, owners = (Ragged(values, bounds) for values in (shingles.keys, *census))
     sizes = keys.lengths
     may_link = (100 * keys.count(census.counts > 0) >= percent * sizes) & (sizes > 0)
-    described, seen = [(None,) * 5] * len(block), set()
+    described, seen = [(None,) * 6] * len(block), {}
     for row in np.flatnonzero(may_link & block["doc_id"].is_valid().to_numpy()):
         fingerprint = xxhash.xxh3_128_digest(keys[row])
-        details = (None,) * 4 if fingerprint in seen else _ordered_set(keys[row], counts[row], owners[row], percent)
-        described[row] = fingerprint, *details
-        seen.add(fingerprint)
+        if fingerprint in seen:
+            described[row] = seen[fingerprint], *described[row][1:]
+        else:
+            described[row] = None, fingerprint, *_ordered_set(keys[row], counts[row], owners[row], percent)
+            seen[fingerprint] = block["doc_id"][row].as_py()
     yield block["doc_id"], sizes, *zip(*described, strict=True)
 
 
@@ -140,55 +147,54 @@ def _ordered_set(keys: np.ndarray, counts: np.ndarray, owners: np.ndarray, perce
 
 
 def _home_cells(distinct: DataFrame, store: Store) -> DataFrame:
+    """Each set in one cell of its home, and the home's most typical set in all of them."""
     homes = store(
         distinct.groupBy("home")
-        .agg(F.ceil(F.sum("weight")).alias("n_cells"), F.expr("max((typicality, fingerprint)) AS hub"), F.count("*").alias("n"))
+        .agg(*map(F.expr, ["count(*) AS n", "ceil(sum(weight)) AS n_cells", "max((typicality, fingerprint)) AS hub"]))
         .where("n > 1")
     )
-    cells = "if(fingerprint = hub.fingerprint, sequence(0, n_cells - 1), array(pmod(xxhash64(fingerprint), n_cells)))"
+    parts = "if(fingerprint = hub.fingerprint, sequence(0, n_cells - 1), array(pmod(xxhash64(fingerprint), n_cells)))"
     return (
-        distinct.join(homes, "home")
-        .selectExpr("*", f"explode({cells}) AS part")
-        .selectExpr("xxhash64(home, part) AS cell", "doc_id", "fingerprint", "size", "doc_id AS label", "'both' AS role")
+        _joined(distinct, homes, "home")
+        .selectExpr("*", f"explode({parts}) AS part")
+        .selectExpr("xxhash64(home, part) AS cell", *_SET, "doc_id AS label", "'both' AS role")
     )
 
 
 def _remaining_cells(distinct: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """Cells in which every two sets meet that share a neighbourhood, may link by size, and are not connected yet."""
     members = store(
         distinct.join(components, "doc_id", "left").selectExpr(
-            "doc_id", "fingerprint", "size", "weight", "coalesce(component_id, doc_id) AS label", "inline(neighbourhoods)"
+            *_SET, "weight", "coalesce(component_id, doc_id) AS label", "inline(neighbourhoods)"
         )
     )
+    bounds = F.min("size").alias("least"), F.max("reach").alias("most")
+    may_link = "reach >= least AND size <= most"
     divided = store(
         members.groupBy("neighbourhood", "label")
         .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach"))
         .groupBy("neighbourhood")
-        .agg(*map(F.expr, ("max((n, label)).label AS main", "min(size) AS least", "max(reach) AS most", "count(*) AS n")))
-        .where("n > 1")
+        .agg(F.expr("max((n, label)).label AS main"), F.count("*").alias("n_labels"), *bounds)
+        .where("n_labels > 1")
     )
-    able = store(
-        members.join(divided, "neighbourhood")
-        .where("reach >= least AND size <= most")
-        .select(*members.columns, F.expr("label != main AS is_outside"))
+    able = _joined(members, divided, "neighbourhood").where(may_link)
+    able = store(able.selectExpr(*members.columns, "label != main AS is_outside"))
+
+    outside = able.where("is_outside").groupBy("neighbourhood").agg(F.expr("ceil(sum(weight)) AS n_batches"), *bounds)
+    trees = able.groupBy("neighbourhood").agg(F.expr("ceil(sum(weight)) AS n_trees"))
+    gridded = _joined(able, store(outside.join(trees, "neighbourhood")), "neighbourhood")
+    one_of, all_of = "pmod(xxhash64(fingerprint), {}) AS {}", "explode(sequence(0, {} - 1)) AS {}"
+    probes = gridded.where("is_outside").selectExpr(
+        "*", one_of.format("n_batches", "batch"), all_of.format("n_trees", "tree"), "'probe' AS role"
     )
-    grids = store(
-        able.groupBy("neighbourhood").agg(
-            F.expr("ceil(sum(weight) FILTER (WHERE is_outside)) AS n_batches"),
-            F.expr("ceil(sum(weight)) AS n_trees"),
-            F.expr("min(size) FILTER (WHERE is_outside) AS least"),
-            F.expr("max(reach) FILTER (WHERE is_outside) AS most"),
-        )
-    )
-    as_probe = "transform(sequence(0, n_trees - 1), tree -> ('probe' AS role, pmod(draw, n_batches) AS batch, tree AS tree))"
-    in_tree = "transform(sequence(0, n_batches - 1), batch -> ('tree' AS role, batch AS batch, pmod(draw, n_trees) AS tree))"
-    return (
-        able.join(grids.where("n_batches > 0"), "neighbourhood")
-        .withColumn("draw", F.xxhash64("fingerprint"))
-        .selectExpr(
-            "*", f"inline(if(is_outside, {as_probe}, array()) || if(reach >= least AND size <= most, {in_tree}, array()))"
-        )
-        .selectExpr("xxhash64(neighbourhood, batch, tree) AS cell", "doc_id", "fingerprint", "size", "label", "role")
+    indexed = gridded.where(may_link).selectExpr(
+        "*", all_of.format("n_batches", "batch"), one_of.format("n_trees", "tree"), "'tree' AS role"
     )
+    return probes.union(indexed).selectExpr("xxhash64(neighbourhood, batch, tree) AS cell", *_SET, "label", "role")
+
+
+def _joined(sets: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    return salted_join(sets, groups, [key], hot_left=hot_keys(sets, [key]))
 
 
 def _link(cells: DataFrame, listed: DataFrame, percent: int) -> DataFrame:
@@ -196,7 +202,7 @@ def _link(cells: DataFrame, listed: DataFrame, percent: int) -> DataFrame:
     n_bytes = cells.agg(F.sum(8 * F.col("size"))).first()[0] or 0
     n_tasks = tasks_for_bytes(cells.sparkSession, n_bytes)
     shard = F.pmod("cell", F.lit(max(n_tasks, math.ceil(n_bytes / _SHARD_BYTES)))).cast("int")
-    filled = cells.join(listed.select("doc_id", "fingerprint", "tokens"), ["doc_id", "fingerprint"])
+    filled = cells.hint("merge").join(listed.select("doc_id", "fingerprint", "tokens"), ["doc_id", "fingerprint"])
     needed = filled.select(shard.alias("shard"), "cell", "label", "role", "size", "tokens")
     return map_groups(needed, "shard", n_tasks, partial(_join_cells, percent=percent), "label long, linked long")
 
