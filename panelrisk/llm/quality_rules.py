@@ -33,7 +33,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     windows of :data:`REPEAT_WINDOW` words that the text holds more than once, the first time included.
     """
     keys, width = ["doc_id", "lang", "source"], REPEAT_WINDOW
-    windows = f"transform(sequence(1, size(words) - {width - 1}), i -> concat_ws(' ', slice(words, i, {width})))"
+    # Inside a lambda, slice would copy the whole array for every window.
+    window = ", ".join(f"words[i + {step}]" for step in range(width))
+    windows = f"transform(sequence(0, size(words) - {width}), i -> concat_ws(' ', {window}))"
     has_twin = "(one, i) -> one.words IN (get(sorted, i - 1).words, get(sorted, i + 1).words)"
     newly_covered = f"transform(starts, (start, i) -> least({width}, start - get(starts, i - 1)))"
     return (
