@@ -119,12 +119,6 @@ def tasks_for_bytes(spark: SparkSession, n_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, min(math.ceil(n_bytes / TASK_BYTES), _MOST_TASKS))
 
 
-def bounded_sample(rows: DataFrame, limit: int, draw: Column) -> DataFrame:
-    """At most ``limit`` rows: those with the smallest ``draw``, which is a 64-bit hash."""
-    share = min(1.0, (1.1 * limit + 100) / max(rows.count(), 1))
-    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder, where they outlive any executor."""
     return _store(rows, scratch_path(rows.sparkSession, "table"))

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from panelrisk.errors import ConfigurationError
 from panelrisk.functions.sqltext import weighted_sum
 from panelrisk.llm.arrays import Ragged
-from panelrisk.llm.execution import Columns, bounded_sample, ids_and_texts, map_batches, stored
+from panelrisk.llm.execution import Columns, ids_and_texts, map_batches, stored, workspace
+from panelrisk.llm.logistic import fit_logistic
 from panelrisk.llm.quality_features import FEATURES, text_features
+from panelrisk.operators.joins import hot_keys, salted_join
 from panelrisk.runtime import materialize
 
 _LABELS_PER_BUCKET = 256
@@ -69,38 +71,35 @@ def pairs_from_labels(labels: DataFrame, partners: int = 4) -> DataFrame:
     )
 
 
-def fit_ranker(described: DataFrame, pairs: DataFrame, max_pairs: int = 100_000, penalty: float = 1e-3) -> Ranker:
-    """Minimise the logistic loss on the feature differences of at most ``max_pairs`` pairs, drawn by hash.
+def fit_ranker(described: DataFrame, pairs: DataFrame, penalty: float = 1e-3) -> Ranker:
+    """Minimise the logistic loss on the feature differences of all pairs, with a ridge ``penalty``.
 
     Pairs that name no described document are left out. Without any pair, all strengths are 0.
     """
-    chosen = bounded_sample(pairs.select("winner", "loser").dropna(), max_pairs, F.xxhash64("winner", "loser"))
-    ids = np.column_stack([column.to_numpy() for column in chosen.toArrow().columns]).astype(np.int64)
-    wanted = described.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(ids)}))
-    known = described.join(F.broadcast(wanted), "doc_id").groupBy("doc_id").agg(F.min("features").alias("features"))
-    found = known.toArrow().sort_by("doc_id")
-    features = found["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    winners, losers = np.searchsorted(found["doc_id"], ids[np.isin(ids, found["doc_id"]).all(axis=1)]).T
-    if not len(winners):
-        return Ranker((0.0,) * len(FEATURES))
-    # The floor keeps a feature that hardly varies among the examples from getting a huge weight.
-    spread = np.maximum(features.std(axis=0), 0.01)
-    weights = _logistic_weights((features[winners] - features[losers]) / spread, np.ones(len(winners)), penalty)
-    return Ranker(tuple((weights / spread).tolist()))
-
-
-def calibrate(ranker: Ranker, described: DataFrame, labels: DataFrame, max_labels: int = 100_000) -> Ranker:
-    """Fit the score to the chance of being ``good`` (Platt, 1999), on at most ``max_labels`` labels drawn by hash."""
-    chosen = F.broadcast(bounded_sample(labels, max_labels, F.xxhash64("doc_id")))
-    known = ranker.score(described).join(chosen, "doc_id").groupBy("doc_id", "good").min("strength")
-    _, good, strength = (column.to_numpy() for column in known.toArrow().sort_by("doc_id").columns)
-    n_good, n_bad = int(good.sum()), int((~good).sum())
+    with workspace(described.sparkSession) as store:
+        pairs = store(pairs.select("winner", "loser"))
+        named = pairs.selectExpr("explode(array(winner, loser)) AS doc_id").distinct()
+        known = store(described.join(named, "doc_id").groupBy("doc_id").agg(F.min("features").alias("features")))
+        compared = pairs
+        for side in pairs.columns:
+            features = known.toDF(side, f"of_{side}")
+            compared = salted_join(compared, features, [side], hot_left=hot_keys(pairs, [side]))
+        differences = compared.selectExpr("zip_with(of_winner, of_loser, (a, b) -> a - b) AS inputs", "1D AS target")
+        # The floor keeps a feature that hardly varies among the examples from getting a huge weight.
+        variances = known.selectExpr(*(f"greatest(var_pop(features[{at}]), 1e-4)" for at in range(len(FEATURES))))
+        return Ranker(tuple(fit_logistic(store(differences), penalty * np.array(variances.first())).tolist()))
+
+
+def calibrate(ranker: Ranker, described: DataFrame, labels: DataFrame) -> Ranker:
+    """Fit the score to the chance of being ``good`` (Platt, 1999)."""
+    known = materialize(ranker.score(described).join(labels, "doc_id").select("strength", "good"))
+    n_good, n_bad, mean = known.selectExpr("count_if(good)", "count_if(NOT good)", "avg(strength)").first()
     if not n_good or not n_bad:
         return replace(ranker, slope=0.0, intercept=math.log((n_good + 1) / (n_bad + 1)))
-    targets = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    slope, level = _logistic_weights(np.column_stack([strength - strength.mean(), np.ones(len(good))]), targets, 1e-9)
-    slope = max(float(slope), 0.0)
-    return replace(ranker, slope=slope, intercept=float(level - slope * strength.mean()))
+    target = F.when(F.col("good"), (n_good + 1) / (n_good + 2)).otherwise(1 / (n_bad + 2))
+    examples = known.select(F.array(F.col("strength") - mean, F.lit(1.0)).alias("inputs"), target.alias("target"))
+    slope, level = fit_logistic(examples, np.full(2, 1e-9)).tolist()
+    return replace(ranker, slope=max(slope, 0.0), intercept=level - max(slope, 0.0) * mean)
 
 
 def keep_strongest(scored: DataFrame, drop_share: float) -> DataFrame:
@@ -122,15 +121,13 @@ def keep_strongest(scored: DataFrame, drop_share: float) -> DataFrame:
     return scored.withColumn("kept", strength >= F.lit(low))
 
 
-def rank_by_labels(
-    docs: DataFrame, labels: DataFrame, drop_share: float | None = None, max_examples: int = 100_000
-) -> DataFrame:
+def rank_by_labels(docs: DataFrame, labels: DataFrame, drop_share: float | None = None) -> DataFrame:
     """``doc_id``, ``strength``, ``score`` and ``kept`` of every row, learned from ``doc_id`` and ``quality`` (0 or 1).
 
-    ``max_examples`` bounds the pairs and the labels that are fitted on. ``drop_share`` defaults to the share of
-    bad labels. Only the text enters a score, and a null text is scored as the empty one. Null labels, and ids
-    with both labels, teach nothing. With one class or none, all rows get the same score and are kept. Rows
-    with a null or repeated id are scored like any other, and other columns are ignored.
+    ``drop_share`` defaults to the share of bad labels. Only the text enters a score, and a null text is scored as
+    the empty one. Null labels, and ids with both labels, teach nothing. With one class or none, all rows get the
+    same score and are kept. Rows with a null or repeated id are scored like any other, and other columns are
+    ignored.
     """
     described = stored(describe(docs))
     labels = materialize(
@@ -143,26 +140,5 @@ def rank_by_labels(
     )
     if drop_share is None:
         drop_share = labels.selectExpr("avg(int(NOT good))").first()[0] or 0.0
-    ranker = calibrate(fit_ranker(described, pairs_from_labels(labels), max_examples), described, labels, max_examples)
+    ranker = calibrate(fit_ranker(described, pairs_from_labels(labels)), described, labels)
     return keep_strongest(ranker.score(described), drop_share)
-
-
-def _logistic_weights(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
-    """Minimise the mean logistic loss plus a ridge penalty, by Newton steps that are halved until they help."""
-
-    def loss(weights: np.ndarray) -> float:
-        margins = inputs @ weights
-        return np.mean(np.logaddexp(0, margins) - targets * margins) + penalty / 2 * weights @ weights
-
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(50):
-        chances = (1 + np.tanh(inputs @ weights / 2)) / 2
-        gradient = inputs.T @ (chances - targets) / len(inputs) + penalty * weights
-        curvature = (inputs.T * (chances * (1 - chances))) @ inputs / len(inputs) + penalty * np.eye(len(weights))
-        step, before = np.linalg.solve(curvature, gradient), loss(weights)
-        if gradient @ step < 1e-14:
-            break
-        while loss(weights - step) > before:
-            step /= 2
-        weights -= step
-    return weights

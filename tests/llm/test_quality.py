@@ -39,7 +39,7 @@ def test_strengths_are_recovered_from_noisy_preferences(spark):
     pairs[upset] = pairs[upset, ::-1]
     described = local_frame(spark, enumerate(features.tolist()), "doc_id long, features array<double>")
     preferences = local_frame(spark, [*pairs.tolist(), (1, 999), (None, 1)], "winner long, loser long")
-    assert fit_ranker(described, preferences, max_pairs=15_000).weights == pytest.approx(weights, abs=0.1)
+    assert fit_ranker(described, preferences).weights == pytest.approx(weights, abs=0.1)
 
 
 def test_pairs_grow_with_the_labels_and_not_with_their_square(spark):
@@ -110,6 +110,11 @@ def test_statistics_of_odd_rows_are_counted_without_python_or_a_shuffle(spark):
     assert not re.search("Python|Arrow|Exchange", executed_plan(statistics))
 
 
+def test_a_text_of_half_a_million_words_is_counted_whole(spark):
+    text = " ".join(map(str, [*range(500_000), *range(100)]))
+    assert text_statistics(corpus(spark, [(1, text)])).select("n_words", "n_repeat_words").first() == (500_100, 200)
+
+
 def test_a_text_is_an_outlier_only_among_its_own_language_and_source(spark):
     def table(seed):
         return prose(seed, 150).replace(" ", " | ")
