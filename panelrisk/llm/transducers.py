@@ -67,7 +67,7 @@ _LOOK_ALIKES = str.maketrans(
     "aeijopcsyxABEIJKMHOPCSTX" "aikvopuABEZHIKMNOPTYX" "-..",
 )
 # The soft hyphen, zero-width and direction marks, the word joiner and the byte order mark.
-_INVISIBLE = re.compile("[­​-‏‪-‮⁠﻿]")
+_INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u202a-\u202e\u2060\ufeff]")
 # Runs of anything but ASCII and accented Latin letters.
 _UNUSUAL = re.compile("[^\x00-\x9f\xc0-ɏ][^\x00-\x9f\xc0-ɏ]*")
 
