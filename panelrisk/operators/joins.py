@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 import math
+import re
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
@@ -15,6 +16,8 @@ BROADCAST_LIMIT_SETTING = "spark.panelrisk.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 # A key that is just large enough to count as hot is seen about this often when loads are estimated.
 _SIGHTINGS = 50
+# Spark cannot hash a type that holds one of these.
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 class Lookup(NamedTuple):
@@ -80,7 +83,7 @@ def salted_join(
     Adaptive execution alone falls short here: it goes by compressed bytes, of which copies of one row have
     very few, and it cannot split a join whose other side is an aggregate. Hot keys may be given by some of
     the ``keys`` only. The optional side of an outer join must not be cut, and a side that is cut should
-    come with just the columns that are needed, as all of them go into the salt.
+    come with just the columns that are needed, as all that can be hashed go into the salt.
     """
     salts = []
     if hot_left is not None:
@@ -101,6 +104,8 @@ def _cut_and_copy(cut: DataFrame, copied: DataFrame, hot: DataFrame, salt: str)
         marked = rows.join(pieces, key == F.col("_hot_key"), "left")
         return marked.withColumn(salt, F.expr(piece)).drop("_hot_key", "_pieces")
 
+    unhashable = ", ".join(quoted(name) for name, kind in cut.dtypes if _UNHASHABLE.search(kind))
+    content = f"* EXCEPT ({unhashable})" if unhashable else "*"
     # The input partition tells copies apart and, unlike a random number, is the same when a task is retried.
-    one_piece = "if(_pieces IS NULL, 0, pmod(hash(spark_partition_id(), *), _pieces))"
+    one_piece = f"if(_pieces IS NULL, 0, pmod(hash(spark_partition_id(), {content}), _pieces))"
     return salted(cut, one_piece), salted(copied, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
