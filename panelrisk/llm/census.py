@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import Ragged, run_bounds, stable_order
-from panelrisk.llm.execution import ROW_BYTES, Columns, arrow_schema, arrow_table, map_groups, tasks_for_bytes
+from panelrisk.llm.crowds import count_crowds
+from panelrisk.llm.execution import Columns, arrow_schema, arrow_table, map_groups, tasks_for_bytes
 from panelrisk.llm.words import mix
 from panelrisk.session import tune
 
@@ -57,7 +58,7 @@ class Census(NamedTuple):
 
 
 class Blocks(NamedTuple):
-    """Keyed texts with the number of their ``block``."""
+    """Keyed texts with the number of their ``block``, and of the ``copies`` that each stands for."""
 
     rows: DataFrame
     block_bytes: int
@@ -68,10 +69,10 @@ class Blocks(NamedTuple):
 def deal_into_blocks(texts: DataFrame) -> Blocks:
     """Measure the :func:`keyed_texts` and spread them evenly, whatever their ids, sources and copies."""
     spark = tune(texts.sparkSession)
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+    counted, n_bytes = count_crowds(texts)
     n_tasks, block_bytes = tasks_for_bytes(spark, n_bytes), int(spark.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
-    rows = texts.withColumn("block", F.pmod("row_key", F.lit(n_blocks)).cast("int"))
+    rows = counted.withColumn("block", F.pmod("row_key", F.lit(n_blocks)).cast("int"))
     return Blocks(rows, block_bytes, n_blocks, min(n_tasks, n_blocks))
 
 

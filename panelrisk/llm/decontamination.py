@@ -10,18 +10,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import Ragged, run_bounds
 from panelrisk.llm.execution import ROW_BYTES, Columns, keyed_texts, map_batches, row_key
 from panelrisk.llm.latent import HALF_PASSAGE, LatentSpace, fit_latent_space, folded_words
 from panelrisk.operators.datasets import stack
-from panelrisk.operators.joins import broadcast_if_small
+from panelrisk.operators.joins import Lookup
 from panelrisk.runtime import materialize
 
 # An item without an answer is taken to end with it.
 _CLOSING_WORDS = 5
+_ROW = ("join_id", "row_key")
 _LEAKS = "doc_id long, row_key long, item_id long, cosine double, overlap double, has_run boolean, has_answer boolean"
 
 
@@ -133,19 +134,26 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     A tie goes to the smallest item id. Each row is judged by its own text, also if its id is null or repeated.
     With an empty benchmark nothing is contaminated. Other columns are ignored.
     """
-    strongest = (
+    rows = keyed_texts(docs).select("doc_id", _join_id(), "row_key")
+    flagged = _strongest_leaks(docs, benchmark, rules).attach(rows, _ROW, "left")
+    return flagged.selectExpr("doc_id", "overlap IS NOT NULL AS contaminated", "item_id", "overlap")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
+    rows = docs.select(_join_id(), row_key(docs).alias("row_key"), F.struct(docs["*"]).alias("row"))
+    return _strongest_leaks(docs, benchmark, rules).attach(rows, _ROW, "left").where("overlap IS NULL").select("row.*")
+
+
+def _strongest_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Lookup:
+    return Lookup.of(
         find_leaks(docs, benchmark, rules)
-        .groupBy(F.struct("doc_id", "row_key").alias("key"))
+        .groupBy(_join_id(), "row_key")
         .agg(F.expr("min((-overlap AS rank, item_id, overlap)) AS leak"))
-    )
-    rows = keyed_texts(docs).select(F.struct("doc_id", "row_key").alias("key"))
-    return rows.join(strongest, "key", "left").selectExpr(
-        "key.doc_id", "leak IS NOT NULL AS contaminated", "leak.item_id", "leak.overlap"
+        .select(*_ROW, "leak.item_id", "leak.overlap")
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
-    leaking = broadcast_if_small(find_leaks(docs, benchmark, rules).select("doc_id", "row_key").distinct())
-    same_row = docs["doc_id"].eqNullSafe(leaking["doc_id"]) & (row_key(docs) == leaking["row_key"])
-    return docs.join(leaking, same_row, "left_anti")
+def _join_id() -> Column:
+    """The id, never null. The row key tells a missing id from id 0."""
+    return F.expr("coalesce(bigint(doc_id), 0) AS join_id")

@@ -26,6 +26,7 @@ from panelrisk.errors import ConfigurationError
 from panelrisk.llm.arrays import Ragged, bounds_of, ranges, run_bounds
 from panelrisk.llm.census import Census, deal_into_blocks, with_census
 from panelrisk.llm.components import connected_components
+from panelrisk.llm.crowds import each_copy
 from panelrisk.llm.execution import Columns, keyed_texts, map_groups, tasks_for_bytes, workspace
 from panelrisk.llm.prefix_tree import build_tree, similar_sets
 from panelrisk.llm.words import ascii_lower, window_hashes, word_hashes
@@ -39,8 +40,8 @@ _SET_WEIGHT = 1_000
 _SHARD_BYTES = 4 * 2**20
 _SET = ("doc_id", "fingerprint", "size")
 _SETS = (
-    "doc_id long, size long, copy_of long, fingerprint binary, tokens binary, home long, typicality double, "
-    "neighbourhoods array<struct<neighbourhood: long, reach: long>>"
+    "doc_id long, copies long, size long, copy_of long, fingerprint binary, tokens binary, home long, "
+    "typicality double, neighbourhoods array<struct<neighbourhood: long, reach: long>>"
 )
 
 
@@ -81,11 +82,10 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ce
         remaining = store(_remaining_cells(distinct, components, store))
         if not remaining.isEmpty():
             components = connected_components(components.union(_link(remaining, listed, percent)), store)
-        return materialize(
-            sets.join(components, "doc_id", "left").selectExpr(
-                "doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"
-            )
+        grouped = _joined(sets.select("doc_id", "copies", "size"), components, "doc_id", "left").selectExpr(
+            "doc_id", "copies", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"
         )
+        return each_copy(materialize(grouped)).drop("copy")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -93,10 +93,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Rows with a null id all stay.
     """
-    firsts = group_near_duplicates(docs, width, percent).where("doc_id = component_id").select("doc_id")
-    rows = docs.join(firsts, "doc_id", "left_semi").select("doc_id", F.struct(docs["*"]).alias("row"))
+    firsts = group_near_duplicates(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
     place = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text NULLS LAST)")
-    return rows.withColumn("place", place).where("place = 1").select("row.*").union(docs.where("doc_id IS NULL"))
+    # Ranking comes before the join, so that each task sends on just one row of a much-repeated id.
+    rows = docs.select("doc_id", F.struct(docs["*"]).alias("row")).withColumn("place", place).where("place = 1")
+    return rows.join(firsts, "doc_id").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _shingles(block: pa.Table, width: int) -> Shingles:
@@ -128,7 +129,7 @@ def _ordered_sets(block: pa.Table, shingles: Shingles, census: Census, percent:
         else:
             described[row] = None, fingerprint, *_ordered_set(keys[row], counts[row], owners[row], percent)
             seen[fingerprint] = block["doc_id"][row].as_py()
-    yield block["doc_id"], sizes, *zip(*described, strict=True)
+    yield block["doc_id"], block["copies"], sizes, *zip(*described, strict=True)
 
 
 def _ordered_set(keys: np.ndarray, counts: np.ndarray, owners: np.ndarray, percent: int) -> tuple:
@@ -164,7 +165,7 @@ def _home_cells(distinct: DataFrame, store: Store) -> DataFrame:
 def _remaining_cells(distinct: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     """Cells in which every two sets meet that share a neighbourhood, may link by size, and are not connected yet."""
     members = store(
-        distinct.join(components, "doc_id", "left").selectExpr(
+        _joined(distinct, components, "doc_id", "left").selectExpr(
             *_SET, "weight", "coalesce(component_id, doc_id) AS label", "inline(neighbourhoods)"
         )
     )
@@ -193,8 +194,8 @@ def _remaining_cells(distinct: DataFrame, components: DataFrame, store: Store) -
     return probes.union(indexed).selectExpr("xxhash64(neighbourhood, batch, tree) AS cell", *_SET, "label", "role")
 
 
-def _joined(sets: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    return salted_join(sets, groups, [key], hot_left=hot_keys(sets, [key]))
+def _joined(sets: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return salted_join(sets, groups, [key], how, hot_left=hot_keys(sets, [key]))
 
 
 def _link(cells: DataFrame, listed: DataFrame, percent: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.errors import ConfigurationError
 from panelrisk.llm.arrays import Ragged, bounds_of, ranges
+from panelrisk.llm.crowds import count_crowds, each_copy
 from panelrisk.llm.execution import Columns, ids_and_texts, map_batches, stored, tasks_for_bytes
 from panelrisk.llm.packing_plan import Pattern, plan_packing
 from panelrisk.llm.tokens import TOKENIZER_BATCH_BYTES, TextEncoder
@@ -102,13 +103,14 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 def _rank_within_length(pieces: DataFrame, n_tasks: int) -> DataFrame:
     """Number the pieces of each length from 0. Every length is salted, since full pieces abound."""
     keys = ["length", "salt"]
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(4 * n_tasks)))
+    numbered = each_copy(count_crowds(pieces, "ids").rows)
+    salted = numbered.withColumn("salt", F.pmod(F.xxhash64(*numbered.columns), F.lit(4 * n_tasks)))
     before = (
         salted.groupBy(*keys)
         .count()
         .select(*keys, (total_so_far("count", ["length"], ["salt"]) - F.col("count")).alias("before"))
     )
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id", "piece", "start", "ids"))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id", "piece", "start", "ids", "copy"))
     return (
         salted.repartition(n_tasks, *keys)
         .withColumn("rank", within - 1)

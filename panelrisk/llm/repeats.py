@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from panelrisk.errors import ConfigurationError
 from panelrisk.llm.arrays import Ragged, portions, ranges, run_bounds
 from panelrisk.llm.census import Census, deal_into_blocks, with_census
+from panelrisk.llm.crowds import each_copy
 from panelrisk.llm.execution import Columns, keyed_texts, map_batches, map_groups, tasks_for_bytes, workspace
 from panelrisk.llm.symbols import Symbols, window_starts
 from panelrisk.llm.words import mix, window_hashes
@@ -150,12 +151,12 @@ def remove_later_copies(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """For every row: ``doc_id``, ``n_symbols``, ``n_removed``, the maximal removed ``spans`` and the ``kept`` bytes."""
     if search.length < 1:
         raise ConfigurationError("a repeat must be at least one symbol long")
-    texts, keys = keyed_texts(docs), ["doc_id", "row_key"]
-    blocks = deal_into_blocks(texts.where("doc_id IS NOT NULL"))
+    blocks, keys = deal_into_blocks(keyed_texts(docs)), ["doc_id", "row_key"]
+    with_ids = blocks._replace(rows=blocks.rows.where("doc_id IS NOT NULL"))
     anchors_per_byte = min(1, 4 / search.length) / search.alphabet.BYTES_PER_SYMBOL
 
     with workspace(docs.sparkSession) as store:
-        stretches = store(with_census(blocks, search.anchors, search.stretches, _STRETCHES, anchors_per_byte))
+        stretches = store(with_census(with_ids, search.anchors, search.stretches, _STRETCHES, anchors_per_byte))
         findings = store(_search_in_shards(stretches, search))
         undecided = findings.where("digest IS NOT NULL")
         seen = undecided.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -167,7 +168,8 @@ def remove_later_copies(docs: DataFrame, search: RepeatSearch) -> DataFrame:
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
         )
-    return map_batches(texts.repartition(blocks.n_tasks, *keys).join(copies, keys, "left"), search.cut, _RESULT)
+    texts = blocks.rows.drop("block").repartition(blocks.n_tasks, *keys)
+    return map_batches(each_copy(texts.join(copies, keys, "left")), search.cut, _RESULT)
 
 
 def _search_in_shards(stretches: DataFrame, search: RepeatSearch) -> DataFrame:

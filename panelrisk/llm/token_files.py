@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.errors import ConfigurationError, WriteRefusedError
 from panelrisk.llm.arrays import Ragged, bounds_of
+from panelrisk.llm.crowds import count_crowds, each_copy
 from panelrisk.llm.execution import Columns, ids_and_texts, map_batches, map_partitions, tasks_for_bytes, workspace
 from panelrisk.llm.huffman import HuffmanCode, code_lengths
 from panelrisk.llm.tokens import TOKENIZER_BATCH_BYTES, TextEncoder
@@ -22,6 +23,8 @@ from panelrisk.sources.files import Folder
 
 _MANIFEST = "manifest.json"
 _CODED = "doc_id long, n_tokens long, data binary, checkpoints array<long>, shard int"
+_LAST_ID = 2**63 - 1
+_TIE_BITS = 31
 
 
 def write_token_files(
@@ -30,7 +33,7 @@ def write_token_files(
     """Tokenize all documents, fit one code to the counts of all ids, and write the new folder ``path``.
 
     A null or empty text is the end id alone. Every row is written, repeated ones too: equal ids are ordered by
-    their coded bytes, and null ids come last. Other columns are ignored. No rows give a folder without shards.
+    a hash of the row, and null ids come last. Other columns are ignored. No rows give a folder without shards.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     if block_tokens < 1:
@@ -47,13 +50,17 @@ def write_token_files(
         counts = _count_ids(ids, encoder.dtype, encoder.n_ids)
         code = HuffmanCode(code_lengths(counts, max_code_bits), block_tokens)
         n_shards = tasks_for_bytes(spark, int(counts @ code.lengths) // 8)
-        in_order = Window.partitionBy("shard").orderBy(F.asc_nulls_last("doc_id"), "data")
+        numbered = each_copy(count_crowds(ids, "ids").rows)
+        tied = numbered.withColumn("tie", F.pmod(F.xxhash64("ids", "copy"), F.lit(2**_TIE_BITS)))
+        order = F.asc_nulls_last("doc_id"), "tie", "data"
+        in_order = Window.partitionBy("shard").orderBy(*order)
         so_far = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         (
-            _encode(ids, encoder.dtype, code, _shard_ends(ids, n_shards))
+            _encode(tied, encoder.dtype, code, _shard_ends(ids, n_shards))
             .repartitionById(n_shards, "shard")
             .withColumn("offset", so_far - F.col("n_tokens"))
-            .sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "data")
+            .sortWithinPartitions("shard", *order)
+            .drop("tie")
             .write.option("parquet.block.size", 8 * 2**20)
             .parquet(f"{folder.path}/shards", partitionBy="shard", compression="none")
         )
@@ -104,16 +111,26 @@ def _count_ids(ids: DataFrame, dtype: str, n_ids: int) -> np.ndarray:
 def _shard_ends(ids: DataFrame, n_shards: int) -> np.ndarray:
     """About the last id of each shard but the last. They decide how full shards are, never the order."""
     shares = [shard / n_shards for shard in range(1, n_shards)]
-    return np.array(ids.approxQuantile("doc_id", shares, 0.1 / n_shards) if shares else [])
+    nulls_last = F.coalesce("doc_id", F.lit(_LAST_ID))
+    ends = ids.agg(F.percentile_approx(nulls_last, shares, 10 * n_shards)).first()[0] if shares else None
+    return np.array(ends or [], np.int64)
+
+
+def _shard_numbers(doc_ids: pa.Array, ties: np.ndarray, shard_ends: np.ndarray) -> np.ndarray:
+    """The shard of each row. The rows of an id at which shards end are shared among them, in the order of ``ties``."""
+    places = doc_ids.fill_null(_LAST_ID).to_numpy()
+    first, last = (np.searchsorted(shard_ends, places, side) for side in ("left", "right"))
+    # The largest id has the same place as the null ones, and must stay before them all.
+    ties = np.where(doc_ids.fill_null(0).to_numpy() == _LAST_ID, 0, ties)
+    return first + (ties * (last - first + 1) >> _TIE_BITS)
 
 
 def _encode(ids: DataFrame, dtype: str, code: HuffmanCode, shard_ends: np.ndarray) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> Columns:
         rows = Ragged.from_arrow(batch["ids"], dtype)
         data, checkpoints = code.encode(rows)
-        # A null id becomes NaN, which is sorted last.
-        shards = np.searchsorted(shard_ends, batch["doc_id"].to_numpy(zero_copy_only=False).astype(float))
+        shards = _shard_numbers(batch["doc_id"], batch["tie"].to_numpy(), shard_ends)
         listed = pa.ListArray.from_arrays(checkpoints.bounds, checkpoints.values)
-        return batch["doc_id"], rows.lengths, data.to_arrow(), listed, shards
+        return batch["doc_id"], rows.lengths, data.to_arrow(), listed, shards, batch["tie"]
 
-    return map_batches(ids, encode, _CODED, "ids", batch_bytes=2**17)
+    return map_batches(ids, encode, f"{_CODED}, tie long", "ids", batch_bytes=2**17)
