@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from panelrisk.ml.trees import nodes
+from panelrisk.ml.trees import histograms, nodes
 
 # The array code travels with each task, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(histograms)
 cloudpickle.register_pickle_by_value(nodes)

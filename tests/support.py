@@ -126,3 +126,10 @@ def scanned_locations(events: list[dict]) -> list[str]:
             counters |= {each["accumulatorId"]: location for each in node["metrics"] if "output rows" in each["name"]}
     stages = [event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted"]
     return [counters[each["ID"]] for stage in stages for each in stage["Accumulables"] if each["ID"] in counters]
+
+
+def shuffled_bytes(events: list[dict]) -> list[int]:
+    """The bytes written by each stage that fed a shuffle."""
+    stages = [event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted"]
+    counters = (each for stage in stages for each in stage["Accumulables"])
+    return [each["Value"] for each in counters if each["Name"] == "internal.metrics.shuffle.write.bytesWritten"]

@@ -14,7 +14,7 @@ from panelrisk.ml.training import TrainingSet
 from panelrisk.ml.trees.boosting import TASK_ROWS_SETTING
 from panelrisk.ml.trees.nodes import gini_tree
 from tests.samples import FEATURES, labelled_rows
-from tests.support import many_partitions, rows_of, settings
+from tests.support import event_log, many_partitions, rows_of, settings, shuffled_bytes
 
 AS_THEY_ARE = Preparation(FEATURES, collinearity=None, balance=False)
 SAMPLED = BoostedTrees(trees=3, depth=3, row_share=0.7, feature_share=0.7)
@@ -48,6 +48,19 @@ def test_shared_fits_and_both_plans_give_the_trees_of_separate_fits(spark, train
         assert {each: model.store("") for each, model in boost_together(training, grid).items()} == separate
 
 
+def test_more_boosted_trees_take_no_more_shuffles_and_leave_nothing_cached(spark, train, tmp_path_factory):
+    training, cached = AS_THEY_ARE.fit(train).training, spark.sparkContext._jsc.getPersistentRDDs
+
+    def shuffles(trees):
+        with settings(spark, {TASK_ROWS_SETTING: "10"}), event_log(spark, tmp_path_factory.mktemp("log")) as events:
+            replace(SAMPLED, trees=trees).fit(training)
+        return len(shuffled_bytes(events))
+
+    before = set(cached())
+    assert shuffles(3) == shuffles(1)
+    assert set(cached()) <= before
+
+
 @pytest.mark.parametrize("classifier", [SAMPLED, Forest(trees=4, cut_points=150), LinearSvm(max_iterations=5)])
 def test_cores_partitions_and_settings_do_not_change_a_model(spark, train, classifier):
     later = labelled_rows(spark, 200, seed=2)
