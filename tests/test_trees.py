@@ -101,6 +101,27 @@ def test_a_forest_with_crowns_is_saved_whole(spark, train, tmp_path):
     assert rows_of(ClosureModel.load(spark, str(tmp_path)).transform(train)) == rows_of(model.transform(train))
 
 
+def test_a_forest_in_many_parts_scores_like_a_broadcast_one(spark, train, monkeypatch):
+    training, forest = AS_THEY_ARE.fit(train).training, Forest(bootstrap=False, trees=3, depth=12, cut_points=128)
+    later = labelled_rows(spark, 200, seed=2)
+    expected = rows_of(forest.fit(training).transform(later.union(later)))
+    monkeypatch.setattr("panelrisk.ml.trees.forest._PART_BYTES", 2_000)
+    monkeypatch.setattr("panelrisk.ml.trees.forest._LANE_POINTS", 100)
+    with many_partitions(spark):
+        scorer = forest.fit(training)
+        assert rows_of(scorer.transform(later.union(later))) == expected
+        assert scorer.transform(later.limit(0)).isEmpty()
+
+
+def test_scoring_with_a_large_forest_does_not_shuffle_each_row_once_per_tree(spark, train, tmp_path):
+    later, n_trees = labelled_rows(spark, 5_000, seed=2), 30
+    with many_partitions(spark):
+        scorer = Forest(bootstrap=False, trees=n_trees).fit(AS_THEY_ARE.fit(train).training)
+    with event_log(spark, tmp_path) as events:
+        assert len(scorer.transform(later).select("score").collect()) == 5_000
+    assert sum(shuffled_bytes(events)) < 8 * 5_000 * n_trees
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_a_gini_split_is_the_best_of_all_cuts(seed):
     draw = np.random.default_rng(seed)
