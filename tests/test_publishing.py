@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelrisk.errors import MissingInputError, ScorecardError, WriteRefusedError
 from panelrisk.functions.months import Months
 from panelrisk.operators.scorecard import ScorecardSpec
+from panelrisk.operators.versions import mart_changes
 from panelrisk.plans import publishing
 from panelrisk.queries.folder import empty_mart, scratch_table
 from panelrisk.queries.mart_sql import SCORE_MART, mart_of_year
@@ -15,7 +16,7 @@ from panelrisk.runtime import materialize
 from panelrisk.schema import STATUS_COLUMNS, conform, mart_schema
 from panelrisk.sources.database import DatabaseTable, embedded_database
 from panelrisk.sources.table import write_table
-from tests.support import assert_matches_sql, many_partitions, rows_of
+from tests.support import assert_matches_sql, event_log, many_partitions, rows_of, scanned_locations, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +94,26 @@ def test_a_merge_rewrites_only_the_months_that_changed(small, published):
     assert rows_of(publishing.republish(job, mart, 2024).select("outcome").distinct()) == [("unchanged",)]
     assert len(mart.unused_folders()) == 2
     assert rows_of(mart.read()) == rows_of(other_year.union(published))
+
+
+def test_a_second_mart_gets_the_same_rows_without_scoring_again(spark, small, published, tmp_path):
+    job, first, second = small.scoring_job().for_several_marts(), empty_mart(spark), empty_mart(spark)
+    publishing.replace_with_year(job, first, 2024)
+    with event_log(spark, tmp_path) as events:
+        publishing.republish(job, second, 2024)
+    assert not [location for location in scanned_locations(events) if small.path in location]
+    assert rows_of(first.read()) == rows_of(second.read()) == rows_of(published)
+
+
+def test_changes_are_found_without_shuffling_the_wide_columns(spark, tmp_path):
+    def version(*columns):
+        text = "array_join(transform(sequence(1, 40), n -> md5(concat(id, '/', n))), '') AS text"
+        keys = "string(id) AS company_id", "202401 AS ym", "1 AS final_score"
+        return spark.range(500).selectExpr(*keys, text, *columns)
+
+    old = version("0D AS amount", "if(id = 1, 'x', NULL) AS a", "string(NULL) AS b")
+    new = version("double('-0.0') AS amount", "if(id = 2, '', NULL) AS a", "if(id = 1, 'x', NULL) AS b")
+    with event_log(spark, tmp_path) as events:
+        changed = rows_of(mart_changes(old, new).where("outcome != 'unchanged'").select("company_id", "outcome"))
+    assert changed == [("1", "updated"), ("2", "updated")]
+    assert sum(shuffled_bytes(events)) < 200_000
