@@ -113,10 +113,11 @@ def test_a_forest_in_many_parts_scores_like_a_broadcast_one(spark, train, monkey
         assert scorer.transform(later.limit(0)).isEmpty()
 
 
-def test_scoring_with_a_large_forest_does_not_shuffle_each_row_once_per_tree(spark, train, tmp_path):
+@pytest.mark.parametrize("bootstrap", [False, True])
+def test_scoring_with_a_large_forest_does_not_shuffle_each_row_once_per_tree(spark, train, tmp_path, bootstrap):
     later, n_trees = labelled_rows(spark, 5_000, seed=2), 30
     with many_partitions(spark):
-        scorer = Forest(bootstrap=False, trees=n_trees).fit(AS_THEY_ARE.fit(train).training)
+        scorer = Forest(bootstrap, n_trees).fit(AS_THEY_ARE.fit(train).training)
     with event_log(spark, tmp_path) as events:
         assert len(scorer.transform(later).select("score").collect()) == 5_000
     assert sum(shuffled_bytes(events)) < 8 * 5_000 * n_trees
