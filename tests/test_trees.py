@@ -12,7 +12,7 @@ from panelrisk.ml.classifiers.trees import boost_together
 from panelrisk.ml.model import ClosureModel, Preparation
 from panelrisk.ml.training import TrainingSet
 from panelrisk.ml.trees.boosting import TASK_ROWS_SETTING
-from panelrisk.ml.trees.nodes import gini_tree
+from panelrisk.ml.trees.nodes import branched, gini_tree, gini_trees
 from tests.samples import FEATURES, labelled_rows
 from tests.support import event_log, many_partitions, rows_of, settings, shuffled_bytes
 
@@ -137,3 +137,18 @@ def test_a_gini_split_is_the_best_of_all_cuts(seed):
     root = gini_tree(points, closed + 1j * rows, depth=1, n_tried=3, seed=seed)[0]
     best = min(impurity(feature, cut) for feature in range(3) for cut in np.unique(points[:, feature])[:-1])
     assert impurity(root["feature"], root["value"]) == pytest.approx(best)
+
+
+@pytest.mark.parametrize("divide_from", [None, 10])
+def test_branches_grown_together_share_their_steps_and_equal_those_grown_alone(divide_from):
+    draw, lengths, depths, seeds = np.random.default_rng(1), [90, 1, 200, 40, 70], [9, 9, 3, 0, 8], [5, 6, 7, 8, 9]
+    points = np.column_stack([draw.random(401), draw.integers(0, 3, (401, 4))])
+    counts, runs = draw.integers(0, 3, 401) + 2j, np.split(np.arange(401), np.cumsum(lengths)[:-1])
+    alone = [
+        gini_tree(points[rows], counts[rows], depth, 2, seed, divide_from)
+        for rows, depth, seed in zip(runs, depths, seeds)
+    ]
+    with patch("panelrisk.ml.trees.nodes.branched", wraps=branched) as step:
+        together = gini_trees(points, counts, lengths, depths, 2, seeds, divide_from)
+    assert [tree.tolist() for tree in together] == [tree.tolist() for tree in alone]
+    assert step.call_count <= max(depths)
