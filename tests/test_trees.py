@@ -12,6 +12,7 @@ from panelrisk.ml.classifiers.trees import boost_together
 from panelrisk.ml.model import ClosureModel, Preparation
 from panelrisk.ml.training import TrainingSet
 from panelrisk.ml.trees.boosting import TASK_ROWS_SETTING
+from panelrisk.ml.trees.histograms import Booster, bundled_layouts
 from panelrisk.ml.trees.nodes import branched, gini_tree, gini_trees
 from tests.samples import FEATURES, labelled_rows
 from tests.support import event_log, many_partitions, rows_of, settings, shuffled_bytes
@@ -30,6 +31,33 @@ def on_a_line(spark, label):
     return TrainingSet(rows, ["x"], "is_closed", 2000, seed=25)
 
 
+def blended_one_hots(n_rows):
+    """Cuts, bins and labels for a constant, two dense inputs, and twelve that are rarely above 0 and never together."""
+    draw = np.random.default_rng(1)
+    bins, cuts = draw.integers(0, 16, (15, n_rows), np.uint8), np.tile([*np.arange(15) + 0.5, np.inf], (15, 1))
+    bins[3:] *= draw.integers(0, 12, n_rows) == np.arange(12)[:, None]
+    bins[0], cuts[0] = 0, np.inf
+    return cuts, bins, (draw.random(n_rows) < bins[1:8].sum(axis=0) / 45).astype(np.int8)
+
+
+@pytest.mark.parametrize("share", [0.7, 1])
+def test_one_hot_inputs_with_many_bins_are_summed_in_one_pass_and_exactly(share):
+    cuts, bins, labels = blended_one_hots(8_000)
+    booster = Booster(cuts, 25, trees=1, depth=5, rate=0.3, row_share=share, feature_share=share, leaf_weight=1)
+    layouts, gradients = bundled_layouts(bins, booster.widths), booster.gradients(np.ones(8_000), labels, np.r_[:8_000])
+    assert min(len(bundles) for bundles, _ in layouts) == 2
+    while not booster.n_grown:
+        members = booster.members(booster.tree, bins)
+        places = [(feature, place) for feature in booster.features for place in range(booster.widths[feature])]
+        expected = [
+            [gradients[rows][bins[feature, rows] == place].sum() for feature, place in places]
+            for rows in map(members.get, booster.tallied)
+        ]
+        histogram = booster.histogram(bins, layouts, gradients, members)
+        assert histogram.tolist() == expected
+        booster.split(histogram)
+
+
 def test_the_first_boosted_tree_takes_a_newton_step_times_the_rate(spark):
     training = on_a_line(spark, "id >= 1500")
     scored = BoostedTrees(trees=1, depth=1, rate=0.03).fit(training).transform(training.rows)
