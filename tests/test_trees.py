@@ -1,5 +1,6 @@
 """Boosted trees and Gini trees, on made-up rows."""
 
+import re
 from dataclasses import replace
 from unittest.mock import PropertyMock, patch
 
@@ -9,13 +10,15 @@ from pyspark import SparkContext
 
 from panelrisk.ml.classifiers import BoostedTrees, DecisionTree, Forest, LinearSvm
 from panelrisk.ml.classifiers.trees import boost_together
+from panelrisk.ml.metrics import evaluate_predictions
 from panelrisk.ml.model import ClosureModel, Preparation
 from panelrisk.ml.training import TrainingSet
 from panelrisk.ml.trees.boosting import TASK_ROWS_SETTING
 from panelrisk.ml.trees.histograms import Booster, bundled_layouts
 from panelrisk.ml.trees.nodes import branched, gini_tree, gini_trees
+from panelrisk.ml.validation import Fold
 from tests.samples import FEATURES, labelled_rows
-from tests.support import event_log, many_partitions, rows_of, settings, shuffled_bytes
+from tests.support import event_log, executed_plan, many_partitions, rows_of, settings, shuffled_bytes
 
 AS_THEY_ARE = Preparation(FEATURES, collinearity=None, balance=False)
 SAMPLED = BoostedTrees(trees=3, depth=3, row_share=0.7, feature_share=0.7)
@@ -76,6 +79,17 @@ def test_shared_fits_and_both_plans_give_the_trees_of_separate_fits(spark, train
         assert {each: model.store("") for each, model in boost_together(training, grid).items()} == separate
 
 
+def test_the_settings_of_one_boosting_run_are_judged_in_one_walk_through_its_trees(spark, train):
+    fold = Fold(1, labelled_rows(spark, 200, seed=2), "is_closed", AS_THEY_ARE.fit(train))
+    grid = [replace(SAMPLED, trees=9), BoostedTrees(trees=4, depth=2), replace(SAMPLED, trees=1), SAMPLED]
+    with patch("panelrisk.ml.validation.evaluate_predictions", wraps=evaluate_predictions) as judged:
+        results = fold.validate_all(grid, with_auc=False)
+    assert len(set(re.findall(r"pythonUDF\d+#\d+", executed_plan(judged.call_args.args[0])))) == 2
+    for each, model in boost_together(fold.prepared.training, grid).items():
+        assert [results[each].evaluation] == evaluate_predictions(model.transform(fold.held_out), ["prediction"])
+    assert results[grid[0]] != results[grid[2]]
+
+
 def test_more_boosted_trees_take_no_more_shuffles_and_leave_nothing_cached(spark, train, tmp_path_factory):
     training, cached = AS_THEY_ARE.fit(train).training, spark.sparkContext._jsc.getPersistentRDDs
 
