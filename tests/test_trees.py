@@ -13,10 +13,11 @@ from panelrisk.ml.classifiers.trees import boost_together
 from panelrisk.ml.metrics import evaluate_predictions
 from panelrisk.ml.model import ClosureModel, Preparation
 from panelrisk.ml.training import TrainingSet
+from panelrisk.ml.trees import boosting
 from panelrisk.ml.trees.boosting import TASK_ROWS_SETTING
 from panelrisk.ml.trees.histograms import Booster, bundled_layouts
 from panelrisk.ml.trees.nodes import branched, gini_tree, gini_trees
-from panelrisk.ml.validation import Fold
+from panelrisk.ml.validation import Experiment, Fold
 from tests.samples import FEATURES, labelled_rows
 from tests.support import event_log, executed_plan, many_partitions, rows_of, settings, shuffled_bytes
 
@@ -90,6 +91,18 @@ def test_the_settings_of_one_boosting_run_are_judged_in_one_walk_through_its_tre
     assert results[grid[0]] != results[grid[2]]
 
 
+def test_boosted_folds_share_one_job_per_level_and_give_the_models_of_separate_fits(spark, train):
+    whole, other = AS_THEY_ARE.fit(train), labelled_rows(spark, 300, seed=3)
+    fold = Fold(2, train, "is_closed", replace(AS_THEY_ARE, features=FEATURES[1:]).fit(other))
+    experiment = Experiment(spark, whole, [Fold(1, other, "is_closed", None), fold])
+    counted = patch.object(boosting, "_histograms", wraps=boosting._histograms)
+    with settings(spark, {TASK_ROWS_SETTING: "10"}), counted as jobs:
+        model, (unfitted, fitted) = experiment.cross_validate(SAMPLED)
+    assert jobs.call_count == SAMPLED.trees * SAMPLED.depth
+    assert model.scorer.store("") == SAMPLED.fit(whole.training).store("")
+    assert unfitted.n_features == 0 and fitted == fold.validate(fold.fit(SAMPLED))
+
+
 def test_more_boosted_trees_take_no_more_shuffles_and_leave_nothing_cached(spark, train, tmp_path_factory):
     training, cached = AS_THEY_ARE.fit(train).training, spark.sparkContext._jsc.getPersistentRDDs
 
