@@ -1,5 +1,6 @@
 """Boosted trees and Gini trees, on made-up rows."""
 
+import gc
 import re
 from dataclasses import replace
 from unittest.mock import PropertyMock, patch
@@ -15,7 +16,7 @@ from panelrisk.ml.model import ClosureModel, Preparation
 from panelrisk.ml.training import TrainingSet
 from panelrisk.ml.trees import boosting
 from panelrisk.ml.trees.boosting import TASK_ROWS_SETTING
-from panelrisk.ml.trees.histograms import Booster, bundled_layouts
+from panelrisk.ml.trees.histograms import Booster, bundled_layouts, freeze_imports
 from panelrisk.ml.trees.nodes import branched, gini_tree, gini_trees
 from panelrisk.ml.validation import Experiment, Fold
 from tests.samples import FEATURES, labelled_rows
@@ -57,11 +58,30 @@ def test_one_hot_inputs_with_many_bins_are_summed_in_one_pass_and_exactly(share)
             [gradients[rows][bins[feature, rows] == place].sum() for feature, place in places]
             for rows in map(members.get, booster.tallied)
         ]
-        histogram = booster.histogram(bins, layouts, gradients, members)
+        histogram = booster.histogram(bins, layouts, gradients.take, members)
         assert histogram.tolist() == expected
         booster.split(histogram)
 
 
+def test_a_level_works_out_gradients_only_for_the_rows_that_it_sums():
+    (cuts, bins, labels), draws, margins = blended_one_hots(500), np.arange(500), np.linspace(-2, 2, 500)
+    booster = Booster(cuts, 25, trees=1, depth=2, rate=0.3, row_share=0.8, feature_share=1, leaf_weight=1)
+    booster.split(booster.tally(bins, [], labels, draws, margins))
+    members = booster.members(booster.tree, bins)
+    expected = booster.histogram(bins, [], booster.gradients(margins, labels, draws).take, members)
+    with patch.object(booster, "gradients", wraps=booster.gradients) as gradients:
+        assert booster.tally(bins, [], labels, draws, margins).tolist() == expected.tolist()
+    assert len(gradients.call_args.args[0]) == len(members[booster.tallied[0]]) < 500
+
+
+def test_a_worker_does_not_search_its_imports_for_garbage_after_every_level(spark):
+    def objects_to_search(_):
+        freeze_imports()
+        return len(gc.get_objects())
+
+    assert spark.sparkContext.parallelize([0], 1).map(objects_to_search).max() <= 20_000
+
+
 def test_the_first_boosted_tree_takes_a_newton_step_times_the_rate(spark):
     training = on_a_line(spark, "id >= 1500")
     scored = BoostedTrees(trees=1, depth=1, rate=0.03).fit(training).transform(training.rows)
