@@ -3,8 +3,10 @@
 import math
 import re
 
+from panelrisk.ml.classifiers import Ridge
 from panelrisk.ml.model import Preparation
 from panelrisk.ml.validation import Experiment
+from panelrisk.plans.modelling import select_and_explain
 from panelrisk.runtime import local_frame, materialize_columns
 from tests.samples import FEATURES, labelled_rows
 from tests.support import event_log, executed_plan, scanned_locations, settings
@@ -38,3 +40,14 @@ def test_rows_stored_by_column_keep_odd_names_odd_values_and_repeats(spark):
     assert kept.dtypes == rows.dtypes
     assert sorted(repr(tuple(row)) for row in kept.collect()) == sorted(map(repr, values))
     assert materialize_columns(rows.limit(0)).isEmpty()
+
+
+def test_selection_takes_its_train_rows_from_the_panel_once_and_its_test_rows_twice(spark, tmp_path):
+    rows = labelled_rows(spark, 200, seed=1)
+    statuses = [f"is_closed AS y_{ahead}" for ahead in range(1, 13)]
+    panel = rows.union(rows.withColumn("ym", rows.ym + 3)).selectExpr("* EXCEPT (is_closed)", *statuses)
+    panel, preparation = stored(panel, tmp_path), Preparation(FEATURES, collinearity=None, balance=False)
+    with settings(spark, WHOLE_PATHS), event_log(spark, tmp_path) as events:
+        selection = select_and_explain(panel, preparation=preparation, classifiers={"ridge": Ridge()}, repeats=2)
+    assert source_scans(events) == 3
+    assert selection.train_rows == 200 and selection.useful_features[0] == "signal"
